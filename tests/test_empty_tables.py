@@ -1,0 +1,14 @@
+import pytest
+
+from tests.support import write_market
+from tickloom.catalog import QUERIES
+
+
+@pytest.fixture(scope="module")
+def empty_market(tmp_path_factory):
+    return write_market(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_an_empty_result(spark, empty_market, name):
+    assert QUERIES[name](spark, empty_market).collect() == []

@@ -33,8 +33,8 @@ def bars_by_session(ticks: DataFrame) -> DataFrame:
     """One bar per contract and session, across files, with the volume traded in call auctions."""
     day, night = (f"INTERVAL '{opens}' HOUR TO MINUTE" for opens in (DAY_SESSION_OPENS, NIGHT_SESSION_OPENS))
     day_start, night_start = (f"CAST(CAST(txn_dt - {opens} AS DATE) AS TIMESTAMP_NTZ) + {opens}" for opens in (day, night))
-    remark = F.col("call_auction")
-    auction_volume = F.when(remark.contains("*") & (strip(remark) == "*"), F.col("volume")).otherwise(0)
+    in_auction = F.col("call_auction").contains("*") & (strip("call_auction") == "*")
+    auction_volume = F.when(in_auction, F.col("volume")).otherwise(0)
     session = [*CONTRACT, "session_start", "session_name"]
     return (
         ticks.selectExpr(

@@ -9,7 +9,7 @@ WITH ticks AS (
 SELECT seq, spread.trade_date, spread.commodity_id, spread.expired_date, spread.txn_dt, spread.price,
        far_price - near_price AS reported_spread, near.price AS near_last, far.price AS far_last,
        far.price - near.price AS market_spread
-FROM (FROM ticks WHERE expired_date ~ '[^/]*/[^/]*') AS spread
+FROM (FROM ticks WHERE regexp_full_match(expired_date, '[^/]*/[^/]*')) AS spread
 ASOF LEFT JOIN quotes AS near
     ON near.trade_date = spread.trade_date AND near.commodity_id = spread.commodity_id
     AND near.expired_date = split_part(spread.expired_date, '/', 1) AND near.txn_dt <= spread.txn_dt

@@ -2,7 +2,7 @@ WITH closes AS (
     SELECT trade_date, commodity_id, expired_date, max(datetime) AS last_dt,
            arg_max(close_price, datetime) AS close_price, sum(volume)::BIGINT AS volume
     FROM {monthly_bars}
-    WHERE close_price > 0 AND expired_date ~ '[0-9]{4}(0[1-9]|1[0-2])'
+    WHERE close_price > 0 AND regexp_full_match(expired_date, '[0-9]{4}(0[1-9]|1[0-2])')
     GROUP BY ALL
 )
 SELECT trade_date, commodity_id, expired_date, (row_number() OVER curve)::INT AS tenor,

@@ -79,7 +79,7 @@ def price_spreads(lines: DataFrame) -> DataFrame:
     trade = ["seq", "trade_date", "commodity_id", "spread", "txn_dt", "price", "reported_spread"]
     legs = (
         usable_ticks(lines.where(is_spread()))
-        .withColumn("reported_spread", parse_decimal(F.col("far_price")) - parse_decimal(F.col("near_price")))
+        .withColumn("reported_spread", parse_decimal("far_price") - parse_decimal("near_price"))
         .withColumnRenamed("expired_date", "spread")
         .where("size(split(spread, '/')) = 2")
         .selectExpr(*trade, "posexplode(split(spread, '/')) AS (leg, expired_date)")

@@ -1,4 +1,8 @@
-"""Strict parsing of text fields. Ill-formed text gives null and never an error, so that callers can report it."""
+"""Strict parsing of text columns, given by name. Ill-formed text gives null, so that callers can report it.
+
+Regular expressions cost several times more than casts. Wherever a look at the first and last character shows that a
+cast is just as strict, they are skipped.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,77 +12,95 @@ MISSING_TOKENS = ("NA", "N/A", "NULL", "null", "NaN", "nan")
 
 _INTEGER = r"[+-]?[0-9]+"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_YEAR = r"(?!0000)[0-9]{4}"
-_HOUR = r"(?:[01][0-9]|2[0-3])"
-_SIXTY = r"[0-5][0-9]"
+_TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9][0-9]-[0-9][0-9] (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
 
-def _padded(text: Column, pattern: str) -> Column:
-    """The text without surrounding Unicode white space if it then matches `pattern`, else an empty string."""
-    return F.regexp_extract(text, rf"(?Us)^\s*+({pattern})\s*+\z", 1)
+def _padded(text: str, pattern: str) -> str:
+    """The text without surrounding Unicode white space if it then matches `pattern`, else null."""
+    return rf"get(regexp_extract_all({text}, r'(?Us)^\s*+({pattern})\s*+\z'), 0)"
+
+
+def _ends_between(text: str, lowest: str, highest: str) -> str:
+    """Whether the first and the last character both lie in a range of ASCII."""
+    above = chr(ord(highest) + 1)
+    return " AND ".join(f"{end} >= '{lowest}' AND {end} < '{above}'" for end in (text, f"substr({text}, -1)"))
+
 
+def strip(text: str) -> Column:
+    """Remove surrounding Unicode white space, which unlike `trim` includes tabs and U+3000. Null if nothing is left."""
+    trimmed = f"rtrim({text})"
+    anything = r".*\S"
+    return F.expr(f"IF({_ends_between(trimmed, '0', 'z')}, {trimmed}, {_padded(text, anything)})")
 
-def strip(text: Column) -> Column:
-    """Remove surrounding Unicode white space, which unlike `trim` includes tabs and the full-width space."""
-    return _padded(F.rtrim(text), r".*\S")
 
+def is_missing(stripped: str) -> Column:
+    """Whether the result of `strip` is null or a token for "no value"."""
+    return F.expr(f"({stripped} IN {MISSING_TOKENS}) IS NOT FALSE")
 
-def is_missing(stripped: Column) -> Column:
-    """Whether stripped text is null, empty or a token for "no value"."""
-    return stripped.isNull() | stripped.isin("", *MISSING_TOKENS)
 
+def has_value(text: str) -> Column:
+    """Whether text holds more than white space and a token for "no value"."""
+    return F.expr(rf"({text} RLIKE r'(?U)^\s*+({'|'.join(MISSING_TOKENS)})?\s*+\z') IS FALSE")
 
-def parse_integer(text: Column) -> Column:
+
+def parse_integer(text: str) -> Column:
     """A 64-bit integer in ASCII digits; `2.0` is none."""
-    return _padded(text, _INTEGER).try_cast("long")
+    return F.expr(f"try_cast(IF({_ends_between(text, '0', '9')}, {text}, {_padded(text, _INTEGER)}) AS BIGINT)")
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(text: str) -> Column:
     """A finite decimal number, with an optional sign and exponent."""
-    number = _padded(text, _DECIMAL).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    plain = f"{_ends_between(text, '0', '9')} AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
+    number = f"try_cast(IF({plain}, {text}, {_padded(text, _DECIMAL)}) AS DOUBLE)"
+    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
+
+
+def parse_digits(text: str, count: int) -> Column:
+    """Exactly `count` ASCII digits, as an integer."""
+    plain = f"octet_length({text}) = {count} AND {_ends_between(text, '0', '9')}"
+    return F.expr(f"try_cast(IF({plain}, {text}, {_padded(text, '[0-9]' * count)}) AS INT)")
 
 
-def parse_compact_date(text: Column) -> Column:
-    """A real date written `yyyyMMdd`."""
-    digits = _padded(text, _YEAR + "[0-9]{4}")
-    return F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2)).try_cast("date")
+def midnight_of(digits: str) -> Column:
+    """The start of the day that an integer `yyyyMMdd` names, if there is such a day."""
+    year, month, day = f"{digits} div 10000", f"{digits} div 100 % 100", f"{digits} % 100"
+    return F.expr(f"IF({year} > 0, try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0), NULL)")
 
 
-def parse_compact_time(text: Column) -> Column:
-    """A time of day written `HHmmss`, as the interval since midnight."""
-    digits = _padded(text, _HOUR + _SIXTY + _SIXTY).try_cast("int")
-    hours, minutes, seconds = (digits / 10_000).cast("int"), (digits / 100).cast("int") % 100, digits % 100
-    return (hours * 3600 + minutes * 60 + seconds).cast("interval second")
+def time_of_day(digits: str) -> Column:
+    """The interval since midnight that an integer `HHmmss` names, if there is such a time."""
+    hour, minute, second = f"{digits} div 10000", f"{digits} div 100 % 100", f"{digits} % 100"
+    seconds = f"({hour}) * 3600 + ({minute}) * 60 + {second}"
+    return F.expr(f"IF({hour} < 24 AND {minute} < 60 AND {second} < 60, CAST({seconds} AS INTERVAL SECOND), NULL)")
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(text: str) -> Column:
     """A real wall-clock time written `yyyy-MM-dd HH:mm:ss`."""
-    return _padded(text, f"{_YEAR}-[0-9][0-9]-[0-9][0-9] {_HOUR}:{_SIXTY}:{_SIXTY}").try_cast("timestamp_ntz")
+    return F.expr(f"try_cast({_padded(text, _TIMESTAMP)} AS TIMESTAMP_NTZ)")
 
 
-def split_lines(text: Column) -> Column:
+def split_lines(text: str) -> Column:
     """The lines of a text that ends them with LF or CRLF, the last one optionally."""
-    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
-    return F.slice(lines, 1, F.size(lines) - text.endswith("\n").cast("int"))
+    last_end = rf"int(endswith({text}, '\n')) + int(endswith({text}, '\r\n'))"
+    return F.expr(rf"split(replace(substr({text}, 1, length({text}) - ({last_end})), '\r\n', '\n'), '\n')")
 
 
-def split_csv(line: Column) -> Column:
+def split_csv(line: str) -> Column:
     """The fields of a CSV line, still in their quotes. Unlike `from_csv`, this tells how many fields there are."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf",({_QUOTED}(?=,|\z)|[^,]*)"))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    with_quotes = rf"regexp_extract_all(',' || {line}, r',({_QUOTED}(?=,|\z)|[^,]*)')"
+    return F.expr(f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))""")
 
 
 def csv_field(fields: str, position: int) -> Column:
-    """One field of the `split_csv` column named `fields`, without its quotes; null if it is empty or absent."""
+    """One field of the result of `split_csv`, without its quotes; null if it is empty or absent."""
     field = f"get({fields}, {position})"
-    quoted = f"""startswith({field}, '"') AND {field} RLIKE r'^{_QUOTED}\\z'"""
+    quoted = rf"""startswith({field}, '"') AND {field} RLIKE r'^{_QUOTED}\z'"""
     unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
     return F.expr(f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {quoted} THEN {unquoted} ELSE {field} END""")
 
 
-def quote_csv(text: Column) -> Column:
+def quote_csv(text: str) -> Column:
     """Text as a CSV field, quoted only where it has to be."""
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.contains(",") | text.contains('"'), quoted).otherwise(text)
+    quoted = f"""'"' || replace({text}, '"', '""') || '"'"""
+    return F.expr(f"""IF(contains({text}, ',') OR contains({text}, '"'), {quoted}, {text})""")

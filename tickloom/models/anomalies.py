@@ -7,9 +7,10 @@ from tickloom.operators.ordered import OrderedSeries
 from tickloom.schemas import PRICES
 from tickloom.sources.tables import read_table
 
-# What is measured on a traded bar with sound prices.
+# What is measured on a traded bar. A move is the distance from the nearer of the last two closes, so that the return
+# to normal after a misprint is not flagged as well.
 SIGNALS = {
-    "move": "abs(ln(sound_close / close_before))",
+    "move": "least(abs(ln(sound_close / close_before)), abs(ln(sound_close / close_before_that)))",
     "range": "IF(sound_close IS NOT NULL, ln(high_price / low_price), NULL)",
     "volume": "ln(volume)",
 }
@@ -30,7 +31,7 @@ def _adjacent_closes(window: WindowSpec) -> dict[str, Column]:
         adjacent = F.lead("datetime", minutes).over(window) == F.expr(f"datetime + INTERVAL {minutes} MINUTES")
         return F.when(adjacent, F.lead("sound_close", minutes).over(window))
 
-    return {"close_before": close_at(-1), "close_after": close_at(1)}
+    return {"close_before_that": close_at(-2), "close_before": close_at(-1), "close_after": close_at(1)}
 
 
 def score_bars(history: DataFrame, threshold: float = 6) -> DataFrame:
@@ -44,7 +45,7 @@ def score_bars(history: DataFrame, threshold: float = 6) -> DataFrame:
     checked = history.selectExpr("*", f"{_DEFECT} AS defect", "IF(defect IS NULL, close_price, NULL) AS sound_close")
     bars = (
         OrderedSeries(checked, ["commodity_id"], ["datetime"])
-        .nearby(1, _adjacent_closes)
+        .nearby(2, _adjacent_closes)
         .selectExpr("*", *[f"IF(volume > 0, {signal}, NULL) AS {name}_signal" for name, signal in SIGNALS.items()])
     )
     usual = bars.groupBy("commodity_id").agg(

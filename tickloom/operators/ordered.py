@@ -6,6 +6,7 @@ per block, and a few summary rows per block repair the results across the cuts,
 window. The rows themselves are still shuffled only once.
 """
 
+import itertools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
+IS_CUT = "_is_cut"
 BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
 
@@ -47,19 +49,21 @@ class OrderedSeries:
     """Rows that form series by `keys` and are ordered by `order`, with long series cut into blocks.
 
     Keys and order must not be null. `row_id`, by default the last order column, should tell a series' rows apart.
-    In `self.rows` the column `BLOCK` numbers a series' blocks from 0; it is null for a series that is left whole.
+    In `self.rows` the column `BLOCK` numbers each series' blocks, and `IS_CUT` marks the series that were cut.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: str | None = None):
         self.keys = list(keys)
         self.order = list(order)
-        cuts = self._cut_points(rows, row_id or self.order[-1]).toArrow()
-        self.is_cut = cuts.num_rows > 0
+        self._columns = rows.columns
+        cut_points = self._cut_points(rows, row_id or self.order[-1])
+        found = cut_points.toArrow()
+        self.is_cut = found.num_rows > 0
         if self.is_cut:
-            most_cuts = max(len(points) for points in cuts["_cuts"])
-            self.rows = self._number_blocks(rows, rows.sparkSession.createDataFrame(cuts), most_cuts)
+            cuts = F.broadcast(rows.sparkSession.createDataFrame(found, cut_points.schema))
+            self.rows = self._number_blocks(rows.join(cuts, self.keys, "left"), max(map(len, found["_cuts"])))
         else:
-            self.rows = rows.withColumn(BLOCK, F.lit(None).cast("int"))
+            self.rows = rows.selectExpr("*", f"1 AS {BLOCK}", f"false AS {IS_CUT}")
 
     def _cut_points(self, rows: DataFrame, row_id: str) -> DataFrame:
         block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
@@ -75,13 +79,14 @@ class OrderedSeries:
             .agg(F.expr("sort_array(collect_list(_point)) AS _cuts"))
         )
 
-    def _number_blocks(self, rows: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
+    def _number_blocks(self, rows: DataFrame, most_cuts: int) -> DataFrame:
         """Count the cuts that lie before each row, by a binary search unrolled into projections."""
         point = f"struct({', '.join(self.order)})"
-        rows = rows.join(F.broadcast(cuts), self.keys, "left").selectExpr("*", f"IF(_cuts IS NULL, NULL, 0) AS {BLOCK}")
+        rows = rows.selectExpr("*", f"1 AS {BLOCK}", f"_cuts IS NOT NULL AS {IS_CUT}")
         for bit in reversed(range(most_cuts.bit_length())):
             step = 2**bit
-            rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + IF(get(_cuts, {BLOCK} + {step - 1}) < {point}, {step}, 0)"))
+            passes_cut = f"try_element_at(_cuts, {BLOCK} + {step - 1}) < {point}"
+            rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + IF({passes_cut}, {step}, 0)"))
         return rows.drop("_cuts")
 
     def _within_block(self) -> WindowSpec:
@@ -93,7 +98,7 @@ class OrderedSeries:
         for totals in stages:
             local = rows.withColumns({name: _over(total, window) for name, total in totals.items()})
             rows = self._carry_across_cuts(rows, local, totals) if self.is_cut else local
-        return rows.drop(BLOCK)
+        return rows.select(*self._columns, *itertools.chain(*stages))
 
     def _carry_across_cuts(self, rows: DataFrame, local: DataFrame, totals: Mapping[str, Running]) -> DataFrame:
         across_blocks = Window.partitionBy(*self.keys).orderBy(BLOCK)
@@ -107,7 +112,7 @@ class OrderedSeries:
             else:
                 carried[carry] = _over(Running(total.aggregate, carry, "before"), across_blocks)
                 combined[name] = F.expr(_COMBINE[total.aggregate].format(carried=carry, local=name))
-        carries = rows.where(F.isnotnull(BLOCK)).groupBy(*self.keys, BLOCK).agg(*per_block).withColumns(carried)
+        carries = rows.where(IS_CUT).groupBy(*self.keys, BLOCK).agg(*per_block).withColumns(carried)
         return local.join(F.broadcast(carries), [*self.keys, BLOCK], "left").withColumns(combined).drop(*carried)
 
     def _block_total(self, total: Running) -> Column:
@@ -121,16 +126,17 @@ class OrderedSeries:
         Rows near a cut are computed again in a window over just the ends of their series' blocks.
         """
         window = self._within_block()
+        local = columns(window)
         if not self.is_cut:
-            return self.rows.withColumns(columns(window)).drop(BLOCK)
+            return self.rows.withColumns(local).select(*self._columns, *local)
         row_no = F.row_number().over(window)
         block_rows = F.count("*").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        depth = F.when(F.isnotnull(BLOCK), F.least(row_no, block_rows + 1 - row_no))
+        depth = F.when(F.col(IS_CUT), F.least(row_no, block_rows + 1 - row_no))
         rows = self.rows.withColumn("_depth", depth)
-        interior = rows.withColumns(columns(window)).where(f"_depth IS NULL OR _depth > {reach}")
+        interior = rows.withColumns(local).where(f"_depth IS NULL OR _depth > {reach}")
         block_ends = rows.where(f"_depth <= {2 * reach}")
         repaired = block_ends.withColumns(columns(Window.partitionBy(*self.keys).orderBy(*self.order)))
-        return interior.unionByName(repaired.where(f"_depth <= {reach}")).drop(BLOCK, "_depth")
+        return interior.unionByName(repaired.where(f"_depth <= {reach}")).select(*self._columns, *local)
 
 
 def _over(total: Running, window: WindowSpec) -> Column:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.ordered import BLOCK, OrderedSeries
+from tickloom.operators.ordered import BLOCK, IS_CUT, OrderedSeries
 from tickloom.schemas import SERIES, TRADE_ORDER
 
 
@@ -116,7 +116,7 @@ def number_range_bars(ticks: DataFrame, divisor: float) -> DataFrame:
     series = OrderedSeries(ticks, SERIES, TRADE_ORDER)
     block = [*SERIES, BLOCK]
     if series.is_cut:
-        long_series = series.rows.where(F.isnotnull(BLOCK)).select(*block, *TRADE_ORDER, "price")
+        long_series = series.rows.where(IS_CUT).select(*block, *TRADE_ORDER, "price")
         entries = (
             long_series.groupBy(block)
             .applyInPandas(lambda rows: _endings(rows, divisor), f"{long_series.schema.toDDL()}, {_STATE_SCHEMA}")

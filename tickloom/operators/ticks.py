@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import text
+from tickloom.operators.projection import with_costly_columns
 
 # A line with one of these faults is malformed, and the loads refuse its whole file.
 FATAL_FAULTS = ("bad_date", "bad_time", "bad_price", "bad_volume")
@@ -16,44 +17,37 @@ REAL_TRADE = "price IS NOT NULL AND volume > 0"
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `tick`, a struct of each line's typed values, and `fault`, the first reason why it is unusable, if any."""
-    values = {
-        "_txn_date": text.parse_compact_date(F.col("txn_date")),
-        "_txn_time": text.parse_compact_time(F.col("txn_time")),
-        "_commodity_id": text.strip(F.col("commodity_id")),
-        "_expired_date": text.strip(F.col("expired_date")),
-        "_price": text.parse_decimal(F.col("price")),
-        "_volume": text.parse_integer(F.col("volume")),
-    }
-
-    def ill_formed(field: str) -> Column:
-        return F.isnull(f"_{field}") & ~text.is_missing(text.strip(F.col(field)))
-
+    groups = [
+        {"_date_digits": text.parse_digits("txn_date", 8), "_time_digits": text.parse_digits("txn_time", 6)},
+        {"_price": text.parse_decimal("price"), "_volume": text.parse_integer("volume")},
+        {"_commodity": text.strip("commodity_id"), "_expiry": text.strip("expired_date")},
+        {"_midnight": text.midnight_of("_date_digits"), "_time": text.time_of_day("_time_digits")},
+    ]
     fault = (
-        F.when(ill_formed("txn_date"), "bad_date")
-        .when(ill_formed("txn_time"), "bad_time")
-        .when(ill_formed("price"), "bad_price")
+        F.when(F.isnull("_midnight") & text.has_value("txn_date"), "bad_date")
+        .when(F.isnull("_time") & text.has_value("txn_time"), "bad_time")
+        .when(F.isnull("_price") & text.has_value("price"), "bad_price")
         .when(F.isnull("_volume"), "bad_volume")
-        .when(F.isnull("_txn_date") | F.isnull("_txn_time"), "no_time")
-        .when(text.is_missing(F.col("_commodity_id")), "no_commodity")
-        .when(text.is_missing(F.col("_expired_date")), "no_expiry")
+        .when(F.expr("_midnight IS NULL OR _time IS NULL"), "no_time")
+        .when(text.is_missing("_commodity"), "no_commodity")
+        .when(text.is_missing("_expiry"), "no_expiry")
     )
     tick = F.expr(
-        """struct(CAST(_txn_date AS TIMESTAMP_NTZ) + _txn_time AS txn_dt, _commodity_id AS commodity_id,
-                  _expired_date AS expired_date, _price AS price, _volume AS volume)"""
+        """struct(_midnight + _time AS txn_dt, _commodity AS commodity_id, _expiry AS expired_date,
+                  _price AS price, _volume AS volume)"""
     )
-    return lines.withColumns(values).withColumns({"tick": tick, "fault": fault}).drop(*values)
+    return with_costly_columns(lines, *groups).select(*lines.columns, tick.alias("tick"), fault.alias("fault"))
 
 
 def is_malformed() -> Column:
     """Whether a line from `parse_lines` fails its file, rather than merely lacking a key."""
-    return F.col("fault").isNotNull() & F.col("fault").isin(*FATAL_FAULTS)
+    return F.expr(f"(fault IN {FATAL_FAULTS}) IS TRUE")
 
 
 def usable_ticks(lines: DataFrame) -> DataFrame:
-    """One typed tick per line without a fault. Columns other than the six parsed fields pass through.
+    """One typed tick per line without a fault.
 
-    A generator drops the faulty lines. With `where`, Catalyst would copy the parsing into that predicate and every
-    later one and repeat it many times per line. Filters on the pass-through columns still reach the scan.
+    Columns other than the six parsed fields pass through, and filters on them still reach the scan.
     """
     kept = [name for name in lines.columns if name not in PARSED_FIELDS]
     return parse_lines(lines).selectExpr(*kept, "inline(IF(fault IS NULL, array(tick), NULL))")

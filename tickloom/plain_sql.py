@@ -7,7 +7,15 @@ import re
 from pathlib import Path
 
 
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def statement_names() -> set[str]:
+    return set(_files())
+
+
 def plain_sql(name: str) -> str:
     """The statement `name`, with each `{other_name}` in it replaced by that statement as a subquery."""
-    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    return re.sub(r"\{([a-z_]+)\}", lambda other: f"(\n{plain_sql(other[1])})", path.read_text(encoding="utf-8"))
+    statement = _files()[name].read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z_]+)\}", lambda other: f"(\n{plain_sql(other[1])})", statement)

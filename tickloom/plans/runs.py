@@ -1,5 +1,8 @@
 """From a requested run to the day it names, the files of that day and the archive copy it gets."""
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +57,18 @@ def assign_archives(runs: DataFrame, archives: DataFrame) -> DataFrame:
     return dated.unionByName(runs.where("status != 'ok'"), allowMissingColumns=True)
 
 
+def requests_between(
+    spark: SparkSession, feed_ids: Sequence[int], first_date: datetime.date, last_date: datetime.date
+) -> DataFrame:
+    """A request, made now, for each feed's archive of each day in a range."""
+    return (
+        spark.range((last_date - first_date).days + 1)
+        .select(F.date_add(F.lit(first_date), F.col("id").cast("int")).alias("trade_date"))
+        .withColumn("feed_id", F.explode(F.lit(list(feed_ids)).cast("array<bigint>")))
+        .withColumn("requested_at", F.expr("convert_timezone('UTC', localtimestamp())"))
+    )
+
+
 def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested run with the local date that its instant names and the files it would read and write."""
     return resolve_runs(read_table(spark, data_dir, "job_runs")).select(

@@ -10,10 +10,11 @@ WITH stripped AS (
     FROM stripped
 ), typed AS (
     SELECT *,
-           CASE WHEN txn_date ~ '[0-9]{8}' AND txn_date >= '0001' THEN try_strptime(txn_date, '%Y%m%d')::DATE END AS day,
-           CASE WHEN txn_time ~ '[0-9]{6}' THEN try_strptime(txn_time, '%H%M%S')::TIME END AS clock,
-           CASE WHEN volume ~ '[+-]?[0-9]+' THEN TRY_CAST(volume AS BIGINT) END AS lots,
-           CASE WHEN COLUMNS('.*price') ~ '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'
+           CASE WHEN regexp_full_match(txn_date, '[0-9]{8}') AND txn_date >= '0001'
+                THEN try_strptime(txn_date, '%Y%m%d')::DATE END AS day,
+           CASE WHEN regexp_full_match(txn_time, '[0-9]{6}') THEN try_strptime(txn_time, '%H%M%S')::TIME END AS clock,
+           CASE WHEN regexp_full_match(volume, '[+-]?[0-9]+') THEN TRY_CAST(volume AS BIGINT) END AS lots,
+           CASE WHEN regexp_full_match(COLUMNS('.*price'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                  AND isfinite(TRY_CAST(COLUMNS('.*price') AS DOUBLE))
                 THEN TRY_CAST(COLUMNS('.*price') AS DOUBLE) END AS "typed_\0"
     FROM present

@@ -11,7 +11,7 @@ WITH latest AS (
            fields[2] AS commodity_id, fields[3] AS expired_date,
            TRY_CAST(fields[4] AS DOUBLE) AS open_price, TRY_CAST(fields[5] AS DOUBLE) AS high_price,
            TRY_CAST(fields[6] AS DOUBLE) AS low_price, TRY_CAST(fields[7] AS DOUBLE) AS close_price,
-           CASE WHEN fields[8] ~ '[+-]?[0-9]+' THEN TRY_CAST(fields[8] AS BIGINT) END AS volume,
+           CASE WHEN regexp_full_match(fields[8], '[+-]?[0-9]+') THEN TRY_CAST(fields[8] AS BIGINT) END AS volume,
            len(fields) = 8 AND datetime IS NOT NULL AND commodity_id != '' AND expired_date != '' AND volume IS NOT NULL
                AND (fields[4] = '' OR isfinite(open_price)) AND (fields[5] = '' OR isfinite(high_price))
                AND (fields[6] = '' OR isfinite(low_price)) AND (fields[7] = '' OR isfinite(close_price)) AS valid

@@ -15,7 +15,7 @@ def validate_archives(archives: DataFrame) -> DataFrame:
     """Each archive's `status`: `bad_zip`, `no_member`, `bad_encoding`, `malformed` or `ok`, with its line counts."""
     lines = parse_lines(read_tick_lines(archives.select(*ARCHIVE, "file_name", "zip_bytes")))
     counts = lines.groupBy("archive_id", "container_fault").agg(
-        F.count("*").alias("lines"), F.count_if(is_malformed() | F.col("overlong")).alias("malformed")
+        F.count("*").alias("lines"), F.count_if(is_malformed() | F.isnotnull("read_fault")).alias("malformed")
     )
     return (
         archives.select(ARCHIVE)
