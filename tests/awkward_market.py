@@ -22,6 +22,7 @@ ODD_BUT_USABLE = {
     4: [None, "", " NA ", "N/A", "NULL", "null", "NaN", "nan", "0", "-0", "-3.5", "+101", "1e2", "100.", ".5", " 99 "],
     5: ["0", "-2", "+3", "  7", "007", "450"],
 }
+QUOTED_LINE = '20240310,"台,""指",202403,023000,1,1'
 KEYLESS = {0: [None, "NA"], 1: [None, "  ", "nan"], 2: ["", "NULL"], 3: [None, " N/A"]}
 MALFORMED = {
     0: ["20240230", "2024031", "2O240310", "２0240310", "00000101", "+2024031", "2024-3-1"],
@@ -66,7 +67,7 @@ def _raw_ticks(rng: random.Random) -> list[tuple]:
             _spoil(rng, lines, MALFORMED)
         else:
             _spoil(rng, lines, ODD_BUT_USABLE)
-        lines += [["20240310", "UNPRICED", "202403", time, None, "1", None, None, None] for time in ("020000", "020500")]
+        lines += [["20240310", "UNPRICED", "202403", time, None, "1", *[None] * 3] for time in ("020000", "020500")]
         for line in lines:
             seq += rng.randrange(1, 2**53)
             rows.append((seq, trade_date, *line))
@@ -96,7 +97,7 @@ def _archives(rng: random.Random) -> list[tuple]:
         (4, second, original),
         (4, second, original),
         (2, third, zipped({"old/": b"", f"old/{member}": b"\xff", member: sound, "empty.txt": b""})),
-        (1, third, zipped({member: tick_file(["", *trades(third), "", '20240310,"台,""指",202403,023000,1,1'], "\n")[:-1]})),
+        (1, third, zipped({member: tick_file(["", *trades(third), "", QUOTED_LINE], "\n")[:-1]})),
         (3, third, stored[:-10]),
         (4, third, stored.replace(b"checked", b"altered")),
         (5, third, zipped({member.lower(): sound})),
@@ -110,13 +111,15 @@ def _archives(rng: random.Random) -> list[tuple]:
 
 
 def _job_runs(rng: random.Random) -> list[tuple]:
-    zones = [None, "utc", "UTC", "Asia/Taipei", "America/New_York", "ROC", "Nowhere/Harbour", "asia/taipei", " UTC", "+08"]
+    zones = [None, "utc", "UTC", "Asia/Taipei", "America/New_York", "ROC"]
+    zones += ["Nowhere/Harbour", "asia/taipei", " UTC", "+08"]
     runs = [(99, None, "Nowhere/Harbour", at("2024-03-11 00:00")), (1, at("2024-03-10 02:30"), None, at("2024-03-11"))]
     for feed_id in range(1, 11):
         for trade_date in DAYS:
             morning = datetime.datetime.combine(trade_date, datetime.time(8))
             runs += [(feed_id, morning, None, morning + minutes * MINUTE) for minutes in (2, 5, 7, 9000 - feed_id % 3)]
-            runs.append((feed_id, morning + rng.choice([-480, 480]) * MINUTE, rng.choice(zones), morning + 2000 * MINUTE))
+            instant = morning + rng.choice([-480, 480]) * MINUTE
+            runs.append((feed_id, instant, rng.choice(zones), morning + 2000 * MINUTE))
     rng.shuffle(runs)
     return [(run_id, *run) for run_id, run in enumerate(runs)]
 
@@ -139,7 +142,8 @@ def _stage(rng: random.Random) -> list[tuple]:
         for commodity_id, offered in [("HOT", labels), ("B", labels), ("hot", labels[:2]), ("WEEKLY", labels[4:5])]:
             for label in offered:
                 if rng.random() < 0.8:
-                    minutes = [minute for minute in range(rng.randrange(5), rng.randrange(8, 20)) if rng.random() < 0.85]
+                    span = range(rng.randrange(5), rng.randrange(8, 20))
+                    minutes = [minute for minute in span if rng.random() < 0.85]
                     for minute in minutes:
                         bar = _bar(rng, 100.0 + rng.randrange(9))
                         rows.append((trade_date, opening + minute * MINUTE, commodity_id, label, *bar))

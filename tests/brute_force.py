@@ -43,13 +43,14 @@ def parse_tick(fields: list[str | None]) -> dict | None:
     if None in (date, time, commodity_id, expired_date):
         return None
     txn_dt = datetime.datetime.combine(date, time)
-    return {"txn_dt": txn_dt, "commodity_id": commodity_id, "expired_date": expired_date, "price": price, "volume": volume}
+    return dict(txn_dt=txn_dt, commodity_id=commodity_id, expired_date=expired_date, price=price, volume=volume)
 
 
 def minute_bars(ticks: list[dict]) -> list[dict]:
     """The gap-free bars of one file's ticks, which are given in file order."""
     bars = []
-    for (commodity_id, expired_date), series in grouped(ticks, "commodity_id", "expired_date", order=("txn_dt",)).items():
+    contracts = grouped(ticks, "commodity_id", "expired_date", order=("txn_dt",))
+    for (commodity_id, expired_date), series in contracts.items():
         minutes = grouped([{**tick, "minute": tick["txn_dt"].replace(second=0)} for tick in series], "minute")
         (minute,), (last,) = min(minutes), max(minutes)
         bar = {"commodity_id": commodity_id, "expired_date": expired_date, **dict.fromkeys(PRICES)}
@@ -75,7 +76,8 @@ class OpenedArchive:
 
     def offers(self) -> dict[tuple, dict]:
         monthly = [bar for bar in self.bars() if len(bar["expired_date"]) == 6]
-        return {key: bars[0] for key, bars in grouped(monthly, "datetime", "commodity_id", order=("expired_date",)).items()}
+        minutes = grouped(monthly, "datetime", "commodity_id", order=("expired_date",))
+        return {key: bars[0] for key, bars in minutes.items()}
 
 
 def open_archive(archive: dict) -> OpenedArchive:

@@ -4,9 +4,8 @@ import pytest
 
 from tests.awkward_market import write_awkward_market
 from tests.support import session_settings
-from tickloom.operators.comoments import TILE_SIZE_SETTING
-from tickloom.operators.ordered import BLOCK_ROWS_SETTING
 from tickloom.session import build_session
+from tickloom.settings import BLOCK_ROWS, BROADCAST_ROWS, TILE_COMMODITIES
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +15,6 @@ def spark():
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny jobs, for which the optimising compiler costs more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -48,7 +46,12 @@ def awkward_market(tmp_path_factory):
 @pytest.fixture
 def as_at_scale(spark, monkeypatch):
     """Take the paths that only large inputs otherwise take, in a time zone whose clocks change during the test data."""
-    settings = {BLOCK_ROWS_SETTING: "24", TILE_SIZE_SETTING: "3", "spark.sql.session.timeZone": "America/New_York"}
+    settings = {
+        BLOCK_ROWS.name: "24",
+        BROADCAST_ROWS.name: "0",
+        TILE_COMMODITIES.name: "3",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
     monkeypatch.setattr("tickloom.sources.archives.PIECE_BYTES", 101)
     with session_settings(spark, settings):
         yield

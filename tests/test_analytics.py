@@ -68,8 +68,9 @@ def test_rolling_bands(spark, any_market):
                 for name in ("close_price", "high_price", "low_price")
             )
             mean, width = statistics.fmean(closes), 2 * statistics.pstdev(closes)
-            bands = {"window_bars": len(window), "mean_close": mean, "upper_band": mean + width, "lower_band": mean - width}
-            expected.append({**bar, **bands, "channel_high": max(highs, default=None), "channel_low": min(lows, default=None)})
+            bands = {"mean_close": mean, "upper_band": mean + width, "lower_band": mean - width}
+            channel = {"channel_high": max(highs, default=None), "channel_low": min(lows, default=None)}
+            expected.append({**bar, "window_bars": len(window), **bands, **channel})
     assert_same_rows(rolling_bands(spark, any_market), expected, tolerance=1e-10)
 
 
@@ -95,7 +96,8 @@ def test_recursive_indicators(spark, any_market):
 def test_recursive_indicators_over_days_without_a_pause(spark):
     closes = 1e6 + np.random.default_rng(0).normal(size=3 * 1440).cumsum()
     closes[2000:3500] = closes[2000]
-    rows = [(at("2024-03-11") + step * MINUTE, "A", close, close + 1, close, close, 1) for step, close in enumerate(closes)]
+    start = at("2024-03-11")
+    rows = [(start + step * MINUTE, "A", close, close + 1, close, close, 1) for step, close in enumerate(closes)]
     history = frame(spark, rows, HISTORY_SCHEMA)
     assert_same_rows(smoothed_indicators(history), list(sequential_indicators(rows_of(history))), tolerance=1e-10)
 
@@ -159,6 +161,7 @@ def test_connected_components_of_long_chains_stars_and_lone_nodes(spark):
     chain, star, lone = nodes[:120], nodes[120:199], nodes[199:]
     links = [*zip(chain, chain[1:]), *[(max(star), node) for node in star], *zip(lone, lone)]
     rows = [("linked", *link) for link in links + links[:5]] + [("apart", node, node) for node in nodes]
-    expected = [{"scope": "linked", "node": node, "root": min(group)} for group in (chain, star, lone) for node in group]
+    expected = [{"scope": "linked", "node": node, "root": min(part)} for part in (chain, star, lone) for node in part]
     expected += [{"scope": "apart", "node": node, "root": node} for node in nodes]
-    assert_same_rows(connected_components(frame(spark, rows, "scope STRING, node BIGINT, other BIGINT"), ["scope"]), expected)
+    graph = frame(spark, rows, "scope STRING, node BIGINT, other BIGINT")
+    assert_same_rows(connected_components(graph, ["scope"]), expected)

@@ -127,6 +127,7 @@ def test_bars_equal_sequential_bars(spark, ticks_by_seq):
 def test_a_gap_of_months_is_filled_but_not_the_gap_between_files(spark):
     times = {RUN_DATE: ["2020-01-01 00:00", "2020-04-01 00:07"], day("2020-12-02"): ["2020-12-02 09:00"]}
     rows = [(0, date, at(time), "A", "202012", 1.0, 5) for date in times for time in times[date]]
-    totals = gap_free_bars(frame(spark, rows, TICKS_SCHEMA)).selectExpr("count(*)", "count(DISTINCT datetime)", "sum(volume)")
+    bars = gap_free_bars(frame(spark, rows, TICKS_SCHEMA))
+    totals = bars.selectExpr("count(*)", "count(DISTINCT datetime)", "sum(volume)")
     minutes = 91 * 1440 + 8 + 1
     assert totals.first() == (minutes, minutes, 15)

@@ -135,7 +135,7 @@ def test_fetching_from_a_site_replaces_only_the_requested_day(spark, warehouse,
     for file in site.iterdir():
         file.write_bytes(b"")
     fetch_and_land(warehouse, runs_of(spark, (1, TUESDAY)), source)
-    assert files_in(warehouse.landing) == {"feed_id=1/Daily_2024_03_11.zip": b"first", "feed_id=1/Daily_2024_03_12.zip": b""}
+    assert files_in(f"{warehouse.landing}/feed_id=1") == {"Daily_2024_03_11.zip": b"first", "Daily_2024_03_12.zip": b""}
 
 
 def test_extraction_stores_the_members_and_names_unreadable_archives(spark, warehouse, archives, monkeypatch):
@@ -180,4 +180,5 @@ def test_stage_reload_reads_quoted_fields_and_reports_rejected_files(spark, ware
     reload_stage(warehouse, frame(spark, rows, INPUT_SCHEMAS["bar_files"]))
     staged = warehouse.stage.read().select("commodity_id", "expired_date", "open_price", "high_price", "volume")
     assert staged.collect() == [('A,"1"', " 202403", None, 10, 3)]
-    assert warehouse.read_report(REJECTION_REPORT).select("file_name", "first_invalid_line").collect() == [("cut.csv", 3)]
+    rejected = warehouse.read_report(REJECTION_REPORT)
+    assert rejected.select("file_name", "first_invalid_line").collect() == [("cut.csv", 3)]

@@ -14,9 +14,9 @@ from tickloom.models.forecasts import direction_forecast, forecast_direction, fo
 from tickloom.models.garch import garch_volatility
 from tickloom.models.regimes import FEATURES, day_regimes
 from tickloom.models.volatility import volatility_regression
-from tickloom.operators.comoments import TILE_SIZE_SETTING
 from tickloom.plain_sql import plain_sql
 from tickloom.schemas import HISTORY_SCHEMA
+from tickloom.settings import TILE_COMMODITIES
 from tickloom.sources.tables import read_table
 
 TEST_DATES = """
@@ -62,7 +62,8 @@ def garch_likelihood(returns, alpha, beta):
 
 
 def test_garch_fits_are_consistent_and_as_good_as_a_dense_search(spark, any_market):
-    persistence, share = np.meshgrid(1 - np.geomspace(0.001, 1, 60), np.r_[np.geomspace(1e-4, 0.1, 30), np.linspace(0, 1, 51)])
+    shares = np.r_[np.geomspace(1e-4, 0.1, 30), np.linspace(0, 1, 51)]
+    persistence, share = np.meshgrid(1 - np.geomspace(0.001, 1, 60), shares)
     series = {name: returns.r.to_numpy() for name, returns in returns_of(any_market).groupby("commodity_id")}
     fits = rows_of(garch_volatility(spark, any_market))
     assert {fit["commodity_id"] for fit in fits} == {name for name, r in series.items() if len(r) >= 200 and r.any()}
@@ -100,7 +101,7 @@ def test_return_factors(spark, any_market):
 def test_return_factors_across_tiles_when_eigenvalues_lie_close_together(spark):
     rng = np.random.default_rng(2)
     returns = pd.DataFrame(1e-3 * (rng.normal(size=(300, 150)) + 0.3 * rng.normal(size=(300, 1)))).add_prefix("C")
-    with session_settings(spark, {TILE_SIZE_SETTING: "40"}):
+    with session_settings(spark, {TILE_COMMODITIES.name: "40"}):
         check_factors(common_factors(history_with_closes(spark, np.exp(returns.cumsum()))), returns[1:])
 
 
@@ -176,7 +177,8 @@ def test_anomaly_scores_tell_misprints_from_shocks(spark):
     closes.loc[300:] *= 1.05
     burst = F.when(F.col("datetime") == F.expr("TIMESTAMP_NTZ '2024-03-10 20:50:00'"), 900).otherwise(F.col("volume"))
     flagged = score_bars(history_with_closes(spark, closes).withColumn("volume", burst)).where("verdict != 'normal'")
-    assert {(row.datetime - at("2024-03-10 20:00")) // MINUTE: (row.verdict, row.reason) for row in flagged.collect()} == {
+    start = at("2024-03-10 20:00")
+    assert {(row.datetime - start) // MINUTE: (row.verdict, row.reason) for row in flagged.collect()} == {
         50: ("shock", "volume_burst"),
         100: ("fault", "reverted_spike"),
         200: ("fault", "nonpositive_price"),

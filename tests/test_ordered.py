@@ -5,7 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, session_settings
-from tickloom.operators.ordered import BLOCK, BLOCK_ROWS_SETTING, IS_CUT, OrderedSeries, Running, as_of, running
+from tickloom.operators.ordered import BLOCK, IS_CUT, OrderedSeries, Running, as_of, running
+from tickloom.settings import BLOCK_ROWS
 
 ORDER = ["second", "id"]
 
@@ -27,12 +28,12 @@ def rows(spark):
 
 @pytest.fixture(params=[1, 100, 10**9])
 def any_block_size(spark, request):
-    with session_settings(spark, {BLOCK_ROWS_SETTING: str(request.param)}):
+    with session_settings(spark, {BLOCK_ROWS.name: str(request.param)}):
         yield
 
 
 def test_only_long_series_are_cut_and_ties_do_not_hold_a_block_together(spark, rows):
-    with session_settings(spark, {BLOCK_ROWS_SETTING: "100"}):
+    with session_settings(spark, {BLOCK_ROWS.name: "100"}):
         blocks = OrderedSeries(rows, ["key"], ORDER).rows.groupBy("key", IS_CUT, BLOCK).count().collect()
     assert {block.key for block in blocks if block[IS_CUT]} == {0}
     assert max(block["count"] for block in blocks) < 250
@@ -40,7 +41,7 @@ def test_only_long_series_are_cut_and_ties_do_not_hold_a_block_together(spark, r
 
 def test_blocks_grow_once_the_sample_is_full(spark, rows, monkeypatch):
     monkeypatch.setattr("tickloom.operators.ordered.MAX_SAMPLES", 160)
-    with session_settings(spark, {BLOCK_ROWS_SETTING: "1"}):
+    with session_settings(spark, {BLOCK_ROWS.name: "1"}):
         series = OrderedSeries(rows, ["key"], ORDER)
     blocks, count = series.rows.agg(F.max(BLOCK), F.count("*")).first()
     assert 1 < blocks <= 11
@@ -72,7 +73,8 @@ def test_nearby_rows(rows, any_block_size, reach):
 
 @pytest.mark.parametrize(("sees_ties", "expected"), [(True, [None, "b", "b", None]), (False, [None, "a", "b", None])])
 def test_as_of_with_tied_times(spark, sees_ties, expected):
-    events = frame(spark, [(1, 10, 1, "a"), (1, 10, 2, "b"), (1, 30, 3, "c")], "key BIGINT, t BIGINT, id BIGINT, v STRING")
+    events = [(1, 10, 1, "a"), (1, 10, 2, "b"), (1, 30, 3, "c")]
+    events = frame(spark, events, "key BIGINT, t BIGINT, id BIGINT, v STRING")
     probes = frame(spark, [(1, 9, 1), (1, 10, 2), (1, 29, 3), (2, 99, 4)], "key BIGINT, t BIGINT, id BIGINT")
     found = as_of(probes, events, ["key"], "t", "id", sees_ties, seen=Running("last", "v"))
     assert [row.seen for row in found.orderBy("id").collect()] == expected

@@ -130,7 +130,8 @@ def test_revised_table_across_snapshots_replays_and_deletions(spark, tmp_path, m
     table = RevisedTable(spark, str(tmp_path), "key BIGINT, value BIGINT", ["key"], snapshot_every=2)
 
     def revise(batch_id, *rows):
-        table.revise(frame(spark, rows, "key BIGINT, value BIGINT").selectExpr("*", "value IS NULL AS deleted"), batch_id)
+        revisions = frame(spark, rows, "key BIGINT, value BIGINT")
+        table.revise(revisions.selectExpr("*", "value IS NULL AS deleted"), batch_id)
 
     revise(0, (1, 10), (2, 20), (3, 30))
     revise(1, (1, 11), (2, None))

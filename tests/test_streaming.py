@@ -65,7 +65,8 @@ def test_alerts_are_raised_once_also_when_closes_are_too_large_to_broadcast(spar
 def test_closed_bars_and_late_ticks_account_for_every_tick_after_a_crash(spark, awkward_market, tmp_path):
     lines = read_table(spark, awkward_market, "raw_ticks")
     middle = lines.selectExpr("percentile_approx(seq, 0.5)").first()[0]
-    job = run_with_a_crash(lambda: ClosedBars(spark, str(tmp_path / "job")), lines, f"seq < {middle}", tmp_path / "inbox")
+    folder = str(tmp_path / "job")
+    job = run_with_a_crash(lambda: ClosedBars(spark, folder), lines, f"seq < {middle}", tmp_path / "inbox")
     published_early = job.result().count()
     job.close_all()
 
@@ -80,7 +81,8 @@ def test_a_repeated_batch_of_archives_adds_nothing(spark, awkward_market, tmp_pa
     def new_job():
         return ArchiveLoader(spark, str(tmp_path / "job"), History(spark, str(tmp_path / "history")))
 
-    job = run_with_a_crash(new_job, read_table(spark, awkward_market, "daily_archives"), "archive_id < 7", tmp_path / "inbox")
+    published = read_table(spark, awkward_market, "daily_archives")
+    job = run_with_a_crash(new_job, published, "archive_id < 7", tmp_path / "inbox")
     archives = sorted(table_rows(awkward_market, "daily_archives"), key=lambda archive: archive["archive_id"])
     assert_same_rows(job.result(), history_after([], archives))
     failed = [archive for archive in archives if open_archive(archive).status != "ok"]
@@ -89,7 +91,8 @@ def test_a_repeated_batch_of_archives_adds_nothing(spark, awkward_market, tmp_pa
 
 def test_a_late_tick_joins_two_spells(spark, tmp_path):
     times = ["090000", "091000", "091501", "090500"]
-    rows = [(seq, day("2024-03-11"), "20240311", "A", "202403", time, None, "1", *"---") for seq, time in enumerate(times)]
+    date = day("2024-03-11")
+    rows = [(seq, date, "20240311", "A", "202403", time, None, "1", "-", "-", "") for seq, time in enumerate(times)]
     spells = TradingSpells(spark, str(tmp_path)).replay(frame(spark, rows, RAW_TICKS_SCHEMA), deliveries=4)
     assert sorted(spells.select("first_dt", "last_dt", "ticks").collect()) == [
         (at("2024-03-11 09:00"), at("2024-03-11 09:10"), 3),

@@ -8,7 +8,7 @@ from tickloom.operators.bars import tick_measures
 from tickloom.operators.ordered import Running, running
 from tickloom.operators.price_ranges import number_range_bars
 from tickloom.operators.ticks import REAL_TRADE
-from tickloom.schemas import MEASURES, SERIES, TICK_COLUMNS, TRADE_ORDER
+from tickloom.schemas import MEASURES, SERIES, TRADE_ORDER
 from tickloom.sources.tables import read_ticks
 
 
@@ -25,7 +25,7 @@ def bars_by_volume(ticks: DataFrame, lots: int = 200) -> DataFrame:
 
 def bars_by_range(ticks: DataFrame, divisor: float = 400) -> DataFrame:
     """Bars of outright contracts that are `finished` once their range exceeds their open divided by `divisor`."""
-    trades = ticks.where((F.col("price") > 0) & ~is_spread()).select(TICK_COLUMNS)
+    trades = ticks.where((F.col("price") > 0) & ~is_spread())
     finished = F.col("high_price") - F.col("low_price") > F.col("open_price") / divisor
     return _aggregate(number_range_bars(trades, divisor)).withColumn("finished", finished)
 

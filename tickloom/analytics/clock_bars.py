@@ -10,8 +10,9 @@ from tickloom.functions.expiries import is_spread
 from tickloom.functions.text import strip
 from tickloom.operators.bars import merged_measures, tick_measures, traded_minutes
 from tickloom.operators.ordered import Running, running
+from tickloom.operators.ticks import usable_ticks
 from tickloom.schemas import BAR_COLUMNS, CONTRACT, MEASURES, SERIES, TRADE_ORDER
-from tickloom.sources.tables import read_ticks
+from tickloom.sources.tables import read_table, read_ticks
 
 # When the exchange's two sessions open.
 DAY_SESSION_OPENS = "08:45"
@@ -30,9 +31,12 @@ def bars_of_widths(ticks: DataFrame, widths: Sequence[int] = (1, 5, 15, 60)) ->
 
 
 def bars_by_session(ticks: DataFrame) -> DataFrame:
-    """One bar per contract and session, across files, with the volume traded in call auctions."""
+    """One bar per contract and session, across files, with the volume traded in call auctions.
+
+    The ticks need the `call_auction` field of their lines.
+    """
     day, night = (f"INTERVAL '{opens}' HOUR TO MINUTE" for opens in (DAY_SESSION_OPENS, NIGHT_SESSION_OPENS))
-    day_start, night_start = (f"CAST(CAST(txn_dt - {opens} AS DATE) AS TIMESTAMP_NTZ) + {opens}" for opens in (day, night))
+    day_start, night_start = (f"CAST(date(txn_dt - {opens}) AS TIMESTAMP_NTZ) + {opens}" for opens in (day, night))
     in_auction = F.col("call_auction").contains("*") & (strip("call_auction") == "*")
     auction_volume = F.when(in_auction, F.col("volume")).otherwise(0)
     session = [*CONTRACT, "session_start", "session_name"]
@@ -76,7 +80,7 @@ def multi_width_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's night and day sessions."""
-    return bars_by_session(read_ticks(spark, data_dir))
+    return bars_by_session(usable_ticks(read_table(spark, data_dir, "raw_ticks")))
 
 
 def daily_contract_summary(spark: SparkSession, data_dir: str) -> DataFrame:

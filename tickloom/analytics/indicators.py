@@ -49,7 +49,7 @@ def moving_bands(history: DataFrame, minutes: int = 20, deviations: float = 2) -
 def smoothed_indicators(history: DataFrame) -> DataFrame:
     """Exponential moving averages, average true range and relative strength. Nothing restarts at gaps or days."""
     bars = running(
-        history.where(f"{TRADED} AND high_price > 0 AND low_price > 0"),
+        history.where(f"{TRADED} AND high_price > 0 AND low_price > 0").drop("open_price", "volume"),
         ["commodity_id"],
         ["datetime"],
         bar_no=Running("sum", F.lit(1)),

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.operators.lookback import COMMODITY_DAY, TRADED, a_minute_earlier, log_return, minute_returns, with_lookback
+from tickloom.operators.keyed import lookup_table
+from tickloom.operators.lookback import (
+    COMMODITY_DAY,
+    TRADED,
+    a_minute_earlier,
+    log_return,
+    minute_returns,
+    with_lookback,
+)
 from tickloom.operators.ordered import Running, running
 from tickloom.sources.tables import read_table
 
@@ -15,6 +23,7 @@ def daily_volatility(history: DataFrame) -> DataFrame:
         return {"previous_return": a_minute_earlier("log_return", window)}
 
     same_date = "datetime > CAST(bar_date AS TIMESTAMP_NTZ)"
+    adjacent_products = f"sum(abs(log_return * previous_return)) FILTER (WHERE {same_date})"
     return (
         with_lookback(history.where(TRADED), 1, log_return, previous_return)
         .where("log_return IS NOT NULL")
@@ -22,7 +31,7 @@ def daily_volatility(history: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS n_returns"),
             F.expr("sqrt(sum(log_return * log_return)) AS realized_vol"),
-            F.expr(f"sqrt(pi() / 2 * sum(abs(log_return * previous_return)) FILTER (WHERE {same_date})) AS bipower_vol"),
+            F.expr(f"sqrt(pi() / 2 * {adjacent_products}) AS bipower_vol"),
             F.expr("max(abs(log_return)) AS max_abs_return"),
         )
     )
@@ -61,7 +70,7 @@ def deepest_falls(history: DataFrame) -> DataFrame:
 
 
 def return_tails(history: DataFrame, min_returns: int = 100, accuracy: int = 10_000) -> DataFrame:
-    """Each commodity's 1% and 99% minute returns, within 1 / `accuracy` in rank, and its mean return in the low tail."""
+    """Each commodity's 1% and 99% minute returns, within 1 / `accuracy` in rank, and the mean of the low tail."""
     returns = minute_returns(history).select("commodity_id", "log_return")
     quantiles = (
         returns.groupBy("commodity_id")
@@ -70,7 +79,7 @@ def return_tails(history: DataFrame, min_returns: int = 100, accuracy: int = 10_
         .selectExpr("commodity_id", "n_returns", "tails[0] AS p01", "tails[1] AS p99")
     )
     return (
-        returns.join(quantiles, "commodity_id")
+        returns.join(lookup_table(quantiles), "commodity_id")
         .where("log_return <= p01")
         .groupBy(quantiles.columns)
         .agg(F.expr("p01 + avg(log_return - p01) AS shortfall"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.expiries import is_monthly
 from tickloom.operators.front_month import history_offers
+from tickloom.operators.keyed import lookup_table
 from tickloom.operators.ordered import Running, running
 from tickloom.schemas import BAR_COLUMNS, BAR_KEY, PRICES, SERIES
 from tickloom.sources.tables import read_table
@@ -15,8 +16,9 @@ _DAY = ["trade_date", "commodity_id"]
 def contract_switches(bars: DataFrame) -> DataFrame:
     """Every minute at which a commodity's front-month series changes contract, with the closes on both sides."""
     previous_bar = Running("last", F.struct("datetime", "expired_date", "close_price"), "before")
+    series = history_offers(bars).select("commodity_id", "datetime", "expired_date", "close_price")
     return (
-        running(history_offers(bars), ["commodity_id"], ["datetime"], previous=previous_bar)
+        running(series, ["commodity_id"], ["datetime"], previous=previous_bar)
         .where("expired_date != previous.expired_date")
         .selectExpr(
             "commodity_id",
@@ -37,9 +39,14 @@ def back_adjust(bars: DataFrame) -> DataFrame:
     Rolls are worked out on one row per contract and day; the minute bars are only joined with the result.
     """
     monthly = bars.where(is_monthly())
-    closes = monthly.groupBy(SERIES).agg(F.expr("max_by(close_price, datetime) FILTER (WHERE close_price > 0) AS close"))
+    last_close = F.expr("max_by(close_price, datetime) FILTER (WHERE close_price > 0) AS close")
+    closes = monthly.groupBy(SERIES).agg(last_close)
     by_date = Window.partitionBy("commodity_id").orderBy("trade_date")
-    held = closes.groupBy(_DAY).agg(F.min("expired_date").alias("held")).withColumn("held_next", F.lead("held").over(by_date))
+    held = (
+        closes.groupBy(_DAY)
+        .agg(F.min("expired_date").alias("held"))
+        .withColumn("held_next", F.lead("held").over(by_date))
+    )
     new_over_old = "max(close) FILTER (WHERE expired_date = held_next) / max(close) FILTER (WHERE expired_date = held)"
     from_here_on = Window.partitionBy("commodity_id").orderBy(F.desc("trade_date"))
     factors = (
@@ -49,7 +56,7 @@ def back_adjust(bars: DataFrame) -> DataFrame:
         .select(*_DAY, F.col("held").alias("expired_date"), F.product("ratio").over(from_here_on).alias("factor"))
     )
     return (
-        monthly.join(factors, SERIES)
+        monthly.join(lookup_table(factors), SERIES)
         .dropDuplicates(BAR_KEY)
         .selectExpr(*BAR_KEY, *[f"{price} * factor AS {price}" for price in PRICES], "volume", "factor")
     )
@@ -57,10 +64,11 @@ def back_adjust(bars: DataFrame) -> DataFrame:
 
 def follow_volume(bars: DataFrame) -> DataFrame:
     """The bars of a series that moves to a later month the day after that month traded most, and never back."""
-    monthly = bars.where(is_monthly()).dropDuplicates(BAR_KEY)
+    monthly = bars.where(is_monthly())
     earlier_days = Window.partitionBy("commodity_id").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
     held = (
-        monthly.groupBy(SERIES)
+        monthly.dropDuplicates(BAR_KEY)
+        .groupBy(SERIES)
         .agg(F.sum("volume").alias("volume"))
         .groupBy(_DAY)
         .agg(
@@ -69,7 +77,7 @@ def follow_volume(bars: DataFrame) -> DataFrame:
         )
         .select(*_DAY, F.greatest("nearest", F.max("leader").over(earlier_days)).alias("expired_date"))
     )
-    return monthly.join(held, SERIES).select(BAR_COLUMNS)
+    return monthly.join(lookup_table(held), SERIES).dropDuplicates(BAR_KEY).select(BAR_COLUMNS)
 
 
 def front_month_switches(spark: SparkSession, data_dir: str) -> DataFrame:

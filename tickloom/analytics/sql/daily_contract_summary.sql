@@ -15,5 +15,6 @@ WITH ticks AS (
     GROUP BY ALL
 )
 SELECT *,
-       lag(close_price IGNORE NULLS) OVER (PARTITION BY commodity_id, expired_date ORDER BY trade_date) AS previous_close
+       lag(close_price IGNORE NULLS) OVER (PARTITION BY commodity_id, expired_date ORDER BY trade_date)
+           AS previous_close
 FROM days

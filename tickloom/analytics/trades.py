@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import period_start
+from tickloom.functions.clock import minute_start
 from tickloom.functions.expiries import is_spread
 from tickloom.functions.text import parse_decimal
 from tickloom.operators.ordered import OrderedSeries, Running, as_of, running
@@ -37,7 +37,7 @@ def signed_volume(ticks: DataFrame) -> DataFrame:
         {"previous": Running("last", "price", "before")},
         {"is_buy": Running("last", F.expr("IF(price != previous, price > previous, NULL)"))},
     )
-    minutes = sided.groupBy(*SERIES, period_start("txn_dt").alias("datetime")).agg(
+    minutes = sided.groupBy(*SERIES, minute_start("txn_dt").alias("datetime")).agg(
         F.expr("sum(IF(is_buy, volume, 0)) AS buy_volume"),
         F.expr("sum(IF(NOT is_buy, volume, 0)) AS sell_volume"),
         F.expr("sum(IF(is_buy IS NULL, volume, 0)) AS neutral_volume"),
@@ -47,7 +47,7 @@ def signed_volume(ticks: DataFrame) -> DataFrame:
 
 
 def block_trades(ticks: DataFrame, count: int = 10, seconds_after: int = 300) -> DataFrame:
-    """Each commodity's largest outright trades per file, with their contract's price just before and some time after."""
+    """Each commodity's largest outright trades per file, with their contract's price just before and a while after."""
     trades = ticks.where(F.expr(REAL_TRADE) & ~is_spread())
     by_size = Window.partitionBy("trade_date", "commodity_id").orderBy(F.desc("volume"), "seq")
     trade = ["trade_date", "commodity_id", "size_rank", "seq", "expired_date", "traded_at", "price", "volume"]

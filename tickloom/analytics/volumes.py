@@ -14,7 +14,11 @@ from tickloom.workspace import materialize
 
 def volume_by_price(ticks: DataFrame) -> DataFrame:
     """Each series' volume per price, with the cumulative share and the busiest price, the lowest on ties."""
-    levels = ticks.where(REAL_TRADE).groupBy(*SERIES, "price").agg(F.sum("volume").alias("volume"), F.count("*").alias("ticks"))
+    levels = (
+        ticks.where(REAL_TRADE)
+        .groupBy(*SERIES, "price")
+        .agg(F.sum("volume").alias("volume"), F.count("*").alias("ticks"))
+    )
     totals = running(
         materialize(levels),
         SERIES,
@@ -58,7 +62,10 @@ def volume_by_time_of_day(history: DataFrame, slot_minutes: int = 15) -> DataFra
         F.count_distinct("bar_date").alias("active_days"), F.sum("volume").alias("all_volume")
     )
     # A list holds one sum per calendar day. The zeros that would sort before them are not stored but skipped by index.
-    middle = [f"coalesce(get(sums, int({at} - active_days + traded_days)), 0)" for at in ("(active_days - 1) div 2", "active_days div 2")]
+    middle = [
+        f"coalesce(get(sums, int({index} - active_days + traded_days)), 0)"
+        for index in ("(active_days - 1) div 2", "active_days div 2")
+    ]
     return (
         slots.groupBy("commodity_id", "slot_minute")
         .agg(

@@ -24,13 +24,14 @@ from tickloom.stores.database import Database
 from tickloom.stores.warehouse import Warehouse
 from tickloom.streaming.aggregates import LastTradeBoard, PriceAlerts, SlidingVolume
 from tickloom.streaming.bars import ClosedBars, LiveBars
-from tickloom.streaming.loads import ArchiveLoader, LiveFrontMonth
+from tickloom.streaming.loads import ArchiveLoader, LandingLoader, LiveFrontMonth
 from tickloom.streaming.spells import TradingSpells
 
 STREAMS = {
     "archives": lambda warehouse, folder: ArchiveLoader(warehouse.spark, folder, warehouse.history),
     "closed-bars": lambda warehouse, folder: ClosedBars(warehouse.spark, folder),
     "front-month": lambda warehouse, folder: LiveFrontMonth(warehouse.spark, folder),
+    "landing": lambda warehouse, folder: LandingLoader(warehouse.spark, folder, warehouse.history),
     "last-trade": lambda warehouse, folder: LastTradeBoard(warehouse.spark, folder),
     "minute-bars": lambda warehouse, folder: LiveBars(warehouse.spark, folder),
     "price-alerts": lambda warehouse, folder: PriceAlerts(warehouse.spark, folder, warehouse.history.read()),

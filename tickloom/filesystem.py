@@ -37,8 +37,10 @@ class SharedPath:
         listing = self._files.listStatus(self._path)
         return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in listing}
 
-    def make_folder(self) -> None:
+    def make_folder(self) -> str:
+        """Make sure that this folder exists, and return its qualified location."""
         self._files.mkdirs(self._path)
+        return self.qualified()
 
     def touch(self) -> None:
         """Create an empty file here, or renew its modification time."""

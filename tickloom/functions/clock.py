@@ -11,17 +11,12 @@ MINUTES_PER_DAY = 24 * 60
 MINUTES_PER_WEEK = 7 * MINUTES_PER_DAY
 
 # A Monday at midnight before any valid timestamp, so periods counted from it align with hours, days and weeks.
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-
-
-def second_number(time: str) -> Column:
-    """Whole seconds since a fixed origin."""
-    return F.expr(f"(({time}) - {_ORIGIN}) div INTERVAL 1 SECOND")
+ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def minute_number(time: str) -> Column:
     """Whole minutes since a fixed origin."""
-    return F.expr(f"(({time}) - {_ORIGIN}) div INTERVAL 1 MINUTE")
+    return F.expr(f"(({time}) - {ORIGIN}) div INTERVAL 1 MINUTE")
 
 
 def minute_of_day(time: str) -> Column:
@@ -29,10 +24,15 @@ def minute_of_day(time: str) -> Column:
     return F.expr(f"hour({time}) * 60 + minute({time})")
 
 
-def period_start(time: str, minutes: int | str = 1) -> Column:
+def minute_start(time: str) -> Column:
+    """The start of the minute that holds `time`. Much cheaper than `period_start`, but drops rows without a time."""
+    return F.window(F.expr(time), "1 minute").start
+
+
+def period_start(time: str, minutes: int | str) -> Column:
     """The start of the period of `minutes` that holds `time`. Days start at midnight and weeks on Monday."""
     width = f"(INTERVAL 1 MINUTE * {minutes})"
-    return F.expr(f"{_ORIGIN} + {width} * ((({time}) - {_ORIGIN}) div {width})")
+    return F.expr(f"{ORIGIN} + {width} * ((({time}) - {ORIGIN}) div {width})")
 
 
 def calendar_date(time: str) -> Column:

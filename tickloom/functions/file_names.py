@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The naming scheme of the exchange's downloads and of the bar files.
-DATE_FORMAT = "yyyy_MM_dd"
+# The naming scheme of the exchange's downloads and of the bar files. The date is written `yyyy_MM_dd`.
 ARCHIVE_NAME = "Daily_%s.zip"
 TICK_FILE_NAME = "Daily_%s.csv"
 BAR_FILE_NAME = "futures_1min_%s.csv"
@@ -12,14 +11,15 @@ BAR_FILE_NAME = "futures_1min_%s.csv"
 
 def dated_name(template: str, date: str) -> Column:
     """One of the name templates filled with the column `date`; null without a date."""
-    return F.when(F.col(date).isNotNull(), F.format_string(template, F.date_format(date, DATE_FORMAT)))
+    prefix, suffix = template.split("%s")
+    return F.expr(f"'{prefix}' || replace(CAST({date} AS STRING), '-', '_') || '{suffix}'")
 
 
 def date_in_name(file_name: str) -> Column:
     """The date in the column `file_name`; null if it holds none."""
-    return F.try_to_date(F.regexp_extract(file_name, r"_(\d{4}_\d\d_\d\d)\.\w+$", 1), DATE_FORMAT)
+    return F.try_to_date(F.regexp_extract(file_name, r"_(\d{4}_\d\d_\d\d)\.\w+$", 1), "yyyy_MM_dd")
 
 
 def in_feed_folder(name: Column) -> Column:
     """A path below the row's feed folder, which Spark's readers turn back into a `feed_id` column."""
-    return F.format_string("feed_id=%d/%s", "feed_id", name)
+    return F.concat(F.expr("'feed_id=' || CAST(feed_id AS STRING) || '/'"), name)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.operators.keyed import lookup_table
 from tickloom.operators.ordered import OrderedSeries
 from tickloom.schemas import PRICES
 from tickloom.sources.tables import read_table
@@ -53,7 +54,8 @@ def score_bars(history: DataFrame, threshold: float = 6) -> DataFrame:
     )
     scores = [
         f"""greatest(({name}_signal - usual_{name}[0])
-                     / greatest((usual_{name}[1] - usual_{name}[0]) / {_DEVIATIONS_TO_95}D, {scale}D), 0) AS {name}_score"""
+                     / greatest((usual_{name}[1] - usual_{name}[0]) / {_DEVIATIONS_TO_95}D, {scale}D), 0)
+            AS {name}_score"""
         for name, scale in _MIN_SCALES.items()
     ]
     lasting_move = "abs(ln(coalesce(close_after, sound_close) / coalesce(close_before, open_price)))"
@@ -61,7 +63,7 @@ def score_bars(history: DataFrame, threshold: float = 6) -> DataFrame:
                       WHEN greatest(move_score, range_score) >= {threshold}
                       THEN IF({lasting_move} < greatest(move_signal, range_signal) / 4, 'reverted_spike', 'price_jump')
                       WHEN volume_score >= {threshold} THEN 'volume_burst' END"""
-    return bars.join(usual, "commodity_id").selectExpr(
+    return bars.join(lookup_table(usual), "commodity_id").selectExpr(
         "commodity_id",
         "datetime",
         "close_price",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.comoments import Comoments, daily_returns, overall
+from tickloom.operators.keyed import lookup_table
 from tickloom.sources.tables import read_table
 from tickloom.workspace import materialize
 
@@ -44,7 +45,7 @@ def _standardized(days: DataFrame, min_returns: int) -> DataFrame:
         .where("kept")
     )
     scaled = F.expr("transform(returns, r -> (r - mean) / norm)")
-    return days.join(scales, "commodity_id").withColumn("returns", scaled)
+    return days.join(lookup_table(scales), "commodity_id").withColumn("returns", scaled)
 
 
 def _matrix_tiles(tile: Comoments) -> pd.DataFrame:
@@ -83,7 +84,7 @@ def _with_image(matrix: DataFrame, basis: DataFrame, width: int) -> DataFrame:
         yield pd.DataFrame([{"tile": own.tile, "ids": own.ids, "vectors": vectors.ravel(), "gram": gram.ravel()}])
 
     return materialize(
-        matrix.join(basis.withColumnRenamed("tile", "column_tile"), "column_tile")
+        matrix.join(basis.withColumnRenamed("tile", "column_tile").hint("shuffle_hash"), "column_tile")
         .groupBy("tile")
         .applyInPandas(multiply, "tile INT, ids ARRAY<STRING>, vectors ARRAY<DOUBLE>, gram ARRAY<DOUBLE>")
     )
@@ -109,7 +110,8 @@ def _next_mix(best: _Approximation, width: int) -> np.ndarray:
     change = np.vstack([np.zeros((block, found)), best.mix[block:]])
     mix = np.zeros((2 * width, 3, block))
     mix[:width, 0, :found] = best.mix
-    mix[:, 1, :found] = np.vstack([-best.mix * best.values, best.mix]) / np.maximum(best.residuals, 1e-6 * best.values[0])
+    residual_lengths = np.maximum(best.residuals, 1e-6 * best.values[0])
+    mix[:, 1, :found] = np.vstack([-best.mix * best.values, best.mix]) / residual_lengths
     mix[:width, 2, :found] = change / np.maximum(np.linalg.norm(change, axis=0), 1e-9)
     return mix.reshape(2 * width, width)
 

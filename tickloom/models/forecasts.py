@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import calendar_date, minute_of_day
+from tickloom.operators.keyed import lookup_table
 from tickloom.operators.lookback import a_minute_earlier, log_return, with_lookback
 from tickloom.sources.tables import read_table
 from tickloom.workspace import materialize
@@ -53,7 +54,9 @@ def forecast_volume(history: DataFrame) -> DataFrame:
 
     bars = history.select("commodity_id", "datetime", F.expr("ln(1D + greatest(volume, 0)) AS actual"))
     examples = materialize(
-        with_lookback(bars, 30, recent_volumes).where("naive IS NOT NULL").withColumn("clock", minute_of_day("datetime"))
+        with_lookback(bars, 30, recent_volumes)
+        .where("naive IS NOT NULL")
+        .withColumn("clock", minute_of_day("datetime"))
     )
     in_training = F.col("bar_date") < first_test_date(history)
 
@@ -69,8 +72,8 @@ def forecast_volume(history: DataFrame) -> DataFrame:
         F.expr(f"coalesce(surprises / (days + {_PRIOR_DAYS}), 0)")
     )
     examples = materialize(
-        examples.join(seasons, ["commodity_id", "clock"], "left")
-        .join(levels, "commodity_id", "left")
+        examples.join(lookup_table(seasons), ["commodity_id", "clock"], "left")
+        .join(lookup_table(levels), "commodity_id", "left")
         .withColumn("season", season)
     )
     features = {
@@ -83,7 +86,8 @@ def forecast_volume(history: DataFrame) -> DataFrame:
     learner = LinearRegression(solver="normal", regParam=1e-6)
     score = _linear_score(learner, examples.where(in_training), "actual", features)
     predicted = F.col("mean_30") if score is None else F.greatest(score, F.lit(0.0))
-    return examples.where(~in_training).select("commodity_id", "datetime", "actual", "naive", predicted.alias("predicted"))
+    scored = examples.where(~in_training).withColumn("predicted", predicted)
+    return scored.select("commodity_id", "datetime", "actual", "naive", "predicted")
 
 
 def forecast_direction(history: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.comoments import daily_returns
+from tickloom.operators.keyed import broadcast_if_small
 from tickloom.operators.lookback import COMMODITY_DAY
 from tickloom.operators.recurrence import carry_into_days
 from tickloom.sources.tables import read_table
@@ -38,7 +39,7 @@ def _axes(box: np.ndarray) -> np.ndarray:
 
 
 def _parameters(box: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The grid's betas and, for each, its alphas. Both crowd where the likelihood changes fastest: near their bounds."""
+    """The grid's betas and, for each, its alphas. Both crowd near their bounds, where the likelihood is steepest."""
     memory, reaction = _axes(box)
     betas = np.minimum(1 - (1 - MAX_PERSISTENCE) ** memory, MAX_PERSISTENCE - 1e-12)
     shares = np.clip(0.5 + 0.5 * np.tanh(7 * reaction - 3.5) / np.tanh(3.5), 0, 1)
@@ -113,8 +114,8 @@ def fit_garch(history: DataFrame, min_returns: int = 200) -> DataFrame:
     )
     settled = []
     for passes_left in reversed(range(MAX_PASSES)):
-        trials = days.join(searching.select(*_SERIES, "box"), "commodity_id")
-        carried = carry_into_days(_per_day(trials, _effect_of_day, ["factors", "offsets"]))
+        trials = days.join(broadcast_if_small(searching.select(*_SERIES, "box")), "commodity_id")
+        carried = carry_into_days(_per_day(trials, _effect_of_day, ["factors", "offsets"])).hint("merge")
         scored = _per_day(trials.join(carried, COMMODITY_DAY), _likelihood_of_day, ["likelihoods", "final_excess"])
         fits = materialize(scored.groupBy("commodity_id").applyInPandas(_best_on_grid, _FIT_SCHEMA))
         searching = fits.where("NOT settled")

@@ -20,16 +20,17 @@ MAX_STARTS = 5
 def cluster_days(history: DataFrame, regimes: int = 4, min_returns: int = 5) -> DataFrame:
     """Each commodity day's features and its `regime`, by k-means on the standardised features.
 
-    K-means can settle in a poor optimum, so it starts again while the clusters leave over half the variance unexplained.
+    K-means can settle in a poor optimum, so it starts again while over half the variance stays unexplained.
     """
     days = materialize(
         with_returns(history)
         .groupBy(COMMODITY_DAY)
-        .agg(F.count("log_return").alias("returns"), *[F.expr(f"{value} AS {name}") for name, value in FEATURES.items()])
+        .agg(F.count("log_return").alias("returns"), *[F.expr(value).alias(name) for name, value in FEATURES.items()])
         .where(f"returns >= {min_returns} AND log_move IS NOT NULL")
         .drop("returns")
     )
-    count, *scales = days.selectExpr("count(*)", *[f"struct(avg({name}), stddev_pop({name}))" for name in FEATURES]).first()
+    moments = [f"struct(avg({name}), stddev_pop({name}))" for name in FEATURES]
+    count, *scales = days.selectExpr("count(*)", *moments).first()
     standardized = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, scales) if spread]
     if not standardized:
         return days.withColumn("regime", F.lit(0))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTES_PER_DAY, period_start, second_number
+from tickloom.functions.clock import ORIGIN, minute_start
 from tickloom.schemas import BARS_SCHEMA, MEASURES, PRICES, SERIES
 
 # A minute bar with all the columns of `tick_measures`.
@@ -14,55 +14,42 @@ MERGEABLE_SCHEMA = (
     "open_at DECIMAL(34, 0), close_at DECIMAL(34, 0)"
 )
 
-
-def trade_position() -> Column:
-    """A priced tick's place in (txn_dt, seq) order as one number; null for an unpriced tick.
-
-    A struct would order the same way, but only fixed-width values keep an aggregate hash-based instead of sort-based.
-    """
-    position = second_number("txn_dt").cast("decimal(12, 0)") * F.expr(f"{2**64}BD") + F.col("seq")
-    return F.when(F.col("price").isNotNull(), position)
+# A priced tick's place in (txn_dt, seq) order as one number. A struct would order the same way, but only fixed-width
+# values keep an aggregate hash-based instead of sort-based.
+_SECOND = f"CAST((txn_dt - {ORIGIN}) div INTERVAL 1 SECOND AS DECIMAL(12, 0))"
+TRADE_POSITION = f"IF(price IS NULL, NULL, {_SECOND} * {2**64}BD + seq)"
+
+# For each column of a bar: how it is made from ticks, and how it is merged from bars over parts of those ticks.
+_MEASURES = {
+    "open_price": (f"min_by(price, {TRADE_POSITION})", "min_by(open_price, open_at)"),
+    "high_price": ("max(price)", "max(high_price)"),
+    "low_price": ("min(price)", "min(low_price)"),
+    "close_price": (f"max_by(price, {TRADE_POSITION})", "max_by(close_price, close_at)"),
+    "volume": ("sum(volume)", "sum(volume)"),
+    "ticks": ("count(*)", "sum(ticks)"),
+    "first_dt": ("min(txn_dt)", "min(first_dt)"),
+    "last_dt": ("max(txn_dt)", "max(last_dt)"),
+    "open_at": (f"min({TRADE_POSITION})", "min(open_at)"),
+    "close_at": (f"max({TRADE_POSITION})", "max(close_at)"),
+}
 
 
 def tick_measures() -> list[Column]:
     """Aggregates that turn a group of ticks into one bar. Unpriced ticks count toward `volume` and `ticks` only.
 
-    `open_at` and `close_at` let `merged_measures` combine bars later; Catalyst prunes them where they go unused.
+    Catalyst prunes the columns that a caller does not go on to use.
     """
-    position = trade_position()
-    return [
-        F.min_by("price", position).alias("open_price"),
-        F.max("price").alias("high_price"),
-        F.min("price").alias("low_price"),
-        F.max_by("price", position).alias("close_price"),
-        F.sum("volume").alias("volume"),
-        F.count("*").alias("ticks"),
-        F.min("txn_dt").alias("first_dt"),
-        F.max("txn_dt").alias("last_dt"),
-        F.min(position).alias("open_at"),
-        F.max(position).alias("close_at"),
-    ]
+    return [F.expr(f"{from_ticks} AS {name}") for name, (from_ticks, _) in _MEASURES.items()]
 
 
 def merged_measures() -> list[Column]:
     """Aggregates that combine bars made by `tick_measures` into the bar of all their ticks."""
-    return [
-        F.min_by("open_price", "open_at").alias("open_price"),
-        F.max("high_price").alias("high_price"),
-        F.min("low_price").alias("low_price"),
-        F.max_by("close_price", "close_at").alias("close_price"),
-        F.sum("volume").alias("volume"),
-        F.sum("ticks").alias("ticks"),
-        F.min("first_dt").alias("first_dt"),
-        F.max("last_dt").alias("last_dt"),
-        F.min("open_at").alias("open_at"),
-        F.max("close_at").alias("close_at"),
-    ]
+    return [F.expr(f"{from_bars} AS {name}") for name, (_, from_bars) in _MEASURES.items()]
 
 
 def traded_minutes(ticks: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
-    """One bar per series and minute that has a tick. Ticks are combined before the shuffle, so a busy series is cheap."""
-    return ticks.groupBy(*series, period_start("txn_dt").alias("datetime")).agg(*tick_measures())
+    """One bar per series and minute with a tick. Ticks are combined before the shuffle, so a busy series is cheap."""
+    return ticks.groupBy(*series, minute_start("txn_dt").alias("datetime")).agg(*tick_measures())
 
 
 def fill_gaps(bars: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
@@ -83,16 +70,19 @@ def fill_gaps(bars: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
         F.lead("datetime").over(in_time).alias("next_dt"),
     )
     # A gap expands a day at a time, so a mistyped year cannot build an array too large for memory.
+    days = "sequence(0, (last_minute - datetime) div INTERVAL 1 DAY)"
+    minutes = "sequence(day_start, least(day_start + INTERVAL '23:59' HOUR TO MINUTE, last_minute), INTERVAL 1 MINUTE)"
     return (
-        carried.selectExpr("*", "coalesce((next_dt - datetime) div INTERVAL 1 MINUTE, 1) AS span")
-        .selectExpr("*", f"explode(sequence(0, span - 1, {MINUTES_PER_DAY})) AS day_start")
-        .selectExpr("*", f"explode(sequence(day_start, least(day_start + {MINUTES_PER_DAY}, span) - 1)) AS step")
+        carried.selectExpr("*", "coalesce(next_dt - INTERVAL 1 MINUTE, datetime) AS last_minute")
+        .selectExpr("*", f"explode({days}) AS day_no")
+        .selectExpr("*", "datetime + INTERVAL 1 DAY * day_no AS day_start")
+        .selectExpr("*", f"explode({minutes}) AS minute")
         .selectExpr(
             *others,
-            "datetime + INTERVAL 1 MINUTE * step AS datetime",
+            "minute AS datetime",
             *PRICES,
-            "IF(step = 0, volume, 0) AS volume",
-            "step > 0 AS inserted",
+            "IF(minute = datetime, volume, 0) AS volume",
+            "minute > datetime AS inserted",
         )
     )
 

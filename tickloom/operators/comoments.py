@@ -18,11 +18,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTES_PER_DAY, minute_of_day
 from tickloom.operators.lookback import COMMODITY_DAY, minute_returns
+from tickloom.settings import TILE_COMMODITIES
 from tickloom.workspace import materialize
 
-TILE_SIZE_SETTING = "spark.tickloom.tileCommodities"
-DEFAULT_TILE_SIZE = 256
-
 _TILE_PAIR = ["left_tile", "right_tile"]
 _PACKED_SCHEMA = "left_tile INT, right_tile INT, left_ids ARRAY<STRING>, right_ids ARRAY<STRING>, sums BINARY"
 # A variance below this share of the sum of squares is rounding noise, and the returns count as constant.
@@ -80,7 +78,7 @@ def daily_returns(history: DataFrame) -> DataFrame:
 
 def per_week(days: DataFrame, summarize: Callable[[Comoments], pd.DataFrame], schema: str) -> DataFrame:
     """Apply `summarize` to each week's comoments of each pair of tiles, adding `week_start` to its rows."""
-    tile_size = int(days.sparkSession.conf.get(TILE_SIZE_SETTING, str(DEFAULT_TILE_SIZE)))
+    tile_size = TILE_COMMODITIES.of(days.sparkSession)
     tiles = max(1, math.ceil(days.agg(F.approx_count_distinct("commodity_id")).first()[0] / tile_size))
 
     def summarize_week(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -88,7 +86,8 @@ def per_week(days: DataFrame, summarize: Callable[[Comoments], pd.DataFrame], sc
         return summarize(_multiply(rows, int(left_tile), int(right_tile))).assign(week_start=week_start)
 
     return (
-        days.selectExpr("*", f"pmod(hash(commodity_id), {tiles}) AS tile", f"explode(sequence(0, {tiles - 1})) AS partner")
+        days.selectExpr("*", f"pmod(hash(commodity_id), {tiles}) AS tile")
+        .selectExpr("*", f"explode(sequence(0, {tiles - 1})) AS partner")
         .selectExpr(
             "least(tile, partner) AS left_tile",
             "greatest(tile, partner) AS right_tile",

@@ -1,4 +1,4 @@
-"""Choosing one row per key."""
+"""Choosing and looking up rows by key."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.schemas import FEED_DAY
+from tickloom.settings import BROADCAST_ROWS
+from tickloom.workspace import materialize
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -14,6 +16,22 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Col
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def broadcast_if_small(stored_rows: DataFrame) -> DataFrame:
+    """The narrow lookup side of a join: broadcast if a count shows it to be small, and sort-merge joined otherwise.
+
+    Spark's estimates are poor after aggregates and generators, and adaptive execution learns the true size only once
+    it has shuffled the large side too.
+    """
+    is_small = stored_rows.count() <= BROADCAST_ROWS.of(stored_rows.sparkSession)
+    return stored_rows.hint("broadcast" if is_small else "merge")
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """`broadcast_if_small` for rows that have yet to be computed."""
+    return broadcast_if_small(materialize(rows))
+
+
 def latest_copies(files: DataFrame, file_id: str) -> DataFrame:
-    """The copy with the highest id of each feed's daily file. It is chosen on the ids, without sorting contents."""
-    return files.join(files.groupBy(*FEED_DAY).agg(F.max(file_id).alias(file_id)).select(file_id), file_id, "left_semi")
+    """The copy with the highest id of each feed's daily file. It is chosen on the ids, without moving contents."""
+    latest_ids = files.groupBy(*FEED_DAY).agg(F.max(file_id).alias(file_id)).select(file_id)
+    return files.join(lookup_table(latest_ids), file_id, "left_semi")

@@ -14,10 +14,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.settings import BLOCK_ROWS
+
 BLOCK = "_block"
 IS_CUT = "_is_cut"
-BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"
-DEFAULT_BLOCK_ROWS = 100_000
 
 # Every block but a series' last holds exactly this many sampled rows, and so at least this many rows.
 SAMPLES_PER_BLOCK = 16
@@ -61,12 +61,13 @@ class OrderedSeries:
         self.is_cut = found.num_rows > 0
         if self.is_cut:
             cuts = F.broadcast(rows.sparkSession.createDataFrame(found, cut_points.schema))
-            self.rows = self._number_blocks(rows.join(cuts, self.keys, "left"), max(map(len, found["_cuts"])))
+            with_cuts = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).join(cuts, self.keys, "left")
+            self.rows = self._shuffle_once(self._number_blocks(with_cuts, max(map(len, found["_cuts"]))))
         else:
             self.rows = rows.selectExpr("*", f"1 AS {BLOCK}", f"false AS {IS_CUT}")
 
     def _cut_points(self, rows: DataFrame, row_id: str) -> DataFrame:
-        block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+        block_rows = BLOCK_ROWS.of(rows.sparkSession)
         highest_draw = min(2**64 * SAMPLES_PER_BLOCK // block_rows, 2**64 - 1) - 2**63
         return (
             rows.select(*self.keys, F.struct(*self.order).alias("_point"), F.xxhash64(row_id).alias("_draw"))
@@ -89,6 +90,16 @@ class OrderedSeries:
             rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + IF({passes_cut}, {step}, 0)"))
         return rows.drop("_cuts")
 
+    def _shuffle_once(self, rows: DataFrame) -> DataFrame:
+        """Partition by block such that the windows and the block summaries read the same shuffle.
+
+        Spark reuses a shuffle only between identical plans. The generator keeps either reader from pushing its own
+        filters and column pruning below it.
+        """
+        block = [*self.keys, BLOCK]
+        others = ", ".join(name for name in rows.columns if name not in block)
+        return rows.repartition(*block).selectExpr(*block, f"inline(array(struct({others})))")
+
     def _within_block(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, *([BLOCK] if self.is_cut else [])).orderBy(*self.order)
 

@@ -122,7 +122,8 @@ def number_range_bars(ticks: DataFrame, divisor: float) -> DataFrame:
             .applyInPandas(lambda rows: _endings(rows, divisor), f"{long_series.schema.toDDL()}, {_STATE_SCHEMA}")
             .groupBy(SERIES)
             .applyInPandas(
-                lambda rows: _entry_states(rows, divisor), f"{long_series.select(block).schema.toDDL()}, {_STATE_SCHEMA}"
+                lambda rows: _entry_states(rows, divisor),
+                f"{long_series.select(block).schema.toDDL()}, {_STATE_SCHEMA}",
             )
         )
         # There is one entry per block, and `OrderedSeries` bounds the number of blocks.

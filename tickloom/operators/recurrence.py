@@ -28,11 +28,12 @@ def carry_into_days(days: DataFrame) -> DataFrame:
         return summaries[COMMODITY_DAY].assign(carried=carried[:-1])
 
     summaries = days.select(*COMMODITY_DAY, "factors", "offsets")
-    return summaries.groupBy("commodity_id").applyInPandas(fold, "commodity_id STRING, bar_date DATE, carried ARRAY<DOUBLE>")
+    schema = "commodity_id STRING, bar_date DATE, carried ARRAY<DOUBLE>"
+    return summaries.groupBy("commodity_id").applyInPandas(fold, schema)
 
 
 def decayed_sums(bars: DataFrame, decays: Mapping[str, float]) -> DataFrame:
-    """Replace each column in `decays` by its recurrence, starting from 0. `bars` needs `bar_date` and unique minutes."""
+    """Replace each column in `decays` by its recurrence from 0 on. `bars` needs `bar_date` and unique minutes."""
     if not all(MIN_DECAY <= decay <= 1 for decay in decays.values()):
         raise ValueError(f"decays must lie between {MIN_DECAY:.3f} and 1")
     so_far = Window.partitionBy(COMMODITY_DAY).orderBy("datetime").rowsBetween(Window.unboundedPreceding, 0)
@@ -46,4 +47,5 @@ def decayed_sums(bars: DataFrame, decays: Mapping[str, float]) -> DataFrame:
         .selectExpr("*", f"array({', '.join(factor.values())}) AS factors")
     )
     completed = {name: F.expr(f"{name} + {factor[name]} * carried[{index}]") for index, name in enumerate(decays)}
-    return within_day.join(carry_into_days(days), COMMODITY_DAY).withColumns(completed).drop("step", "carried")
+    with_carry = within_day.join(carry_into_days(days), COMMODITY_DAY, "left")
+    return with_carry.withColumns(completed).drop("step", "carried")

@@ -44,6 +44,11 @@ def is_malformed() -> Column:
     return F.expr(f"(fault IN {FATAL_FAULTS}) IS TRUE")
 
 
+def tick_or_nulls() -> Column:
+    """The fields of `tick` as columns, all null for a line with a fault."""
+    return F.expr("inline_outer(IF(fault IS NULL, array(tick), NULL))")
+
+
 def usable_ticks(lines: DataFrame) -> DataFrame:
     """One typed tick per line without a fault.
 

@@ -1,11 +1,9 @@
 """Carrying out a table of requested runs, either as one job or as daily runs that overlap."""
 
 import datetime
-import functools
 from collections import deque
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +12,14 @@ from pyspark.sql import functions as F
 from tickloom.filesystem import SharedPath
 from tickloom.functions.expiries import is_monthly
 from tickloom.operators.front_month import history_offers
-from tickloom.operators.keyed import first_per_key
+from tickloom.operators.keyed import first_per_key, lookup_table
 from tickloom.plans.archives import ArchiveBatch
 from tickloom.plans.runs import assign_archives, resolve_runs
 from tickloom.schemas import HISTORY_KEY
 from tickloom.sources.tables import read_table
-from tickloom.stores.stage import Stage
-from tickloom.stores.warehouse import Warehouse
+from tickloom.stores.parquet_table import ParquetTable
+from tickloom.stores.stage import STAGE_SCHEMA
+from tickloom.stores.warehouse import LEDGER_SCHEMA, Warehouse
 from tickloom.workspace import materialize
 
 MAX_ACTIVE_RUNS = 16
@@ -28,16 +27,6 @@ RUN_ORDER = ["started_at", "run_id"]
 _RUN_NAME = "concat('run ', run_id) AS loaded_by"
 
 
-class _Staged(NamedTuple):
-    """What some runs have staged, and the archives they failed on."""
-
-    bars: DataFrame
-    failed: DataFrame
-
-    def merged_with(self, other: "_Staged") -> "_Staged":
-        return _Staged(self.bars.unionByName(other.bars), self.failed.unionByName(other.failed))
-
-
 class _Schedule:
     """Requested runs, each matched with the archive copy it reads.
 
@@ -47,30 +36,36 @@ class _Schedule:
     def __init__(self, warehouse: Warehouse, runs: DataFrame, archives: DataFrame):
         self.warehouse = warehouse
         self.runs = materialize(assign_archives(resolve_runs(runs), archives))
-        reading = self.runs.where("archive_id IS NOT NULL").select("archive_id", "run_date", *RUN_ORDER)
-        self.first_reads = materialize(first_per_key(reading, ["archive_id"], RUN_ORDER))
+        self._reading = self.runs.where("archive_id IS NOT NULL").select("archive_id", "run_date", *RUN_ORDER)
+        self._first_reads = lookup_table(first_per_key(self._reading, ["archive_id"], RUN_ORDER))
+
+    def dates_with_archives(self) -> list[datetime.date]:
+        return sorted(row.run_date for row in self._reading.select("run_date").distinct().collect())
 
-    def stage(self, archives: DataFrame, stage: Stage) -> _Staged:
-        batch = ArchiveBatch(archives.join(self.first_reads, "archive_id", "left_semi"))
-        stage.replace(batch.bars())
-        return _Staged(stage.read(), batch.failed())
+    def unpack(self, archives: DataFrame) -> ArchiveBatch:
+        return ArchiveBatch(archives.join(self._first_reads, "archive_id", "left_semi"))
 
     def publish(self, bars: DataFrame, run_order: Sequence[str]) -> None:
-        offers = history_offers(bars.join(self.first_reads, "archive_id"), [*run_order, "expired_date"])
+        offers = history_offers(bars.join(self._first_reads, "archive_id"), [*run_order, "expired_date"])
         self.warehouse.history.append_new(offers.selectExpr("*", _RUN_NAME))
 
-    def report(self, staged: _Staged) -> DataFrame:
+    def report(self, bars: DataFrame, failed: DataFrame) -> DataFrame:
         """Write each run's outcome. Added rows are counted in the history, so a repeated attempt reports the same."""
         counts = (
-            staged.bars.groupBy("archive_id", *HISTORY_KEY)
+            bars.groupBy("archive_id", *HISTORY_KEY)
             .agg(F.count("*").alias("bars"), F.bool_or(is_monthly()).alias("offered"))
             .groupBy("archive_id")
             .agg(F.sum("bars").alias("staged_rows"), F.count_if("offered").alias("offered_rows"))
         )
-        added = self.warehouse.history.read().groupBy("loaded_by").agg(F.count("*").alias("added_rows"))
+        added = (
+            self.warehouse.history.read()
+            .where("loaded_by LIKE 'run %'")
+            .groupBy("loaded_by")
+            .agg(F.count("*").alias("added_rows"))
+        )
         outcomes = (
             self.runs.selectExpr("*", _RUN_NAME)
-            .join(staged.failed.select("archive_id", "reason"), "archive_id", "left")
+            .join(failed.select("archive_id", "reason"), "archive_id", "left")
             .join(counts, "archive_id", "left")
             .join(added, "loaded_by", "left")
             .selectExpr(
@@ -90,10 +85,12 @@ class _Schedule:
 def run_scheduled(warehouse: Warehouse, runs: DataFrame, archives: DataFrame) -> DataFrame:
     """Carry out all `runs` in one job, with the result of running them one by one in order of their start."""
     schedule = _Schedule(warehouse, runs, archives)
+    batch = schedule.unpack(archives)
     with warehouse.stage.reserved():
-        staged = schedule.stage(archives, warehouse.stage)
-        schedule.publish(staged.bars, RUN_ORDER)
-        return schedule.report(staged)
+        warehouse.stage.replace(batch.bars())
+        staged = warehouse.stage.read()
+        schedule.publish(staged, RUN_ORDER)
+        return schedule.report(staged, batch.failed())
 
 
 def run_concurrently(
@@ -107,28 +104,30 @@ def run_concurrently(
     """
     spark = warehouse.spark
     schedule = _Schedule(warehouse, runs, archives)
-    run_dates = sorted(row.run_date for row in schedule.first_reads.select("run_date").distinct().collect())
-
     with (
-        SharedPath(spark, f"{warehouse.root}/run_stages").temporary_child() as stages,
+        SharedPath(spark, f"{warehouse.root}/run_stages").temporary_child() as folder,
         ThreadPoolExecutor(max_active_runs) as pool,
     ):
-
-        @inheritable_thread_target(spark)
-        def stage_day(run_date: datetime.date | None) -> _Staged:
-            own_stage = Stage(spark, f"{stages.location}/{run_date}")
-            return schedule.stage(archives.where(F.col("trade_date") == run_date), own_stage)
-
-        # If no run found an archive, one empty run still supplies the report's inputs.
-        active = deque(pool.submit(stage_day, run_date) for run_date in run_dates or [None])
-        published = []
+        stages = ParquetTable(spark, f"{folder.location}/bars", STAGE_SCHEMA, "trade_date")
+        failures = ParquetTable(spark, f"{folder.location}/failed", LEDGER_SCHEMA, "trade_date")
+
+        def stage_day(run_date: datetime.date) -> datetime.date:
+            batch = schedule.unpack(archives.where(F.col("trade_date") == run_date))
+            failures.partition(run_date).replace(batch.failed())
+            stages.partition(run_date).replace(batch.bars())
+            return run_date
+
+        # Each thread needs its own copy of the caller's job group and scheduler pool.
+        active = deque(
+            pool.submit(inheritable_thread_target(spark)(stage_day), run_date)
+            for run_date in schedule.dates_with_archives()
+        )
         while active:
-            ready = active.popleft().result()
+            ready = [active.popleft().result()]
             while active and active[0].done():
-                ready = ready.merged_with(active.popleft().result())
-            schedule.publish(ready.bars, ["run_date", *RUN_ORDER])
-            published.append(ready)
-        return schedule.report(functools.reduce(_Staged.merged_with, published))
+                ready.append(active.popleft().result())
+            schedule.publish(stages.read_partitions(ready), ["run_date", *RUN_ORDER])
+        return schedule.report(stages.read(), failures.read())
 
 
 def scheduled_runs_load(spark: SparkSession, data_dir: str) -> DataFrame:

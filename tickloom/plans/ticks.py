@@ -8,7 +8,7 @@ from tickloom.operators.bars import gap_free_bars
 from tickloom.operators.ordered import Running, running
 from tickloom.operators.strict_bars import StrictBars
 from tickloom.operators.ticks import PARSED_FIELDS, is_malformed, parse_lines
-from tickloom.schemas import BAR_COLUMNS, CONTRACT, HISTORY_COLUMNS, MEASURES, TICK_COLUMNS
+from tickloom.schemas import BAR_COLUMNS, CONTRACT, HISTORY_COLUMNS, MEASURES
 from tickloom.sources.bar_files import read_bar_files, write_bar_files
 from tickloom.sources.tables import read_table, read_ticks
 from tickloom.stores.parquet_table import ParquetTable
@@ -41,22 +41,22 @@ def store_ticks(ticks: DataFrame, path: str) -> DataFrame:
     return table.read().select(numbered.columns)
 
 
-def _validate(warehouse: Warehouse, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The bars of the sound files, and the report of the failed ones."""
+def _validate(warehouse: Warehouse, lines: DataFrame) -> StrictBars:
     strict = StrictBars(lines, ["trade_date"], dated_name(TICK_FILE_NAME, "trade_date"))
-    return strict.bars(), warehouse.report_failures(FAILURE_REPORT, strict.failed_files())
+    warehouse.report_failures(FAILURE_REPORT, strict.failed_files)
+    return strict
 
 
 def export_bar_files(warehouse: Warehouse, lines: DataFrame) -> None:
     """Write one bar file per sound trade file, replacing that day's earlier one."""
-    bars, failed = _validate(warehouse, lines)
-    sound_days = lines.select("trade_date").distinct().join(failed, "trade_date", "left_anti")
-    write_bar_files(bars, sound_days, dated_name(BAR_FILE_NAME, "trade_date"), warehouse.bar_files)
+    strict = _validate(warehouse, lines)
+    sound_days = strict.of_sound_files(lines.select("trade_date").distinct())
+    write_bar_files(strict.bars(), sound_days, dated_name(BAR_FILE_NAME, "trade_date"), warehouse.bar_files)
 
 
 def load_tick_files(warehouse: Warehouse, lines: DataFrame) -> None:
     """Stage the bars of all sound trade files and add their front-month bars to the history."""
-    bars, _ = _validate(warehouse, lines)
+    bars = _validate(warehouse, lines).bars()
     with warehouse.stage.reserved():
         warehouse.stage.replace(bars)
         warehouse.publish_stage("trade file load")
@@ -64,7 +64,7 @@ def load_tick_files(warehouse: Warehouse, lines: DataFrame) -> None:
 
 def tick_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable trade lines as typed ticks with clean keys and an event time."""
-    return read_ticks(spark, data_dir).select(TICK_COLUMNS)
+    return read_ticks(spark, data_dir)
 
 
 def tick_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.file_names import ARCHIVE_NAME, dated_name
+from tickloom.operators.keyed import lookup_table
 from tickloom.operators.ticks import is_malformed, parse_lines
 from tickloom.plans.archives import ArchiveBatch
 from tickloom.schemas import CONTRACT, FEED_DAY, MEASURES
@@ -56,7 +57,7 @@ def republication_changes(archives: DataFrame) -> DataFrame:
     Only days with several copies are unpacked.
     """
     republished = archives.groupBy(FEED_DAY).count().where("count > 1")
-    batch = ArchiveBatch(archives.join(republished, FEED_DAY, "left_semi"))
+    batch = ArchiveBatch(archives.join(lookup_table(republished), FEED_DAY, "left_semi"))
     compared = (
         batch.accepted()
         .groupBy(FEED_DAY)
@@ -71,14 +72,14 @@ def republication_changes(archives: DataFrame) -> DataFrame:
     ]
     return (
         batch.bars()
-        .join(compared, FEED_DAY)
+        .join(lookup_table(compared), FEED_DAY)
         .where("archive_id IN (old_id, new_id)")
         .groupBy(key)
         .agg(*sides)
         .where(" OR ".join(f"old_{measure} IS DISTINCT FROM new_{measure}" for measure in MEASURES))
         .selectExpr(
             *key,
-            "CASE WHEN old_volume IS NULL THEN 'added' WHEN new_volume IS NULL THEN 'removed' ELSE 'changed' END AS outcome",
+            "IF(old_volume IS NULL, 'added', IF(new_volume IS NULL, 'removed', 'changed')) AS outcome",
             "old_close_price AS old_close",
             "new_close_price AS new_close",
             "old_volume",

@@ -1,11 +1,16 @@
-"""Holes and stale stretches in the front-month history."""
+"""Holes and stale stretches in the front-month history, and its agreement with the trade files."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import calendar_date, minute_number
+from tickloom.functions.expiries import is_monthly
+from tickloom.operators.bars import gap_free_bars
+from tickloom.operators.front_month import history_offers
+from tickloom.operators.keyed import lookup_table
 from tickloom.operators.ordered import Running, running
-from tickloom.sources.tables import read_table
+from tickloom.schemas import HISTORY_KEY, MEASURES
+from tickloom.sources.tables import read_table, read_ticks
 
 
 def _market_clock(history: DataFrame) -> DataFrame:
@@ -31,7 +36,7 @@ def find_gaps(history: DataFrame) -> DataFrame:
     gaps = running(bars, ["commodity_id"], ["datetime"], previous_dt=Running("max", "datetime", "before")).where(
         "datetime - previous_dt > INTERVAL 1 MINUTE"
     )
-    clock = _market_clock(history)
+    clock = lookup_table(_market_clock(history))
     return (
         gaps.join(clock.selectExpr("datetime AS previous_dt", "through"), "previous_dt")
         .join(clock.select("datetime", "before"), "datetime")
@@ -48,7 +53,8 @@ def find_gaps(history: DataFrame) -> DataFrame:
 def find_stale_runs(history: DataFrame, min_bars: int = 5) -> DataFrame:
     """Stretches of at least `min_bars` consecutive minutes without volume, and the price at which trading resumed."""
     stale_before = Running("sum", F.expr("IF(volume = 0, 1, 0)"), "before")
-    counted = running(history, ["commodity_id"], ["datetime"], stale_before=stale_before)
+    bars = history.drop("high_price", "low_price")
+    counted = running(bars, ["commodity_id"], ["datetime"], stale_before=stale_before)
     # The clock and the count of stale bars advance in step through a run and into the bar that ends it.
     run_no = minute_number("datetime") - F.coalesce("stale_before", F.lit(0))
     return (
@@ -65,6 +71,33 @@ def find_stale_runs(history: DataFrame, min_bars: int = 5) -> DataFrame:
     )
 
 
+def reconcile(ticks: DataFrame, history: DataFrame) -> DataFrame:
+    """Per trade file and commodity, compare front-month bars rebuilt from the ticks with the stored ones.
+
+    Since the first write wins, loading a file again cures missing bars but never differing ones; `remedy` says whether
+    it takes a `load`, a `restate` or `none`.
+    """
+    stored = history.select(*HISTORY_KEY, F.struct(*MEASURES).alias("stored"))
+    return (
+        history_offers(gap_free_bars(ticks.where(is_monthly())))
+        .join(stored.hint("merge"), HISTORY_KEY, "left")
+        .groupBy("trade_date", "commodity_id")
+        .agg(
+            F.count("*").alias("rebuilt_bars"),
+            F.count_if(F.isnull("stored")).alias("missing_bars"),
+            F.count_if(F.struct(*MEASURES) != F.col("stored")).alias("differing_bars"),
+            F.sum("volume").alias("rebuilt_volume"),
+            F.expr("coalesce(sum(stored.volume), 0) AS stored_volume"),
+        )
+        .selectExpr("*", "IF(differing_bars > 0, 'restate', IF(missing_bars > 0, 'load', 'none')) AS remedy")
+    )
+
+
+def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which trade files the history lacks or contradicts."""
+    return reconcile(read_ticks(spark, data_dir), read_table(spark, data_dir, "txn_history"))
+
+
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's holes, telling market closures from missing data."""
     return find_gaps(read_table(spark, data_dir, "txn_history"))

@@ -43,7 +43,7 @@ def preview_load(bars: DataFrame, history: DataFrame) -> DataFrame:
     )
     return (
         front_month(bars)
-        .join(stored, HISTORY_KEY, "left")
+        .join(stored.hint("merge"), HISTORY_KEY, "left")
         .withColumn("outcome", outcome)
         .selectExpr(
             *BAR_KEY,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.expiries import is_spread
 from tickloom.operators.ordered import OrderedSeries, Running, running
-from tickloom.operators.ticks import is_malformed, parse_lines
+from tickloom.operators.ticks import is_malformed, parse_lines, tick_or_nulls
 from tickloom.schemas import CONTRACT, SERIES, TRADE_ORDER
 from tickloom.sources.tables import read_table, read_ticks
 
@@ -14,7 +14,7 @@ def profile_files(lines: DataFrame) -> DataFrame:
     """Per trade file, its lines by kind, what the usable ones hold and whether a strict load would accept it."""
     per_contract = (
         parse_lines(lines)
-        .select("trade_date", is_malformed().alias("malformed"), F.expr("inline_outer(IF(fault IS NULL, array(tick), NULL))"))
+        .select("trade_date", is_malformed().alias("malformed"), tick_or_nulls())
         .groupBy("trade_date", *CONTRACT)
         .agg(
             F.count("*").alias("lines"),

@@ -11,6 +11,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Trade files compress about tenfold and are costly to parse, so even small inputs are spread over all cores.
     "spark.sql.files.openCostInBytes": "128k",
+    # Filling gaps multiplies rows after their last shuffle, so a small shuffle partition can still be much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Streams checkpoint in every batch, which would otherwise pile up in the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -4,8 +4,9 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tickloom.filesystem import SharedPath, create_in_task, open_in_task
 from tickloom.functions.file_names import ARCHIVE_NAME, date_in_name, dated_name, in_feed_folder
@@ -18,7 +19,7 @@ def land_archives(archives: DataFrame, folder: str) -> DataFrame:
 
     Returns the archives' identifiers with `n_bytes` and `sha256` of the files as read back.
     """
-    root = SharedPath(archives.sparkSession, folder).qualified()
+    root = SharedPath(archives.sparkSession, folder).make_folder()
 
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -37,12 +38,21 @@ def land_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty archives of a landing folder: `feed_id`, `trade_date`, `file_name` and `zip_bytes`."""
-    if not SharedPath(spark, folder).children():
-        return spark.createDataFrame([], "feed_id BIGINT, trade_date DATE, file_name STRING, zip_bytes BINARY")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", ARCHIVE_NAME % "*").load(folder)
+    """The archives of a landing folder, with the time of landing as their `archive_id`. Spark skips empty files."""
+    return _landed(spark.read, folder)
+
+
+def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_landed` as a stream of the files that appear."""
+    return _landed(spark.readStream, folder)
+
+
+def _landed(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, feed_id BIGINT"
+    files = reader.format("binaryFile").schema(schema).option("pathGlobFilter", ARCHIVE_NAME % "*").load(folder)
     return files.select(
-        F.col("feed_id").cast("long"),
+        F.unix_micros("modificationTime").alias("archive_id"),
+        "feed_id",
         date_in_name("_metadata.file_name").alias("trade_date"),
         "_metadata.file_name",
         F.col("content").alias("zip_bytes"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.file_names import ARCHIVE_NAME, dated_name
+from tickloom.operators.keyed import lookup_table
 from tickloom.schemas import ARCHIVES_SCHEMA, FEED_DAY
 from tickloom.workspace import materialize
 
@@ -33,7 +34,7 @@ class PublishedCopies:
         catalogue = self.copies.select("archive_id", *FEED_DAY, "published_at")
         available = catalogue.join(requests, FEED_DAY).where("published_at <= requested_at")
         chosen = available.groupBy(*FEED_DAY).agg(F.max("archive_id").alias("archive_id"))
-        return self.copies.join(chosen.select("archive_id"), "archive_id", "left_semi")
+        return self.copies.join(lookup_table(chosen.select("archive_id")), "archive_id", "left_semi")
 
 
 @dataclass(frozen=True)

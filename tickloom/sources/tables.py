@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.ticks import usable_ticks
-from tickloom.schemas import ARCHIVES_SCHEMA, BAR_KEY, BARS_SCHEMA, HISTORY_SCHEMA, RAW_TICKS_SCHEMA
+from tickloom.schemas import ARCHIVES_SCHEMA, BAR_KEY, BARS_SCHEMA, HISTORY_SCHEMA, RAW_TICKS_SCHEMA, TICK_COLUMNS
 
 INPUT_SCHEMAS = {
     "raw_ticks": RAW_TICKS_SCHEMA,
@@ -11,7 +11,9 @@ INPUT_SCHEMAS = {
     "bar_files": "file_id BIGINT, feed_id BIGINT, trade_date DATE, file_name STRING, csv_text STRING",
     "txn_stage": BARS_SCHEMA,
     "txn_history": HISTORY_SCHEMA,
-    "job_runs": "run_id BIGINT, feed_id BIGINT, execution_date TIMESTAMP_NTZ, zone_name STRING, started_at TIMESTAMP_NTZ",
+    "job_runs": (
+        "run_id BIGINT, feed_id BIGINT, execution_date TIMESTAMP_NTZ, zone_name STRING, started_at TIMESTAMP_NTZ"
+    ),
 }
 
 
@@ -25,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable lines of `raw_ticks` as typed ticks."""
-    return usable_ticks(read_table(spark, data_dir, "raw_ticks"))
+    return usable_ticks(read_table(spark, data_dir, "raw_ticks")).select(TICK_COLUMNS)
 
 
 def read_distinct_stage(spark: SparkSession, data_dir: str) -> DataFrame:

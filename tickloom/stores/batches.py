@@ -17,12 +17,10 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
-        self.path = path
-        self.schema = schema
         self._table = ParquetTable(spark, path, f"{schema}, batch_id BIGINT", "batch_id")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        ParquetTable(self.spark, f"{self.path}/batch_id={batch_id}", self.schema).replace(rows)
+        self._table.partition(batch_id).replace(rows)
         self._marker(batch_id).touch()
 
     def batches(self) -> list[int]:
@@ -35,7 +33,7 @@ class BatchLog:
         return self._table.read_partitions(self.batches() if batch_ids is None else batch_ids)
 
     def _marker(self, batch_id: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/batch_id={batch_id}/{_COMPLETE}")
+        return SharedPath(self.spark, f"{self._table.partition(batch_id).path}/{_COMPLETE}")
 
 
 class RevisedTable:
@@ -62,16 +60,6 @@ class RevisedTable:
         revisions = self._revisions(before)
         return self._latest(narrow(revisions) if narrow else revisions)
 
-    def matching(self, rows: DataFrame, on: Sequence[str], before: int) -> DataFrame:
-        """The stored rows that agree with any of `rows` in the key columns `on`.
-
-        The first of them should be a date or time: its range is pushed into the scan, which skips the files of others.
-        """
-        time, kind = on[0], rows.schema[on[0]].dataType
-        bounds = rows.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
-        in_range = F.col(time).between(*[F.lit(bound).cast(kind) for bound in bounds])
-        return self.read(before, lambda revisions: revisions.where(in_range).join(rows, list(on), "left_semi"))
-
     def _revisions(self, before: int | None) -> DataFrame:
         batch_ids = [batch_id for batch_id in self._log.batches() if before is None or batch_id < before]
         snapshot = max(batch_ids, default=0) // self.snapshot_every * self.snapshot_every

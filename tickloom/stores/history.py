@@ -65,13 +65,13 @@ class History:
         offers = materialize(self._stored_form(offers))
         dates = _dates_of(offers)
         with self._writing():
-            self._table.append(offers.join(self._table.read_partitions(dates), HISTORY_KEY, "left_anti"))
+            self._table.append(offers.join(self._to_join(dates), HISTORY_KEY, "left_anti"))
 
     def restate(self, corrections: DataFrame) -> None:
         """Insert or replace bars by key, rewriting only the dates on which something changes."""
         corrections = materialize(self._stored_form(corrections))
         with self._writing():
-            stored = self._table.read_partitions(_dates_of(corrections))
+            stored = self._to_join(_dates_of(corrections))
             changes = materialize(
                 corrections.join(stored.select(*HISTORY_KEY, F.struct(*MEASURES).alias("old")), HISTORY_KEY, "left")
                 .where(~F.struct(*MEASURES).eqNullSafe(F.col("old")))
@@ -79,7 +79,7 @@ class History:
                 .drop("old")
             )
             if dates := _dates_of(changes):
-                kept = self._table.read_partitions(dates).join(changes, HISTORY_KEY, "left_anti")
+                kept = self._table.read_partitions(dates).join(changes.hint("merge"), HISTORY_KEY, "left_anti")
                 self._rewrite_dates(kept.unionByName(changes))
 
     def compact(self, dates: Iterable[datetime.date] | None = None) -> None:
@@ -88,6 +88,10 @@ class History:
             rows = self._table.read() if dates is None else self._table.read_partitions(dates)
             self._rewrite_dates(rows, expected=fingerprint(rows))
 
+    def _to_join(self, dates: Iterable[datetime.date]) -> DataFrame:
+        """Filled bars compress so well that Spark would take millions of them for a table small enough to broadcast."""
+        return self._table.read_partitions(dates).hint("merge")
+
     def _rewrite_dates(self, rows: DataFrame, expected: str | None = None) -> None:
         """Replace whole dates by way of a complete draft.
 

@@ -51,7 +51,7 @@ class ParquetTable:
     def read(self) -> DataFrame:
         if not SharedPath(self.spark, self.path).exists():
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def partitions(self) -> set[str]:
         """The stored partition values, as text."""
@@ -64,9 +64,13 @@ class ParquetTable:
         wanted = sorted(self.partitions() & {str(value) for value in values})
         if not wanted:
             return empty_frame(self.spark, self.schema)
-        folders = [f"{self.path}/{self.partition_by}={value}" for value in wanted]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(self.schema.names)
+        folders = [self._folder(value) for value in wanted]
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+
+    def partition(self, value: object) -> "ParquetTable":
+        """One partition as a table of its own, which can be written while other jobs write other partitions."""
+        columns = StructType([field for field in self.schema if field.name != self.partition_by])
+        return ParquetTable(self.spark, self._folder(value), columns)
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
@@ -79,6 +83,9 @@ class ParquetTable:
         """Replace the partitions that occur in `rows` and leave the others alone."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def _folder(self, value: object) -> str:
+        return f"{self.path}/{self.partition_by}={value}"
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = conform(rows, self.schema)
         if self.partition_by is None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import calendar_date
 from tickloom.functions.expiries import is_monthly
-from tickloom.operators.bars import trade_position
+from tickloom.operators.bars import TRADE_POSITION
 from tickloom.operators.lookback import TRADED
 from tickloom.operators.ticks import usable_ticks
 from tickloom.schemas import CONTRACT, RAW_TICKS_SCHEMA
@@ -48,7 +48,7 @@ class LastTradeBoard(_TickAggregate):
     result_key = CONTRACT
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        trades = usable_ticks(arrivals).where("price IS NOT NULL").withColumn("position", trade_position())
+        trades = usable_ticks(arrivals).where("price IS NOT NULL").withColumn("position", F.expr(TRADE_POSITION))
         return trades.groupBy(CONTRACT).agg(
             *[F.max_by(name, "position").alias(f"last_{name}") for name in ("seq", "price", "volume")],
             F.max("txn_dt").alias("last_dt"),
@@ -107,21 +107,23 @@ class PriceAlerts(_TickAggregate):
         if self.closes_are_small:
             return ticks.join(F.broadcast(self.closes), "commodity_id")
         salted_closes = self.closes.selectExpr("*", f"explode(sequence(0, {self.salts - 1})) AS salt")
-        return ticks.selectExpr("*", f"pmod(hash(seq), {self.salts}) AS salt").join(salted_closes, ["commodity_id", "salt"])
+        salted_ticks = ticks.selectExpr("*", f"pmod(hash(seq), {self.salts}) AS salt")
+        return salted_ticks.join(salted_closes.hint("merge"), ["commodity_id", "salt"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         price, close, (lower, upper) = F.col("price"), F.col("reference_close"), self.band
         return (
             self._with_closes(usable_ticks(arrivals).where(is_monthly()))
             .withColumn("alert_date", calendar_date("txn_dt"))
-            .selectExpr("*", "get(closes, least(datediff(alert_date, first_date), size(closes)) - 1) AS reference_close")
+            .selectExpr("*", "least(datediff(alert_date, first_date), size(closes)) - 1 AS day_before")
+            .selectExpr("*", "get(closes, day_before) AS reference_close")
             .withColumn("direction", F.when(price > upper * close, "up").when(price < lower * close, "down"))
             .where("direction IS NOT NULL")
             .groupBy(self.result_key)
             .agg(
                 F.max("reference_close").alias("reference_close"),
                 F.min("txn_dt").alias("first_dt"),
-                F.min_by("price", trade_position()).alias("first_price"),
+                F.min_by("price", F.expr(TRADE_POSITION)).alias("first_price"),
                 F.count("*").alias("breaches"),
             )
         )

@@ -7,14 +7,14 @@ would hold every bar forever.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import period_start
+from tickloom.functions.clock import minute_start
 from tickloom.operators.bars import MERGEABLE_SCHEMA, fill_gaps, merged_measures, traded_minutes
 from tickloom.operators.ordered import Running, running
 from tickloom.operators.ticks import usable_ticks
 from tickloom.schemas import BAR_COLUMNS, BAR_KEY, BARS_SCHEMA, RAW_TICKS_SCHEMA, SERIES, TICK_COLUMNS, TICKS_SCHEMA
 from tickloom.sources.tables import read_table
 from tickloom.stores.batches import BatchLog, RevisedTable
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import StreamJob, in_range_of
 from tickloom.workspace import materialize, new_folder
 
 
@@ -33,9 +33,13 @@ class LiveBars(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(traded_minutes(batch))
+        # A minute that has had a tick never becomes a filled one again, so those can go before revisions are merged.
+        traded = in_range_of(arrived, "trade_date") & ~F.col("inserted")
+        touched = arrived.select(SERIES).distinct()
+        stored = self.table.read(batch_id, lambda rows: rows.where(traded).join(touched, SERIES, "left_semi"))
         # A stored minute with only unpriced ticks shows carried prices, which must not enter the merge.
         own_extremes = {name: F.expr(f"IF(open_at IS NULL, NULL, {name})") for name in ("high_price", "low_price")}
-        stored = self.table.matching(arrived, SERIES, batch_id).where("NOT inserted").withColumns(own_extremes)
+        stored = stored.withColumns(own_extremes)
         merged = (
             arrived.withColumn("is_new", F.lit(True))
             .unionByName(stored.drop("inserted").withColumn("is_new", F.lit(False)))
@@ -80,7 +84,7 @@ class ClosedBars(StreamJob):
         ticks = (
             running(arrivals, SERIES, ["is_new", "seq"], latest_dt=Running("max", "txn_dt"))
             .where("is_new")
-            .withColumn("datetime", period_start("txn_dt"))
+            .withColumn("datetime", minute_start("txn_dt"))
         )
         self.late_ticks.write(ticks.where(self._is_closed), batch_id)
 

@@ -3,13 +3,20 @@
 import itertools
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.workspace import new_folder
 
 
+def in_range_of(batch: DataFrame, time: str) -> Column:
+    """Whether the date or time column `time` lies in the batch's range of it. Scans use this to skip stored files."""
+    kind = batch.schema[time].dataType
+    bounds = batch.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
+    return F.col(time).between(*[F.lit(bound).cast(kind) for bound in bounds])
+
+
 class StreamJob(ABC):
     """Reads the Parquet files that arrive in an inbox folder and keeps its tables in `folder` current.
 
@@ -25,6 +32,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def arrivals(self, inbox: str) -> DataFrame:
+        return self.spark.readStream.schema(self.input_schema).parquet(inbox)
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the plan. An aggregate here passes on only the groups that a batch changes."""
         return arrivals
@@ -41,7 +51,7 @@ class StreamJob(ABC):
         """Take in all new files `every` so often, such as "1 minute". By default, do so once and then stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.transform(self.spark.readStream.schema(self.input_schema).parquet(inbox))
+            self.transform(self.arrivals(inbox))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.store)

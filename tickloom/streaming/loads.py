@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tickloom.operators.front_month import history_offers
 from tickloom.plans.archives import ArchiveBatch
 from tickloom.schemas import ARCHIVES_SCHEMA, BAR_KEY, BARS_SCHEMA, HISTORY_COLUMNS, HISTORY_KEY
+from tickloom.sources.archives import ARCHIVE
+from tickloom.sources.landing import stream_landed
 from tickloom.sources.tables import read_table
 from tickloom.stores.batches import BatchLog, RevisedTable
 from tickloom.stores.history import History
 from tickloom.stores.warehouse import LEDGER_SCHEMA, Warehouse
-from tickloom.streaming.job import StreamJob
-from tickloom.workspace import materialize, new_folder
+from tickloom.streaming.job import StreamJob, in_range_of
+from tickloom.workspace import new_folder
 
 
 class ArchiveLoader(StreamJob):
@@ -28,13 +30,20 @@ class ArchiveLoader(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         archives = ArchiveBatch(batch)
         self.failed.write(archives.failed().withColumn("status", F.lit("failed")), batch_id)
-        offers = history_offers(archives.bars(), ["archive_id", "expired_date"])
+        offers = history_offers(archives.bars(), [*ARCHIVE, "expired_date"])
         self.history.append_new(offers.withColumn("loaded_by", F.lit("archive stream")))
 
     def result(self) -> DataFrame:
         return self.history.read().select(*HISTORY_COLUMNS, "archive_id")
 
 
+class LandingLoader(ArchiveLoader):
+    """Takes the ZIP files of a landing folder as its inbox. A file replaced under the same name is not read again."""
+
+    def arrivals(self, inbox: str) -> DataFrame:
+        return stream_landed(self.spark, inbox)
+
+
 class LiveFrontMonth(StreamJob):
     """The front-month bar of each minute and commodity so far. A better bar replaces it, whenever it arrives."""
 
@@ -46,9 +55,11 @@ class LiveFrontMonth(StreamJob):
         self.table = RevisedTable(spark, f"{folder}/front_month", BARS_SCHEMA, HISTORY_KEY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.table.matching(batch, HISTORY_KEY, batch_id)
+        same_minutes = in_range_of(batch, "datetime")
+        stored = self.table.read(batch_id, lambda rows: rows.where(same_minutes))
         candidates = batch.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-        self.table.revise(history_offers(candidates, ["trade_date", "expired_date", "is_new"]).where("is_new"), batch_id)
+        winners = history_offers(candidates, ["trade_date", "expired_date", "is_new"])
+        self.table.revise(winners.where("is_new"), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -12,7 +12,8 @@ from tickloom.streaming.job import StreamJob
 from tickloom.workspace import materialize, new_folder
 
 _SPELLS_SCHEMA = (
-    "commodity_id STRING, expired_date STRING, first_dt TIMESTAMP_NTZ, last_dt TIMESTAMP_NTZ, ticks BIGINT, volume BIGINT"
+    "commodity_id STRING, expired_date STRING, first_dt TIMESTAMP_NTZ, last_dt TIMESTAMP_NTZ, "
+    "ticks BIGINT, volume BIGINT"
 )
 
 
@@ -20,7 +21,7 @@ class TradingSpells(StreamJob):
     """A spell ends when a contract goes more than `pause_minutes` without a tick. A late tick can join two spells.
 
     Without a watermark, Spark's session windows can only emit every spell again in every batch. Here a batch is reduced
-    to fragments, one per contract and period of `pause_minutes`, which are merged with the stored spells they can reach.
+    to fragments, one per contract and period of `pause_minutes`, which are merged with the stored spells in reach.
     """
 
     input_schema = RAW_TICKS_SCHEMA
