@@ -21,6 +21,8 @@ ARROW_TYPES = {
     "STRING": pa.string(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
 }
+# The fixtures that most comparisons run on.
+MARKETS = ["market", "awkward_market"]
 MINUTE = datetime.timedelta(minutes=1)
 # A made-up header; it is there to exercise the Big5 decoder.
 TICK_HEADER = "日期,商品,到期月份,時間,價格,數量,近月價格,遠月價格,集合競價"

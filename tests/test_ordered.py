@@ -40,7 +40,8 @@ def test_only_long_series_are_cut_and_ties_do_not_hold_a_block_together(spark, r
 
 
 def test_blocks_grow_once_the_sample_is_full(spark, rows, monkeypatch):
-    monkeypatch.setattr("tickloom.operators.ordered.MAX_SAMPLES", 160)
+    monkeypatch.setattr("tickloom.operators.ordered.SAMPLE_LANES", 4)
+    monkeypatch.setattr("tickloom.operators.ordered.SAMPLES_PER_LANE", 40)
     with session_settings(spark, {BLOCK_ROWS.name: "1"}):
         series = OrderedSeries(rows, ["key"], ORDER)
     blocks, count = series.rows.agg(F.max(BLOCK), F.count("*")).first()

@@ -41,7 +41,7 @@ def history(spark, tmp_path):
 
 def test_the_first_write_wins_even_with_a_null_price(spark, history):
     history.append_new(bars(spark, bar(-1, None)))
-    history.append_new(bars(spark, bar(-1, 2.0), bar(0, 2.0)))
+    history.append_new(bars(spark, bar(-1, 2.0), bar(0, 2.0), bar(0, 2.0)))
     assert stored(history.read()) == [bar(-1, None), bar(0, 2.0)]
     with pytest.raises(FileExistsError):
         history.start_from(bars(spark, bar(0, 3.0)))

@@ -8,6 +8,9 @@ from tickloom.functions.expiries import is_monthly
 from tickloom.operators.keyed import first_per_key
 from tickloom.schemas import HISTORY_KEY
 
+# Where files overlap, the earliest counts, and within it the nearest month.
+FILE_THEN_MONTH = ("trade_date", "expired_date")
+
 
 def front_month(bars: DataFrame) -> DataFrame:
     """Per file, minute and commodity, the bar of the smallest monthly label.
@@ -17,7 +20,7 @@ def front_month(bars: DataFrame) -> DataFrame:
     return first_per_key(bars.where(is_monthly()), ["trade_date", *HISTORY_KEY], ["expired_date"])
 
 
-def history_offers(bars: DataFrame, precedence: Sequence[str] = ("trade_date", "expired_date")) -> DataFrame:
+def history_offers(bars: DataFrame, precedence: Sequence[str] = FILE_THEN_MONTH) -> DataFrame:
     """One front-month bar per minute and commodity, also where several files hold the same minute.
 
     `precedence` orders the files as they would be loaded one by one, then the contracts within a file.

@@ -21,8 +21,10 @@ IS_CUT = "_is_cut"
 
 # Every block but a series' last holds exactly this many sampled rows, and so at least this many rows.
 SAMPLES_PER_BLOCK = 16
-# Bounds what is broadcast below to 2 ** 15 cuts at any input size. Past that size, blocks grow instead.
-MAX_SAMPLES = 2**19
+# The sample is drawn in parallel lanes of limited size. At any input size there are thus at most 32,000 cuts and twice
+# as many block summaries to broadcast; past that, blocks grow instead.
+SAMPLE_LANES = 512
+SAMPLES_PER_LANE = 1000
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,7 @@ class OrderedSeries:
         self.is_cut = found.num_rows > 0
         if self.is_cut:
             cuts = F.broadcast(rows.sparkSession.createDataFrame(found, cut_points.schema))
+            # Saying here that keys are not null keeps later joins from adding that filter to just one reader below.
             with_cuts = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).join(cuts, self.keys, "left")
             self.rows = self._shuffle_once(self._number_blocks(with_cuts, max(map(len, found["_cuts"]))))
         else:
@@ -69,11 +72,16 @@ class OrderedSeries:
     def _cut_points(self, rows: DataFrame, row_id: str) -> DataFrame:
         block_rows = BLOCK_ROWS.of(rows.sparkSession)
         highest_draw = min(2**64 * SAMPLES_PER_BLOCK // block_rows, 2**64 - 1) - 2**63
+        # The draw depends on `row_id` alone, so the scan can drop the other rows before they are parsed.
+        drawn = rows.where(F.xxhash64(row_id) <= highest_draw).selectExpr(
+            *self.keys,
+            f"struct({', '.join(self.order)}) AS _point",
+            f"hash({', '.join([*self.keys, row_id])}) AS _luck",
+            f"pmod(_luck, {SAMPLE_LANES}) AS _lane",
+        )
         return (
-            rows.select(*self.keys, F.struct(*self.order).alias("_point"), F.xxhash64(row_id).alias("_draw"))
-            .where(F.col("_draw") <= highest_draw)
-            .orderBy("_draw")
-            .limit(MAX_SAMPLES)
+            drawn.withColumn("_place", F.row_number().over(Window.partitionBy("_lane").orderBy("_luck")))
+            .where(f"_place <= {SAMPLES_PER_LANE}")
             .withColumn("_sample_no", F.row_number().over(Window.partitionBy(*self.keys).orderBy("_point")))
             .where(f"_sample_no % {SAMPLES_PER_BLOCK} = 0")
             .groupBy(*self.keys)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.front_month import history_offers
+from tickloom.functions.expiries import is_monthly
+from tickloom.operators.front_month import FILE_THEN_MONTH
 from tickloom.schemas import HISTORY_COLUMNS
 from tickloom.sources.tables import read_table
 from tickloom.stores.history import History
@@ -12,12 +13,12 @@ from tickloom.stores.warehouse import Warehouse
 
 def load_history(history: History, staged_bars: DataFrame) -> None:
     """Add each minute's front-month bar unless the history has that key."""
-    history.append_new(history_offers(staged_bars).withColumn("loaded_by", F.lit("history load")))
+    history.append_new(staged_bars.where(is_monthly()).withColumn("loaded_by", F.lit("history load")), FILE_THEN_MONTH)
 
 
 def restate_history(history: History, corrected_bars: DataFrame) -> None:
     """Let each minute's front-month bar replace the stored one, which an ordinary load never does."""
-    history.restate(history_offers(corrected_bars).withColumn("loaded_by", F.lit("restatement")))
+    history.restate(corrected_bars.where(is_monthly()).withColumn("loaded_by", F.lit("restatement")), FILE_THEN_MONTH)
 
 
 def describe_dates(history: History) -> DataFrame:

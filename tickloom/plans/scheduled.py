@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tickloom.filesystem import SharedPath
 from tickloom.functions.expiries import is_monthly
-from tickloom.operators.front_month import history_offers
 from tickloom.operators.keyed import first_per_key, lookup_table
 from tickloom.plans.archives import ArchiveBatch
 from tickloom.plans.runs import assign_archives, resolve_runs
@@ -46,8 +45,8 @@ class _Schedule:
         return ArchiveBatch(archives.join(self._first_reads, "archive_id", "left_semi"))
 
     def publish(self, bars: DataFrame, run_order: Sequence[str]) -> None:
-        offers = history_offers(bars.join(self._first_reads, "archive_id"), [*run_order, "expired_date"])
-        self.warehouse.history.append_new(offers.selectExpr("*", _RUN_NAME))
+        offers = bars.where(is_monthly()).join(self._first_reads, "archive_id").selectExpr("*", _RUN_NAME)
+        self.warehouse.history.append_new(offers, [*run_order, "expired_date"])
 
     def report(self, bars: DataFrame, failed: DataFrame) -> DataFrame:
         """Write each run's outcome. Added rows are counted in the history, so a repeated attempt reports the same."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.file_names import ARCHIVE_NAME, dated_name
+from tickloom.operators.bars import fill_gaps
 from tickloom.operators.keyed import lookup_table
 from tickloom.operators.ticks import is_malformed, parse_lines
 from tickloom.plans.archives import ArchiveBatch
@@ -14,7 +15,7 @@ from tickloom.sources.tables import read_table
 
 def validate_archives(archives: DataFrame) -> DataFrame:
     """Each archive's `status`: `bad_zip`, `no_member`, `bad_encoding`, `malformed` or `ok`, with its line counts."""
-    lines = parse_lines(read_tick_lines(archives.select(*ARCHIVE, "file_name", "zip_bytes")))
+    lines = parse_lines(read_tick_lines(archives))
     counts = lines.groupBy("archive_id", "container_fault").agg(
         F.count("*").alias("lines"), F.count_if(is_malformed() | F.isnotnull("read_fault")).alias("malformed")
     )
@@ -70,10 +71,9 @@ def republication_changes(archives: DataFrame) -> DataFrame:
         for side in ("old", "new")
         for measure in MEASURES
     ]
+    both_copies = batch.traded_minutes().join(lookup_table(compared), FEED_DAY).where("archive_id IN (old_id, new_id)")
     return (
-        batch.bars()
-        .join(lookup_table(compared), FEED_DAY)
-        .where("archive_id IN (old_id, new_id)")
+        fill_gaps(both_copies, ["archive_id", *CONTRACT])
         .groupBy(key)
         .agg(*sides)
         .where(" OR ".join(f"old_{measure} IS DISTINCT FROM new_{measure}" for measure in MEASURES))

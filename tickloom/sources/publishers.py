@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
-from urllib.error import HTTPError, URLError
+from urllib.error import URLError
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ class Publisher(Protocol):
     def fetch(self, requests: DataFrame) -> DataFrame:
         """At most one archive per requested feed and day, in the layout of `daily_archives`.
 
-        `requests` holds each `feed_id` and `trade_date` once, with the UTC instant `requested_at`.
+        `requests` holds each `feed_id` and `trade_date` once, with its dated `file_name` and `requested_at` in UTC.
         """
 
 
@@ -31,8 +31,9 @@ class PublishedCopies:
     copies: DataFrame
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        catalogue = self.copies.select("archive_id", *FEED_DAY, "published_at")
-        available = catalogue.join(requests, FEED_DAY).where("published_at <= requested_at")
+        served_as = dated_name(ARCHIVE_NAME, "trade_date").alias("file_name")
+        catalogue = self.copies.select("archive_id", "feed_id", served_as, "published_at")
+        available = catalogue.join(requests, ["feed_id", "file_name"]).where("published_at <= requested_at")
         chosen = available.groupBy(*FEED_DAY).agg(F.max("archive_id").alias("archive_id"))
         return self.copies.join(lookup_table(chosen.select("archive_id")), "archive_id", "left_semi")
 
@@ -53,7 +54,7 @@ class DownloadSite:
             with urlopen(url, timeout=self.timeout_seconds) as response:
                 return response.read()
         except URLError as error:
-            if error.code == 404 if isinstance(error, HTTPError) else isinstance(error.reason, FileNotFoundError):
+            if getattr(error, "code", None) == 404 or isinstance(error.reason, FileNotFoundError):
                 return None
             raise
 
@@ -66,7 +67,7 @@ class DownloadSite:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         downloads = (
-            requests.select(*FEED_DAY, dated_name(ARCHIVE_NAME, "trade_date").alias("file_name"))
+            requests.select(*FEED_DAY, "file_name")
             .repartition(self.connections, *FEED_DAY)
             .mapInArrow(self._download_all, "feed_id BIGINT, trade_date DATE, file_name STRING, zip_bytes BINARY")
         )

@@ -1,7 +1,7 @@
 """The front-month history: one bar per minute and commodity, in Parquet by calendar date."""
 
 import datetime
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.filesystem import SharedPath
 from tickloom.functions.clock import calendar_date
+from tickloom.operators.keyed import first_per_key
 from tickloom.schemas import HISTORY_KEY, HISTORY_SCHEMA, MEASURES
 from tickloom.stores.lock import writer_lock
 from tickloom.stores.parquet_table import ParquetTable, conform
@@ -57,21 +58,20 @@ class History:
                 raise FileExistsError(f"there already is a history at {self.path}")
             self._table.append(self._stored_form(bars))
 
-    def append_new(self, offers: DataFrame) -> None:
-        """Add the offers whose key is not stored yet: the first write wins. `offers` holds each key once.
+    def append_new(self, bars: DataFrame, precedence: Sequence[str] = MEASURES) -> None:
+        """Add one bar for each key that is not stored yet, the first in `precedence`: the first write wins.
 
         An append that stops midway leaves only correct rows behind, and running it again adds the rest.
         """
-        offers = materialize(self._stored_form(offers))
-        dates = _dates_of(offers)
+        offers, dates = self._stored_form(first_per_key(bars, HISTORY_KEY, precedence)), _dates_of(bars)
         with self._writing():
             self._table.append(offers.join(self._to_join(dates), HISTORY_KEY, "left_anti"))
 
-    def restate(self, corrections: DataFrame) -> None:
-        """Insert or replace bars by key, rewriting only the dates on which something changes."""
-        corrections = materialize(self._stored_form(corrections))
+    def restate(self, bars: DataFrame, precedence: Sequence[str] = MEASURES) -> None:
+        """Insert or replace each key's bar by the first in `precedence`, rewriting only the dates that change."""
+        corrections = self._stored_form(first_per_key(bars, HISTORY_KEY, precedence))
         with self._writing():
-            stored = self._to_join(_dates_of(corrections))
+            stored = self._to_join(_dates_of(bars))
             changes = materialize(
                 corrections.join(stored.select(*HISTORY_KEY, F.struct(*MEASURES).alias("old")), HISTORY_KEY, "left")
                 .where(~F.struct(*MEASURES).eqNullSafe(F.col("old")))
@@ -134,4 +134,4 @@ class History:
 
 def _dates_of(rows: DataFrame) -> list[datetime.date]:
     """One value per calendar day, however many rows there are."""
-    return [row.bar_date for row in rows.select("bar_date").distinct().collect()]
+    return [date for (date,) in rows.select(calendar_date("datetime")).distinct().collect()]

@@ -33,7 +33,7 @@ class LiveBars(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(traded_minutes(batch))
-        # A minute that has had a tick never becomes a filled one again, so those can go before revisions are merged.
+        # A minute that has had a tick stays one, so filled minutes can be dropped before revisions are merged.
         traded = in_range_of(arrived, "trade_date") & ~F.col("inserted")
         touched = arrived.select(SERIES).distinct()
         stored = self.table.read(batch_id, lambda rows: rows.where(traded).join(touched, SERIES, "left_semi"))
@@ -73,15 +73,13 @@ class ClosedBars(StreamJob):
         self.late_ticks = BatchLog(spark, f"{folder}/late_ticks", TICKS_SCHEMA)
         self._minutes = BatchLog(spark, f"{folder}/minutes", f"{MERGEABLE_SCHEMA}, latest_dt TIMESTAMP_NTZ")
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return usable_ticks(arrivals).select(TICK_COLUMNS)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
         still_open = self._open_after(batch_id - 1)
         # A series' latest tick always lies in an open minute, so those minutes stand in for all earlier ticks.
         earlier = still_open.selectExpr(*SERIES, "last_dt AS txn_dt", "0L AS seq", "false AS is_new")
-        arrivals = materialize(batch).withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-        ticks = (
+        arrived = usable_ticks(batch).selectExpr(*TICK_COLUMNS, "true AS is_new")
+        arrivals = arrived.unionByName(earlier, allowMissingColumns=True)
+        ticks = materialize(
             running(arrivals, SERIES, ["is_new", "seq"], latest_dt=Running("max", "txn_dt"))
             .where("is_new")
             .withColumn("datetime", minute_start("txn_dt"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.front_month import history_offers
+from tickloom.functions.expiries import is_monthly
+from tickloom.operators.front_month import FILE_THEN_MONTH, history_offers
 from tickloom.plans.archives import ArchiveBatch
 from tickloom.schemas import ARCHIVES_SCHEMA, BAR_KEY, BARS_SCHEMA, HISTORY_COLUMNS, HISTORY_KEY
 from tickloom.sources.archives import ARCHIVE
@@ -30,8 +31,8 @@ class ArchiveLoader(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         archives = ArchiveBatch(batch)
         self.failed.write(archives.failed().withColumn("status", F.lit("failed")), batch_id)
-        offers = history_offers(archives.bars(), [*ARCHIVE, "expired_date"])
-        self.history.append_new(offers.withColumn("loaded_by", F.lit("archive stream")))
+        offers = archives.bars().where(is_monthly()).withColumn("loaded_by", F.lit("archive stream"))
+        self.history.append_new(offers, [*ARCHIVE, "expired_date"])
 
     def result(self) -> DataFrame:
         return self.history.read().select(*HISTORY_COLUMNS, "archive_id")
@@ -58,7 +59,7 @@ class LiveFrontMonth(StreamJob):
         same_minutes = in_range_of(batch, "datetime")
         stored = self.table.read(batch_id, lambda rows: rows.where(same_minutes))
         candidates = batch.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-        winners = history_offers(candidates, ["trade_date", "expired_date", "is_new"])
+        winners = history_offers(candidates, [*FILE_THEN_MONTH, "is_new"])
         self.table.revise(winners.where("is_new"), batch_id)
 
     def result(self) -> DataFrame:
