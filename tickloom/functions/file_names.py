@@ -16,8 +16,8 @@ def dated_name(template: str, date: str) -> Column:
 
 
 def date_in_name(file_name: str) -> Column:
-    """The date in the column `file_name`; null if it holds none."""
-    return F.try_to_date(F.regexp_extract(file_name, r"_(\d{4}_\d\d_\d\d)\.\w+$", 1), "yyyy_MM_dd")
+    """The date before the extension in the column `file_name`; null if there is none."""
+    return F.expr(f"try_cast(replace(right(substring_index({file_name}, '.', 1), 10), '_', '-') AS DATE)")
 
 
 def in_feed_folder(name: Column) -> Column:

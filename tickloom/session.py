@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
     # Filling gaps multiplies rows after their last shuffle, so a small shuffle partition can still be much work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A load has more generated classes than the default cache holds, so every micro-batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams checkpoint in every batch, which would otherwise pile up in the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
