@@ -46,6 +46,11 @@ class SharedPath:
         """Create an empty file here, or renew its modification time."""
         self._files.create(self._path, True).close()
 
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename this to a location that does not exist yet."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.location} to {target.location}")
+
     @contextmanager
     def temporary_child(self, keep_on_error: bool = False) -> Iterator["SharedPath"]:
         """A new, uniquely named location in this folder, removed again when the block ends."""

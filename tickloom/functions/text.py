@@ -22,9 +22,8 @@ def _padded(text: str, pattern: str) -> str:
 
 
 def _ends_between(text: str, lowest: str, highest: str) -> str:
-    """Whether the first and the last character both lie in a range of ASCII."""
-    above = chr(ord(highest) + 1)
-    return " AND ".join(f"{end} >= '{lowest}' AND {end} < '{above}'" for end in (text, f"substr({text}, -1)"))
+    """True only if the first and the last character both lie in a range of ASCII."""
+    return f"{text} BETWEEN '{lowest}' AND '{highest}~' AND substr({text}, -1) BETWEEN '{lowest}' AND '{highest}'"
 
 
 def strip(text: str) -> Column:

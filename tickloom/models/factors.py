@@ -99,7 +99,7 @@ def _approximate(state: DataFrame, width: int, count: int) -> _Approximation:
     independent = weights > 1e-7 * weights[-1]
     orthonormal = directions[:, independent] / np.sqrt(weights[independent])
     values, rotation = np.linalg.eigh(orthonormal.T @ gram[:width, width:] @ orthonormal)
-    values, mix = values[::-1][:count], (orthonormal @ rotation)[:, ::-1][:, :count]
+    values, mix = values[::-1][:count].clip(0), (orthonormal @ rotation)[:, ::-1][:, :count]
     squared_residuals = np.diag(mix.T @ gram[width:, width:] @ mix) - values**2
     return _Approximation(values, mix, np.sqrt(np.maximum(squared_residuals, 0)))
 

@@ -20,7 +20,7 @@ MAX_STARTS = 5
 def cluster_days(history: DataFrame, regimes: int = 4, min_returns: int = 5) -> DataFrame:
     """Each commodity day's features and its `regime`, by k-means on the standardised features.
 
-    K-means can settle in a poor optimum, so it starts again while over half the variance stays unexplained.
+    K-means can settle in a poor optimum, so it starts again if a regime is empty or most variance is unexplained.
     """
     days = materialize(
         with_returns(history)
@@ -36,12 +36,16 @@ def cluster_days(history: DataFrame, regimes: int = 4, min_returns: int = 5) ->
         return days.withColumn("regime", F.lit(0))
 
     points = days.withColumn("features", array_to_vector(F.array(*standardized)))
-    models = []
+    attempts = []
     for seed in range(MAX_STARTS):
-        models.append(KMeans(k=regimes, seed=seed, tol=1e-2, maxIter=50, predictionCol="regime").fit(points))
-        if models[-1].summary.trainingCost <= count * len(standardized) / 2:
+        model = KMeans(k=regimes, seed=seed, tol=1e-2, maxIter=50, predictionCol="regime").fit(points)
+        unused = regimes - sum(size > 0 for size in model.summary.clusterSizes)
+        unexplained = model.summary.trainingCost / (count * len(standardized))
+        attempts.append((unused, unexplained, seed, model))
+        if not unused and unexplained <= 0.5:
             break
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    *_, best = min(attempts)
+    return best.transform(points).drop("features")
 
 
 def day_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """What all streaming jobs share: reading an inbox, restarting from a checkpoint and replaying a stored table."""
 
-import itertools
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.filesystem import SharedPath
 from tickloom.workspace import new_folder
 
 
@@ -33,7 +33,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def arrivals(self, inbox: str) -> DataFrame:
-        return self.spark.readStream.schema(self.input_schema).parquet(inbox)
+        return self.spark.readStream.schema(self.input_schema).parquet(inbox, recursiveFileLookup=True)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the plan. An aggregate here passes on only the groups that a batch changes."""
@@ -64,13 +64,18 @@ class StreamJob(ABC):
 
         The job stops after each delivery and restarts from its checkpoint, as it does when run on a schedule.
         """
-        inbox = new_folder(self.spark, "inbox")
         position = F.expr(self.arrival_order)
-        shares = [number / deliveries for number in range(1, deliveries)]
-        cuts = sorted(set(rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [])) if shares else []
-        for after, through in itertools.pairwise([None, *cuts, None]):
-            delivery = rows if after is None else rows.where(position > after)
-            delivery = delivery if through is None else delivery.where(position <= through)
-            delivery.write.mode("append").parquet(inbox)
-            self.start(inbox).awaitTermination()
+        shares = [number / deliveries for number in range(1, deliveries + 1)]
+        ends = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
+        delivery = sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
+
+        folder = SharedPath(self.spark, new_folder(self.spark, "replay"))
+        waiting, inbox = folder / "waiting", folder / "inbox"
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.location)
+        inbox.make_folder()
+        for number in range(deliveries):
+            files = waiting / f"delivery={number}"
+            if files.exists():
+                files.move_to(inbox / str(number))
+                self.start(inbox.location).awaitTermination()
         return self.result()
