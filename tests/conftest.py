@@ -23,7 +23,8 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # The JVM's own time zone must not matter either.
+        "spark.driver.extraJavaOptions": "-Duser.timezone=America/Chicago -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

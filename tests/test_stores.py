@@ -47,6 +47,13 @@ def test_the_first_write_wins_even_with_a_null_price(spark, history):
         history.start_from(bars(spark, bar(0, 3.0)))
 
 
+def test_the_task_output_of_a_killed_append_is_not_published_with_the_next(spark, history):
+    left_behind = Path(history.path, "_temporary", "0", "task_0_0000_m_000000", "bar_date=2024-03-10")
+    bars(spark, bar(0, 1.0)).write.parquet(str(left_behind))
+    history.append_new(bars(spark, bar(0, 1.0), bar(1, 1.0)))
+    assert stored(history.read()) == [bar(0, 1.0), bar(1, 1.0)]
+
+
 def test_sixteen_writers_with_shared_keys_write_each_key_once(spark, history):
     def load(writer):
         History(spark, history.path).append_new(bars(spark, bar(-1, 1.0), bar(writer, 1.0), bar(writer + 1, 1.0)))
@@ -152,10 +159,13 @@ def staged(spark, *rows):
 
 def test_database_loads_replace_the_stage_and_keep_stored_bars(spark):
     database = Database(spark, embedded_database_url(spark))
+    database.create_missing_tables()
+    definition = spark.read.jdbc(database.url, database.stage_table).schema
     publish_to_database(database, staged(spark, bar(0, None), bar(150, 0.1 + 0.2)))
     publish_to_database(database, staged(spark, bar(0, 2.0), bar(0, 2.0, "a")))
     assert stored(database.read_history()) == [bar(0, None), bar(0, 2.0, "a"), bar(150, 0.1 + 0.2)]
     assert stored(database.read_stage()) == [bar(0, 2.0), bar(0, 2.0, "a")]
+    assert spark.read.jdbc(database.url, database.stage_table).schema == definition
 
 
 def test_a_key_that_another_load_inserts_meanwhile_is_no_error(spark, monkeypatch):

@@ -109,12 +109,12 @@ class History:
 
     def _apply(self, drafted: DataFrame, folder: SharedPath) -> None:
         self._table.replace_partitions(drafted)
-        (folder / _APPLIED).touch()
+        (folder / _READY).move_to(folder / _APPLIED)
 
     def _interrupted_draft(self) -> ParquetTable | None:
         for name in self._drafts.children():
             folder = self._drafts / name
-            if (folder / _READY).exists() and not (folder / _APPLIED).exists():
+            if (folder / _READY).exists():
                 return self._table_at(folder.location)
         return None
 

@@ -1,5 +1,6 @@
 """A Parquet folder with a declared schema and layout."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -73,7 +74,9 @@ class ParquetTable:
         return ParquetTable(self.spark, self._folder(value), columns)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        # All jobs collect task output under attempt 0, so this one would also publish what a killed one left there.
+        own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
+        self._writer(rows).mode("append").options(**own_attempt).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
