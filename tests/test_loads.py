@@ -76,7 +76,7 @@ def test_daily_load_reports_failures_before_it_touches_the_history(warehouse, ar
 
     report = warehouse.read_report(f"failed_archives_{TUESDAY}")
     assert dict(report.select("feed_id", "reason").collect()) == {2: "bad_volume", 3: "bad_zip"}
-    assert "Daily_2024_03_12.zip" in caplog.text
+    assert "feed_id=2/Daily_2024_03_12.zip, feed_id=3/Daily_2024_03_12.zip" in caplog.text
     assert len(files_in(warehouse.landing)) == 4
     bar_files = files_in(warehouse.bar_files)
     assert sorted(bar_files) == [f"feed_id={feed}/futures_1min_2024_03_12.csv" for feed in (1, 4)]

@@ -103,7 +103,7 @@ def _compact(options: argparse.Namespace) -> None:
 
 
 def _stream(options: argparse.Namespace) -> None:
-    """Run a streaming job on the Parquet files that arrive in a folder."""
+    """Run a streaming job on the files that arrive in a folder: ZIP archives for `landing`, otherwise Parquet."""
     job = STREAMS[options.job](_warehouse(options), f"{options.warehouse}/streams/{options.job}")
     job.start(options.inbox, options.every).awaitTermination()
 

@@ -7,45 +7,48 @@ from tickloom.functions.clock import calendar_date, minute_number
 from tickloom.functions.expiries import is_monthly
 from tickloom.operators.bars import gap_free_bars
 from tickloom.operators.front_month import history_offers
-from tickloom.operators.keyed import lookup_table
+from tickloom.operators.keyed import broadcast_if_small, lookup_table
 from tickloom.operators.ordered import Running, running
 from tickloom.schemas import HISTORY_KEY, MEASURES
 from tickloom.sources.tables import read_table, read_ticks
+from tickloom.workspace import materialize
 
 
 def _market_clock(history: DataFrame) -> DataFrame:
-    """For each minute with a bar, the number of minutes with trading in any commodity `before` it and `through` it.
-
-    Minutes are counted within their day; only one total per calendar day is accumulated in a single task.
-    """
-    minutes = history.groupBy("datetime", calendar_date("datetime").alias("bar_date")).agg(
-        F.expr("max(IF(volume > 0, 1, 0)) AS traded")
-    )
-    days = minutes.groupBy("bar_date").agg(F.sum("traded").alias("traded"))
-    earlier_days = (F.sum("traded").over(Window.orderBy("bar_date")) - F.col("traded")).alias("on_earlier_days")
+    """For each minute with a bar: whether any commodity `traded` in it, and in how many minutes of its day `so_far`."""
     return (
-        minutes.withColumn("today", F.sum("traded").over(Window.partitionBy("bar_date").orderBy("datetime")))
-        .join(days.select("bar_date", earlier_days), "bar_date")
-        .selectExpr("datetime", "on_earlier_days + today AS through", "on_earlier_days + today - traded AS before")
+        history.groupBy("datetime", calendar_date("datetime").alias("bar_date"))
+        .agg(F.expr("max(IF(volume > 0, 1, 0)) AS traded"))
+        .withColumn("so_far", F.sum("traded").over(Window.partitionBy("bar_date").orderBy("datetime")))
     )
 
 
 def find_gaps(history: DataFrame) -> DataFrame:
-    """The holes in each commodity's series. `market_minutes` is 0 where the whole market was shut."""
-    bars = history.select("commodity_id", "datetime")
-    gaps = running(bars, ["commodity_id"], ["datetime"], previous_dt=Running("max", "datetime", "before")).where(
-        "datetime - previous_dt > INTERVAL 1 MINUTE"
-    )
-    clock = lookup_table(_market_clock(history))
+    """The holes in each commodity's series. `market_minutes` is 0 where the whole market was shut.
+
+    It is the difference of the market's counts at the gap's two ends, plus the total of each day that ends in the gap.
+    """
+    clock = materialize(_market_clock(history))
+    minutes = broadcast_if_small(clock)
+    days = lookup_table(clock.groupBy("bar_date").agg(F.max("so_far").alias("day_total")))
+
+    previous_bar = Running("max", "datetime", "before")
+    bars = running(history.select("commodity_id", "datetime"), ["commodity_id"], ["datetime"], previous_dt=previous_bar)
+    days_ended = "array_remove(sequence(date(previous_dt), date(datetime)), date(datetime))"
     return (
-        gaps.join(clock.selectExpr("datetime AS previous_dt", "through"), "previous_dt")
-        .join(clock.select("datetime", "before"), "datetime")
+        bars.where("datetime - previous_dt > INTERVAL 1 MINUTE")
+        .selectExpr("*", f"explode_outer({days_ended}) AS bar_date")
+        .join(days, "bar_date", "left")
+        .groupBy("commodity_id", "previous_dt", "datetime")
+        .agg(F.expr("coalesce(sum(day_total), 0) AS on_days_ended"))
+        .join(minutes.selectExpr("datetime AS previous_dt", "so_far AS at_start"), "previous_dt")
+        .join(minutes.selectExpr("datetime", "so_far - traded AS at_end"), "datetime")
         .selectExpr(
             "commodity_id",
             "previous_dt + INTERVAL 1 MINUTE AS gap_start",
             "datetime - INTERVAL 1 MINUTE AS gap_end",
             "(datetime - previous_dt) div INTERVAL 1 MINUTE - 1 AS gap_minutes",
-            "before - through AS market_minutes",
+            "on_days_ended + at_end - at_start AS market_minutes",
         )
     )
 

@@ -14,7 +14,7 @@ class Setting(NamedTuple):
 
 
 # A series with more rows than this is cut into blocks of about this size.
-BLOCK_ROWS = Setting("spark.tickloom.blockRows", 100_000)
+BLOCK_ROWS = Setting("spark.tickloom.blockRows", 16_000)
 # The largest lookup table that is broadcast.
 BROADCAST_ROWS = Setting("spark.tickloom.broadcastRows", 500_000)
 # The number of commodities along each side of a tile of the correlation matrix.
