@@ -17,7 +17,9 @@ def text_slices(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array,
     """Slices of whole texts, with nulls made empty, each with the same rows of the `others`."""
     slice_nos = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1] // SLICE_BYTES
     for start, stop in itertools.pairwise([0, *np.flatnonzero(np.diff(slice_nos)) + 1, len(texts)]):
-        yield texts[start:stop].fill_null("").cast(pa.large_string()), *(other[start:stop] for other in others)
+        # Rebasing the offsets matters: some Arrow kernels misread a cast slice whose first offset is not zero.
+        part = strings_of(*bytes_of(texts[start:stop].fill_null("").cast(pa.large_string())))
+        yield part, *(other[start:stop] for other in others)
 
 
 def text_udf(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column | str], Column]:
