@@ -15,12 +15,14 @@ from tickloom.llm.queries import token_length_histogram
 from tickloom.llm.token_counts import length_histogram, length_quantiles, truncation_totals
 from tickloom.llm.tokenizing import Encoder, Vocabulary
 
-FRAGMENTS = [*" \n\t  　\x85\x1c'.7aé漢😀à", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t  　\x85\x1c'.,!7aZ@[é漢😀à", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
 def encoder():
-    return Encoder(Vocabulary())
+    vocabulary = Vocabulary()
+    assert vocabulary.splits_into_words
+    return Encoder(vocabulary)
 
 
 @settings(max_examples=400, deadline=None)

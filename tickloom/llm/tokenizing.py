@@ -1,10 +1,11 @@
 """Encoding whole texts with a `tokenizers` vocabulary file, quickly.
 
-A byte-level BPE tokenizer never merges across a space that follows a visible character. Texts are cut there, and each
-distinct chunk is encoded only once per task, which gives the same ids several times faster. Tokenizers of any other
-build are given the whole texts.
+A byte-level BPE tokenizer never merges a visible character with white space after it, nor a letter with punctuation.
+Texts are cut there, and each distinct chunk is encoded only once per task, which gives the same ids several times
+faster. Tokenizers of any other build are given the whole texts.
 """
 
+import functools
 import itertools
 import json
 import os
@@ -23,6 +24,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CACHE_BYTES = 48 << 20
 # The tokenizer needs about a hundred bytes per token, so it is given this much text at a time.
 CALL_BYTES = 32 << 10
+_SPACES, _PUNCTUATION = b" \n", b"!,.:;?"
 
 
 class Vocabulary:
@@ -30,12 +32,12 @@ class Vocabulary:
 
     def __init__(self, path: str | None = None):
         self.definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-        self.splits_at_spaces = _splits_at_spaces(json.loads(self.definition))
+        self.splits_into_words = _splits_into_words(json.loads(self.definition))
         self.size = max(Tokenizer.from_str(self.definition).get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def _splits_into_words(definition: dict) -> bool:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     return (
         (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
@@ -43,13 +45,15 @@ def _splits_at_spaces(definition: dict) -> bool:
         and not (splitter["add_prefix_space"] or definition["normalizer"])
         and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and all(
-            token["content"].isascii() and not (" " in token["content"] or token["lstrip"] or token["rstrip"])
-            for token in definition["added_tokens"]
-        )
+        and all(map(_lies_within_one_chunk, definition["added_tokens"]))
     )
 
 
+def _lies_within_one_chunk(added_token: dict) -> bool:
+    after_letters = np.frombuffer(f"ab{added_token['content']}".encode(), np.uint8)
+    return not (_is_safe_cut(after_letters).any() or any(map(added_token.get, ["lstrip", "rstrip", "single_word"])))
+
+
 class Encoder:
     """One task's tokenizer. It adds no special tokens, but one that is spelled out in a text gets its own id."""
 
@@ -70,8 +74,8 @@ class Encoder:
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of each text's ids in it."""
-        if self._vocabulary.splits_at_spaces:
-            chunks, first_chunks = _cut_at_spaces(texts)
+        if self._vocabulary.splits_into_words:
+            chunks, first_chunks = _cut_into_chunks(texts)
             ids = self._look_up(chunks)
             return ids.values.to_numpy(), ids.offsets.to_numpy()[first_chunks]
         whole = (self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
@@ -82,7 +86,10 @@ class Encoder:
         if self._chunks.nbytes + self._chunk_ids.nbytes > CACHE_BYTES:
             self._forget()
         encoded = chunks.dictionary_encode()
-        places = pc.index_in(encoded.dictionary, self._chunks).fill_null(-1).to_numpy().copy()
+        # The known chunks are looked up among the present ones, because hashing the smaller side is cheaper.
+        present_as = pc.index_in(self._chunks, encoded.dictionary)
+        places = np.full(len(encoded.dictionary), -1)
+        places[present_as.drop_null().to_numpy()] = pc.indices_nonzero(present_as.is_valid()).to_numpy()
         is_new = places < 0
         new = encoded.dictionary.filter(is_new)
         places[is_new] = len(self._chunks) + np.arange(len(new))
@@ -95,20 +102,30 @@ class Encoder:
         _, offsets = bytes_of(chunks)
         call_starts = np.flatnonzero(np.diff(offsets[:-1] // CALL_BYTES, prepend=-1))
         for start, stop in itertools.pairwise([*call_starts, len(chunks)]):
-            call = chunks[start:stop].to_numpy(zero_copy_only=False).tolist()
+            data, borders = bytes_of(chunks[start:stop])
+            # Neighbours that the tokenizer would keep apart anyway go as one string, which it encodes faster.
+            call = strings_of(data, borders[~_is_safe_cut(data)[borders]]).to_pylist()
             (encoding,) = self._tokenizer.encode_batch_fast([call], is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, self._vocabulary.id_type)
-            borders = offsets_of(self._token_bytes[ids]).searchsorted(offsets[start : stop + 1] - offsets[start])
-            yield pa.LargeListArray.from_arrays(borders, ids)
+            yield pa.LargeListArray.from_arrays(offsets_of(self._token_bytes[ids]).searchsorted(borders), ids)
+
+
+def _is_safe_cut(data: np.ndarray) -> np.ndarray:
+    """For each position in UTF-8 text, the end included, whether the bytes around it show that no token spans it."""
+    is_safe = np.zeros(len(data) + 1, bool)
+    two_back, one_back, current = data[:-2], data[1:-1], data[2:]
+    # Neither printable ASCII nor the two-byte characters from U+00C0 on hold any white space.
+    follows_visible = ((one_back > 0x20) & (one_back < 0x7F)) | (two_back >= 0xC3)
+    follows_letter = (one_back | 0x20) - np.uint8(ord("a")) < 26
+    for characters, may_cut in [(_SPACES, follows_visible), (_PUNCTUATION, follows_letter)]:
+        is_safe[2:-1] |= may_cut & functools.reduce(np.logical_or, (current == byte for byte in characters))
+    return is_safe
 
 
-def _cut_at_spaces(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+def _cut_into_chunks(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
     """The chunks of all texts, and the offsets of each text's chunks among them."""
     data, offsets = bytes_of(texts)
-    # Neither printable ASCII nor the two-byte characters from U+00C0 on hold any white space.
-    follows_visible = ((data[1:-1] > 0x20) & (data[1:-1] < 0x7F)) | (data[:-2] >= 0xC3)
-    is_border = np.zeros(len(data) + 1, bool)
-    is_border[2:-1] = (data[2:] == 0x20) & follows_visible
+    is_border = _is_safe_cut(data)
     is_border[offsets] = True
     borders = np.flatnonzero(is_border)
     return strings_of(data, borders), borders.searchsorted(offsets)
