@@ -39,14 +39,12 @@ def test_only_long_series_are_cut_and_ties_do_not_hold_a_block_together(spark, r
     assert max(block["count"] for block in blocks) < 250
 
 
-def test_blocks_grow_once_the_sample_is_full(spark, rows, monkeypatch):
-    monkeypatch.setattr("tickloom.operators.ordered.SAMPLE_LANES", 4)
-    monkeypatch.setattr("tickloom.operators.ordered.SAMPLES_PER_LANE", 40)
-    with session_settings(spark, {BLOCK_ROWS.name: "1"}):
+def test_blocks_keep_their_size_under_a_search_tree_of_several_levels(spark, rows, as_at_scale, monkeypatch):
+    monkeypatch.setattr("tickloom.operators.ordered.FAN_OUT", 6)
+    with session_settings(spark, {BLOCK_ROWS.name: "16"}):
         series = OrderedSeries(rows, ["key"], ORDER)
-    blocks, count = series.rows.agg(F.max(BLOCK), F.count("*")).first()
-    assert 1 < blocks <= 11
-    assert count == 6000
+    blocks = [row[BLOCK] for row in series.rows.where("key = 0").orderBy(ORDER).collect()]
+    assert blocks == [position // 16 for position in range(rows.where("key = 0").count())]
 
 
 def test_running_totals(rows, any_block_size):

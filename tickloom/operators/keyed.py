@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.schemas import FEED_DAY
@@ -16,14 +16,18 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Col
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def join_strategy(spark: SparkSession, n_rows: int) -> str:
+    """The hint for the lookup side of a join that is known to have at most `n_rows` narrow rows."""
+    return "broadcast" if n_rows <= BROADCAST_ROWS.of(spark) else "merge"
+
+
 def broadcast_if_small(stored_rows: DataFrame) -> DataFrame:
     """The narrow lookup side of a join: broadcast if a count shows it to be small, and sort-merge joined otherwise.
 
     Spark's estimates are poor after aggregates and generators, and adaptive execution learns the true size only once
     it has shuffled the large side too.
     """
-    is_small = stored_rows.count() <= BROADCAST_ROWS.of(stored_rows.sparkSession)
-    return stored_rows.hint("broadcast" if is_small else "merge")
+    return stored_rows.hint(join_strategy(stored_rows.sparkSession, stored_rows.count()))
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

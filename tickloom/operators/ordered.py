@@ -3,7 +3,7 @@
 A plain window sends a whole series to one task, and the front month of the busiest commodity can hold a third of all
 trades. Here long series are cut into blocks along their own order, at points taken from a small sample. Windows run
 per block, and a few summary rows per block repair the results across the cuts, so the results are those of the plain
-window. The rows themselves are still shuffled only once.
+window. Blocks have the same size however large the table is, and the cuts stay in tables on the cluster.
 """
 
 import itertools
@@ -14,17 +14,17 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.operators.keyed import join_strategy
 from tickloom.settings import BLOCK_ROWS
+from tickloom.workspace import materialize
 
 BLOCK = "_block"
 IS_CUT = "_is_cut"
 
 # Every block but a series' last holds exactly this many sampled rows, and so at least this many rows.
 SAMPLES_PER_BLOCK = 16
-# The sample is drawn in parallel lanes of limited size. At any input size there are thus at most 32,000 cuts and twice
-# as many block summaries to broadcast; past that, blocks grow instead.
-SAMPLE_LANES = 512
-SAMPLES_PER_LANE = 1000
+# A series' cuts form a search tree with this many branches per node, so no row holds more cuts than this.
+FAN_OUT = 1024
 
 
 @dataclass(frozen=True)
@@ -54,49 +54,87 @@ class OrderedSeries:
     In `self.rows` the column `BLOCK` numbers each series' blocks, and `IS_CUT` marks the series that were cut.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: str | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_id: str | None = None,
+        block_rows: int | None = None,
+    ):
         self.keys = list(keys)
         self.order = list(order)
         self._columns = rows.columns
-        cut_points = self._cut_points(rows, row_id or self.order[-1])
-        found = cut_points.toArrow()
-        self.is_cut = found.num_rows > 0
+        self._block_rows = block_rows or BLOCK_ROWS.of(rows.sparkSession)
+        sample = materialize(self._sample(rows, row_id or self.order[-1]))
+        most_samples, all_cuts = (
+            sample.groupBy(self.keys)
+            .count()
+            .selectExpr("max(count)", f"coalesce(sum(count div {SAMPLES_PER_BLOCK}), 0)")
+            .first()
+        )
+        self.is_cut = all_cuts > 0
+        # The series that are cut have at most twice as many blocks as cuts.
+        self._join_strategy = join_strategy(rows.sparkSession, 2 * all_cuts)
         if self.is_cut:
-            cuts = F.broadcast(rows.sparkSession.createDataFrame(found, cut_points.schema))
             # Saying here that keys are not null keeps later joins from adding that filter to just one reader below.
-            with_cuts = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).join(cuts, self.keys, "left")
-            self.rows = self._shuffle_once(self._number_blocks(with_cuts, max(map(len, found["_cuts"]))))
+            keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+            cuts = self._cuts(sample, most_samples)
+            self.rows = self._shuffle_once(self._number_blocks(keyed, cuts, most_samples // SAMPLES_PER_BLOCK))
         else:
-            self.rows = rows.selectExpr("*", f"1 AS {BLOCK}", f"false AS {IS_CUT}")
+            self.rows = rows.selectExpr("*", f"0 AS {BLOCK}", f"false AS {IS_CUT}")
 
-    def _cut_points(self, rows: DataFrame, row_id: str) -> DataFrame:
-        block_rows = BLOCK_ROWS.of(rows.sparkSession)
-        highest_draw = min(2**64 * SAMPLES_PER_BLOCK // block_rows, 2**64 - 1) - 2**63
+    def _sample(self, rows: DataFrame, row_id: str) -> DataFrame:
+        highest_draw = min(2**64 * SAMPLES_PER_BLOCK // self._block_rows, 2**64 - 1) - 2**63
         # The draw depends on `row_id` alone, so the scan can drop the other rows before they are parsed.
-        drawn = rows.where(F.xxhash64(row_id) <= highest_draw).selectExpr(
-            *self.keys,
-            f"struct({', '.join(self.order)}) AS _point",
-            f"hash({', '.join([*self.keys, row_id])}) AS _luck",
-            f"pmod(_luck, {SAMPLE_LANES}) AS _lane",
+        return rows.where(F.xxhash64(row_id) <= highest_draw).selectExpr(
+            *self.keys, f"struct({', '.join(self.order)}) AS _point", f"xxhash64({row_id}) AS _draw"
         )
-        return (
-            drawn.withColumn("_place", F.row_number().over(Window.partitionBy("_lane").orderBy("_luck")))
-            .where(f"_place <= {SAMPLES_PER_LANE}")
-            .withColumn("_sample_no", F.row_number().over(Window.partitionBy(*self.keys).orderBy("_point")))
-            .where(f"_sample_no % {SAMPLES_PER_BLOCK} = 0")
-            .groupBy(*self.keys)
-            .agg(F.expr("sort_array(collect_list(_point)) AS _cuts"))
+
+    def _cuts(self, sample: DataFrame, most_samples: int) -> DataFrame:
+        """Each sampled `_point` that ends a block, with its `_cut_no` from 1. A long sample is numbered in blocks."""
+        block_rows = max(self._block_rows, 64 * SAMPLES_PER_BLOCK)
+        if most_samples > block_rows:
+            in_blocks = OrderedSeries(sample, self.keys, ["_point"], "_draw", block_rows)
+            numbered = in_blocks.running({"_sample_no": Running("sum", F.lit(1))})
+        else:
+            in_order = Window.partitionBy(self.keys).orderBy("_point")
+            numbered = sample.withColumn("_sample_no", F.row_number().over(in_order))
+        return numbered.where(f"_sample_no % {SAMPLES_PER_BLOCK} = 0").selectExpr(
+            *self.keys, "_point", f"_sample_no div {SAMPLES_PER_BLOCK} AS _cut_no"
         )
 
-    def _number_blocks(self, rows: DataFrame, most_cuts: int) -> DataFrame:
-        """Count the cuts that lie before each row, by a binary search unrolled into projections."""
+    def _number_blocks(self, rows: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
+        """Count the cuts that lie before each row. Each level of the search tree is one join and gives one digit."""
+        strides = list(itertools.takewhile(most_cuts.__ge__, (FAN_OUT**level for level in itertools.count())))[::-1]
+        own_stride = F.coalesce(*[F.when(F.col("_cut_no") % stride == 0, stride) for stride in strides])
+        tree = materialize(
+            cuts.withColumn("_stride", own_stride)
+            .groupBy(*self.keys, "_stride", F.expr(f"int(_cut_no div _stride div {FAN_OUT}) AS {BLOCK}"))
+            .agg(F.expr("sort_array(collect_list(_point)) AS _cuts"))
+            # Scans of a checkpoint that remembers a hash partitioning never compare equal, which defeats shuffle reuse.
+            .coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+        )
+        rows = rows.selectExpr("*", f"0 AS {BLOCK}", f"false AS {IS_CUT}")
+        for stride in strides:
+            nodes = tree.where(F.col("_stride") == stride).drop("_stride")
+            at_node = rows.join(nodes.hint(self._join_strategy), [*self.keys, BLOCK], "left")
+            rows = self._descend(at_node, min(most_cuts // stride, FAN_OUT - 1))
+        return rows
+
+    def _descend(self, rows: DataFrame, most_cuts: int) -> DataFrame:
+        """Choose each row's branch among its node's `_cuts`, by a binary search unrolled into projections."""
         point = f"struct({', '.join(self.order)})"
-        rows = rows.selectExpr("*", f"1 AS {BLOCK}", f"_cuts IS NOT NULL AS {IS_CUT}")
+        rows = rows.withColumn("_branch", F.lit(0))
         for bit in reversed(range(most_cuts.bit_length())):
-            step = 2**bit
-            passes_cut = f"try_element_at(_cuts, {BLOCK} + {step - 1}) < {point}"
-            rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + IF({passes_cut}, {step}, 0)"))
-        return rows.drop("_cuts")
+            passes_cut = f"try_element_at(_cuts, _branch + {2**bit}) < {point}"
+            rows = rows.withColumn("_branch", F.expr(f"_branch + IF({passes_cut}, {2**bit}, 0)"))
+        reached = {BLOCK: F.expr(f"{BLOCK} * {FAN_OUT} + _branch"), IS_CUT: F.expr(f"{IS_CUT} OR _cuts IS NOT NULL")}
+        return rows.withColumns(reached).drop("_cuts", "_branch")
+
+    def with_block_summaries(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
+        """Join to `rows` some `summaries` that have at most one row per block of the series that were cut."""
+        return rows.join(summaries.hint(self._join_strategy), [*self.keys, BLOCK], "left")
 
     def _shuffle_once(self, rows: DataFrame) -> DataFrame:
         """Partition by block such that the windows and the block summaries read the same shuffle.
@@ -132,7 +170,7 @@ class OrderedSeries:
                 carried[carry] = _over(Running(total.aggregate, carry, "before"), across_blocks)
                 combined[name] = F.expr(_COMBINE[total.aggregate].format(carried=carry, local=name))
         carries = rows.where(IS_CUT).groupBy(*self.keys, BLOCK).agg(*per_block).withColumns(carried)
-        return local.join(F.broadcast(carries), [*self.keys, BLOCK], "left").withColumns(combined).drop(*carried)
+        return self.with_block_summaries(local, carries).withColumns(combined).drop(*carried)
 
     def _block_total(self, total: Running) -> Column:
         if total.aggregate == "last":

@@ -126,8 +126,7 @@ def number_range_bars(ticks: DataFrame, divisor: float) -> DataFrame:
                 f"{long_series.select(block).schema.toDDL()}, {_STATE_SCHEMA}",
             )
         )
-        # There is one entry per block, and `OrderedSeries` bounds the number of blocks.
-        rows, entry = series.rows.join(F.broadcast(entries), block, "left"), F.struct(*_State._fields)
+        rows, entry = series.with_block_summaries(series.rows, entries), F.struct(*_State._fields)
     else:
         rows, entry = series.rows, F.struct(F.lit(0).alias("finished"))
 
