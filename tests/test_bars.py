@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.awkward_market import KEYLESS, MALFORMED, ODD_BUT_USABLE
@@ -131,3 +132,5 @@ def test_a_gap_of_months_is_filled_but_not_the_gap_between_files(spark):
     totals = bars.selectExpr("count(*)", "count(DISTINCT datetime)", "sum(volume)")
     minutes = 91 * 1440 + 8 + 1
     assert totals.first() == (minutes, minutes, 15)
+    per_task = [row["count"] for row in bars.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < minutes * 3 / min(spark.sparkContext.defaultParallelism, 8)

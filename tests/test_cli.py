@@ -1,13 +1,17 @@
 """The commands from end to end. All trades are made up for the test."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from tests.support import archive_row, at, day, frame, tick_file, write_market
+from tests.test_streaming import lines_at
 from tickloom.cli import main
 from tickloom.schemas import BARS_SCHEMA
 from tickloom.sources.tables import table_path
 from tickloom.stores.database import Database, embedded_database_url
 from tickloom.stores.warehouse import Warehouse
+from tickloom.streaming.bars import ClosedBars
 
 
 def archive_of(day_of_march: int) -> tuple:
@@ -26,8 +30,9 @@ def run(spark, tmp_path):
     """Run a command on a warehouse and return the closes in its history afterwards."""
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
 
-    def run_command(*arguments):
-        main([*map(str, arguments), "--warehouse", warehouse.root])
+    def run_command(*arguments, failures=0):
+        with pytest.raises(SystemExit, match=f"^{failures} of the inputs failed") if failures else nullcontext():
+            main([*map(str, arguments), "--warehouse", warehouse.root])
         return [row.close_price for row in warehouse.history.read().orderBy("datetime").collect()]
 
     return run_command
@@ -46,6 +51,38 @@ def test_daily_load_and_backfill_from_a_download_site_into_a_database(spark, run
     assert sorted(row.close_price for row in database.read_history().collect()) == [11, 12]
 
 
+@pytest.mark.parametrize("command", ["daily", "backfill", "archives-to-database"])
+def test_a_broken_archive_fails_the_command_after_the_others_are_loaded(spark, run, tmp_path, command):
+    data = write_market(tmp_path, daily_archives=[archive_of(11), archive_row(1, 2, day("2024-03-11"), b"broken")])
+    url = embedded_database_url(spark)
+    options = {"daily": ["--run-date", "2024-03-11", "--url", url], "backfill": []}.get(command, ["--url", url])
+    closes = run(command, "--source", table_path(data, "daily_archives"), *options, failures=1)
+    in_database = [row.close_price for row in Database(spark, url).read_history().collect()]
+    assert (closes, in_database) == {"daily": ([11], [11]), "backfill": ([11], [])}.get(command, ([], [11]))
+
+
+def test_loading_the_bar_files_of_another_warehouse(spark, run, tmp_path):
+    archives = table_path(write_market(tmp_path, daily_archives=[archive_of(11)]), "daily_archives")
+    main(["daily", "--warehouse", str(tmp_path / "other"), "--source", archives, "--run-date", "2024-03-11"])
+    folder = tmp_path / "other" / "bar_files"
+    (folder / "futures_1min_2024_03_12.csv").write_text("any header\n2024-03-12 09:00:00,A,202403,,,,12,1\ncut off")
+    assert run("load-bars", "--folder", folder, "--dates", "2024-03-10") == []
+    assert run("load-bars", "--folder", folder, failures=1) == [11]
+    assert Warehouse(spark, str(tmp_path / "warehouse")).stage.read().first().feed_id == 1
+
+
+def test_closing_a_finished_day_publishes_its_last_bars_once(spark, run, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), ClosedBars(spark, str(tmp_path / "warehouse/streams/closed-bars"))
+    lines_at(spark, "2024-03-11 13:44", "2024-03-12 09:00").write.parquet(inbox)
+    run("stream", "closed-bars", "--inbox", inbox, "--close-through", "2024-03-11")
+    assert job.result().select("datetime").collect() == [(at("2024-03-11 13:44"),)]
+
+    lines_at(spark, "2024-03-11 13:44", "2024-03-12 09:00").write.mode("append").parquet(inbox)
+    run("stream", "closed-bars", "--inbox", inbox, "--close-through", "2024-03-12")
+    assert [bar.ticks for bar in job.result().orderBy("datetime").collect()] == [1, 2]
+    assert job.late_ticks.read().count() == 1
+
+
 def test_daily_load_needs_a_date(run):
     with pytest.raises(SystemExit):
         run("daily", "--source", "anywhere")
@@ -62,7 +99,8 @@ def test_loading_restating_and_compacting_extracted_files(spark, run, tmp_path):
     folder.mkdir()
     (folder / "Daily_2024_03_11.csv").write_bytes(tick_file(["20240311,A,202403,090000,1,1"]))
     (folder / "Daily_2024_03_12.csv").write_bytes(tick_file(["20240312,A,202403,090000,2,1,-,-,,tenth field"]))
-    assert run("load-csv", "--folder", folder) == [1]
+    (folder / "Daily_2024_03_13.csv").write_bytes(tick_file(["20240313,A,202403,090000,3,1"]) + b"\xff")
+    assert run("load-csv", "--folder", folder, failures=2) == [1]
 
     correction = (day("2024-03-11"), at("2024-03-11 09:00"), "A", "202403", 3.0, 3.0, 3.0, 3.0, 1)
     frame(spark, [correction], BARS_SCHEMA).write.parquet(str(tmp_path / "corrections"))

@@ -2,16 +2,20 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import Stopped, archive_row, at, day, frame, stop, tick_file
+from tests.support import Stopped, archive_row, at, day, frame, session_settings, stop, tick_file, zipped
+from tickloom.analytics.sketches import ActivitySummaries
 from tickloom.operators.ticks import usable_ticks
-from tickloom.plans.archives import extract_archives, fetch_and_land
+from tickloom.plans.archives import ArchiveBatch, extract_archives, fetch_and_land
 from tickloom.plans.backfill import run_backfill
 from tickloom.plans.daily import run_daily
-from tickloom.plans.scheduled import run_scheduled
+from tickloom.plans.scheduled import run_concurrently, run_scheduled
 from tickloom.plans.stage import REJECTION_REPORT, reload_stage
-from tickloom.plans.ticks import FAILURE_REPORT, export_bar_files, load_tick_files, store_ticks
+from tickloom.plans.ticks import FAILURE_REPORT, export_bar_files, load_tick_files, quarantine_lines, store_ticks
+from tickloom.quality.history import reconcile
 from tickloom.schemas import ARCHIVES_SCHEMA, RAW_TICKS_SCHEMA
 from tickloom.sources.bar_files import HEADER
 from tickloom.sources.tables import INPUT_SCHEMAS
@@ -121,6 +125,43 @@ def test_repeating_the_scheduled_runs_adds_nothing_and_reports_the_same(spark, w
         assert closes(warehouse) == [1, 2, 2]
 
 
+@pytest.mark.parametrize("carry_out", [run_scheduled, run_concurrently])
+def test_a_reused_run_id_counts_only_its_own_rows_and_reads_only_its_dates(spark, warehouse, archives, carry_out):
+    carry_out(warehouse, runs_of(spark, (1, MONDAY), (1, TUESDAY)), archives)
+    # Reading this deliberately corrupted date would fail.
+    Path(warehouse.history.path, "bar_date=2020-01-01").mkdir()
+    Path(warehouse.history.path, "bar_date=2020-01-01", "part-0.parquet").write_bytes(b"unreadable")
+    later = runs_of(spark, (1, WEDNESDAY), (1, TUESDAY)).withColumn("started_at", F.expr("started_at + INTERVAL 1 DAY"))
+    report = carry_out(warehouse, later, archives).orderBy("run_id").select("status", "added_rows")
+    assert report.collect() == [("not_found", 0), ("loaded", 0)]
+
+
+def test_a_stopped_backfill_keeps_the_steps_it_has_finished(warehouse, archives, monkeypatch):
+    replace = warehouse.stage.replace
+
+    def replace_only_once(bars):
+        replace(bars)
+        monkeypatch.setattr(warehouse.stage, "replace", stop)
+
+    monkeypatch.setattr(warehouse.stage, "replace", replace_only_once)
+    with pytest.raises(Stopped):
+        run_backfill(warehouse, archives, days_per_step=1)
+    assert closes(warehouse) == [1, 1] and warehouse.ledger.read().count() == 1
+
+    monkeypatch.undo()
+    failed = run_backfill(warehouse, archives, days_per_step=1)
+    assert sorted(archive.archive_id for archive in failed.collect()) == [3, 4]
+    assert closes(warehouse) == [1, 1, 2] and warehouse.stage.read().first().trade_date == TUESDAY
+
+
+def test_lines_read_before_an_archive_proves_damaged_count_for_nothing(spark, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.archives.PIECE_BYTES", 16)
+    content = zipped({"Daily_2024_03_11.csv": tick_file([trade("090000", "1"), trade("0", "1")]) + b"\xff"})
+    batch = ArchiveBatch(frame(spark, [archive_row(1, 1, MONDAY, content)], ARCHIVES_SCHEMA))
+    assert [archive.reason for archive in batch.failed().collect()] == ["bad_encoding"]
+    assert batch.bars().collect() == batch.dates == []
+
+
 def test_fetching_from_a_site_replaces_only_the_requested_day(spark, warehouse, tmp_path):
     site = tmp_path / "site" / "1"
     site.mkdir(parents=True)
@@ -141,7 +182,8 @@ def test_fetching_from_a_site_replaces_only_the_requested_day(spark, warehouse,
 def test_extraction_stores_the_members_and_names_unreadable_archives(spark, warehouse, archives, monkeypatch):
     monkeypatch.setattr("tickloom.sources.archives.PIECE_BYTES", 16)
     extract_archives(warehouse, archives)
-    pieces = spark.read.parquet(f"{warehouse.root}/members").where("archive_id = 1").orderBy("piece_no").collect()
+    pieces = spark.read.parquet(f"{warehouse.root}/members").where("archive_id = 1 AND piece_no >= 0")
+    pieces = pieces.orderBy("piece_no").collect()
     assert b"".join(piece.content for piece in pieces) == tick_file([trade("090000", "1"), trade("090100", "1")])
     assert [row.archive_id for row in warehouse.read_report("unreadable_archives").collect()] == [4]
 
@@ -151,7 +193,9 @@ def test_exporting_a_day_again_replaces_only_its_bar_file(spark, warehouse):
     export_bar_files(warehouse, lines_of(spark, files))
     assert warehouse.read_report(FAILURE_REPORT).collect() == [(WEDNESDAY, "Daily_2024_03_13.csv", 1, "bad_time")]
 
-    export_bar_files(warehouse, lines_of(spark, {TUESDAY: [trade("090000", "NA")]}))
+    # Monday now fails, which leaves its earlier file as it is.
+    failed = export_bar_files(warehouse, lines_of(spark, {MONDAY: [trade("0", "5")], TUESDAY: [trade("090000", "NA")]}))
+    assert [file.trade_date for file in failed.collect()] == [MONDAY]
     assert {name: content.decode().splitlines()[1:] for name, content in files_in(warehouse.bar_files).items()} == {
         "futures_1min_2024_03_11.csv": ["2024-03-11 09:00:00,A,202403,1.0,1.0,1.0,1.0,1"],
         "futures_1min_2024_03_12.csv": ["2024-03-11 09:00:00,A,202403,,,,,1"],
@@ -167,9 +211,41 @@ def test_loading_a_corrected_trade_file_changes_no_stored_bar(spark, warehouse):
 
 def test_storing_a_day_of_ticks_again_leaves_other_days_alone(spark, tmp_path):
     both = {MONDAY: [trade("090000", "1")], TUESDAY: [trade("090000", "2"), trade("090000", "2")]}
-    store_ticks(usable_ticks(lines_of(spark, both)), str(tmp_path))
-    stored = store_ticks(usable_ticks(lines_of(spark, {TUESDAY: [trade("090000", "3")]})), str(tmp_path))
+    store_ticks(lines_of(spark, both), str(tmp_path))
+    stored = store_ticks(lines_of(spark, {TUESDAY: [trade("090000", "3")]}), str(tmp_path))
     assert sorted(stored.select("trade_date", "sort_no", "price").collect()) == [(MONDAY, 1, 1), (TUESDAY, 1, 3)]
+    stored = store_ticks(lines_of(spark, {MONDAY: [trade("NA", "1")]}), str(tmp_path))
+    assert stored.select("trade_date", "price").collect() == [(TUESDAY, 3)]
+
+
+def test_the_files_of_a_day_that_was_cut_hold_ascending_disjoint_ranges(spark, tmp_path, as_at_scale):
+    lines = [f"20240311,C{number * 7 % 11},202403,090000,1,1,-,-," for number in range(900)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store_ticks(lines_of(spark, {MONDAY: lines, TUESDAY: lines[:5]}), str(tmp_path))
+    files = sorted(tmp_path.glob(f"trade_date={MONDAY}/*.parquet"))
+    assert len(files) > 3
+    assert [number for file in files for number in pq.read_table(file)["sort_no"].to_pylist()] == list(range(1, 901))
+
+
+def test_a_corrected_day_leaves_the_quarantine(spark, tmp_path):
+    quarantine_lines(lines_of(spark, {MONDAY: [trade("256199", "1")], TUESDAY: [trade("090000", "-")]}), str(tmp_path))
+    remaining = quarantine_lines(lines_of(spark, {MONDAY: [trade("090000", "1")]}), str(tmp_path))
+    assert remaining.select("trade_date", "reason").collect() == [(TUESDAY, "bad_price")]
+
+
+def test_a_day_without_prices_replaces_its_earlier_summary(spark, tmp_path):
+    summaries = ActivitySummaries(spark, str(tmp_path))
+    summaries.store_days(usable_ticks(lines_of(spark, dict.fromkeys([MONDAY, TUESDAY], [trade("090000", "1")]))))
+    summaries.store_days(usable_ticks(lines_of(spark, {MONDAY: [trade("090000", "NA")]})))
+    assert summaries.table.read().select("trade_date").collect() == [(TUESDAY,)]
+
+
+def test_after_a_load_reconciliation_asks_for_nothing_and_names_the_refused_file(spark, warehouse):
+    malformed = [trade("090000", "9"), trade("090100", "9", "2.0")]
+    lines = lines_of(spark, {MONDAY: malformed, TUESDAY: [trade("090000", "1")]})
+    load_tick_files(warehouse, lines)
+    report = reconcile(lines, warehouse.history.read()).select("trade_date", "rebuilt_bars", "remedy", "reason")
+    assert sorted(report.collect()) == [(MONDAY, 0, "refused", "bad_volume"), (TUESDAY, 1, "none", None)]
 
 
 def test_stage_reload_reads_quoted_fields_and_reports_rejected_files(spark, warehouse):

@@ -1,4 +1,4 @@
-"""The history, its lock, the stream tables and the database, under concurrent writers and stops."""
+"""The history, its lock and the stream tables, under concurrent writers and stops."""
 
 import os
 import shutil
@@ -9,15 +9,13 @@ from pathlib import Path
 import pytest
 
 from tests.support import MINUTE, Stopped, at, day, frame, stop
+from tickloom.filesystem import SharedPath
 from tickloom.plans.history import describe_dates
-from tickloom.plans.stage import publish_to_database
 from tickloom.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
 from tickloom.stores.batches import RevisedTable
-from tickloom.stores.database import Database, embedded_database_url
 from tickloom.stores.history import History, fingerprint
-from tickloom.stores.lock import writer_lock
+from tickloom.stores.lock import LeaseLost, writer_lock
 from tickloom.stores.parquet_table import ParquetTable
-from tickloom.stores.stage import STAGE_SCHEMA
 
 MIDNIGHT = at("2024-03-10 00:00")
 
@@ -133,12 +131,55 @@ def test_the_lock_of_a_crashed_writer_expires(spark, tmp_path):
         assert abandoned.exists()
 
 
+def fail_renewals(monkeypatch, count: int) -> None:
+    """Make the next `count` renewals of any ticket fail."""
+    touch, failures = SharedPath.touch, iter(range(count))
+
+    def unreliable_touch(path):
+        if path.exists() and next(failures, None) is not None:
+            raise OSError("made-up outage")
+        touch(path)
+
+    monkeypatch.setattr(SharedPath, "touch", unreliable_touch)
+
+
+def test_one_failed_renewal_admits_no_second_writer(spark, tmp_path, monkeypatch, caplog):
+    fail_renewals(monkeypatch, 1)
+    with writer_lock(spark, str(tmp_path), lease_seconds=3):
+        with pytest.raises(TimeoutError), writer_lock(spark, str(tmp_path), lease_seconds=3, timeout_seconds=3.5):
+            pass
+    assert "will be tried again" in caplog.text
+
+
+def test_a_writer_that_lost_its_lease_commits_nothing(spark, history, monkeypatch):
+    move_files = SharedPath.move_files_into
+
+    def move_after_a_rival(*arguments):
+        with writer_lock(spark, f"{history.path}/_writers", lease_seconds=5):
+            pass
+        move_files(*arguments)
+
+    fail_renewals(monkeypatch, 1000)
+    monkeypatch.setattr(SharedPath, "move_files_into", move_after_a_rival)
+    with pytest.raises(LeaseLost):
+        History(spark, history.path, lease_seconds=5).append_new(bars(spark, bar(0, 1.0)))
+    assert stored(history.read()) == []
+
+
+def test_losing_the_lease_cancels_a_running_job(spark, tmp_path, monkeypatch):
+    fail_renewals(monkeypatch, 1000)
+    with pytest.raises(LeaseLost) as raised, writer_lock(spark, str(tmp_path), lease_seconds=1):
+        spark.range(0, 10**11, 1, 1).selectExpr("max(hash(id))").collect()
+    assert "cancelled" in str(raised.value.__context__)
+
+
 def test_revised_table_across_snapshots_replays_and_deletions(spark, tmp_path, monkeypatch):
-    table = RevisedTable(spark, str(tmp_path), "key BIGINT, value BIGINT", ["key"], snapshot_every=2)
+    date = day("2024-03-11")
+    table = RevisedTable(spark, str(tmp_path), "key BIGINT, value BIGINT", ["key"], f"DATE '{date}'", snapshot_every=2)
 
     def revise(batch_id, *rows):
         revisions = frame(spark, rows, "key BIGINT, value BIGINT")
-        table.revise(revisions.selectExpr("*", "value IS NULL AS deleted"), batch_id)
+        table.revise(revisions.selectExpr("*", "value IS NULL AS deleted"), batch_id, [date])
 
     revise(0, (1, 10), (2, 20), (3, 30))
     revise(1, (1, 11), (2, None))
@@ -148,36 +189,6 @@ def test_revised_table_across_snapshots_replays_and_deletions(spark, tmp_path, m
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr("tickloom.filesystem.SharedPath.touch", stop)
         revise(3, (3, 33))
-    for expired in (0, 1):
-        shutil.rmtree(tmp_path / f"batch_id={expired}")
+    for expired in sorted(tmp_path.glob("day=*/revision=*"))[:2]:
+        shutil.rmtree(expired)
     assert dict(table.read().collect()) == {1: 11, 3: 30, 4: 40}
-
-
-def staged(spark, *rows):
-    return frame(spark, [(1, None, None, MIDNIGHT.date(), *row[:2], "202403", *row[2:]) for row in rows], STAGE_SCHEMA)
-
-
-def test_database_loads_replace_the_stage_and_keep_stored_bars(spark):
-    database = Database(spark, embedded_database_url(spark))
-    database.create_missing_tables()
-    definition = spark.read.jdbc(database.url, database.stage_table).schema
-    publish_to_database(database, staged(spark, bar(0, None), bar(150, 0.1 + 0.2)))
-    publish_to_database(database, staged(spark, bar(0, 2.0), bar(0, 2.0, "a")))
-    assert stored(database.read_history()) == [bar(0, None), bar(0, 2.0, "a"), bar(150, 0.1 + 0.2)]
-    assert stored(database.read_stage()) == [bar(0, 2.0), bar(0, 2.0, "a")]
-    assert spark.read.jdbc(database.url, database.stage_table).schema == definition
-
-
-def test_a_key_that_another_load_inserts_meanwhile_is_no_error(spark, monkeypatch):
-    url = embedded_database_url(spark)
-    database, rival = Database(spark, url), Database(spark, url)
-    database.create_missing_tables()
-    write = database._write
-
-    def write_after_the_rival(*arguments):
-        rival.insert_new(bars(spark, bar(0, 1.0)))
-        write(*arguments)
-
-    monkeypatch.setattr(database, "_write", write_after_the_rival)
-    database.insert_new(bars(spark, bar(0, 2.0), bar(1, 2.0)))
-    assert stored(database.read_history()) == [bar(0, 1.0), bar(1, 2.0)]

@@ -1,12 +1,16 @@
 """Streams give the same tables whatever the arrival order, and when a batch is repeated after a crash."""
 
+import datetime
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import history_after, open_archive
-from tests.support import Stopped, assert_same_rows, at, day, frame, run_sql, table_rows
+from tests.support import Stopped, assert_same_rows, at, day, frame, run_sql, session_settings, table_rows
 from tickloom.plain_sql import plain_sql
-from tickloom.schemas import RAW_TICKS_SCHEMA
+from tickloom.schemas import BARS_SCHEMA, HISTORY_SCHEMA, RAW_TICKS_SCHEMA
+from tickloom.settings import TRIGGER_BYTES
 from tickloom.sources.tables import read_table
 from tickloom.stores.history import History
 from tickloom.streaming.aggregates import LastTradeBoard, PriceAlerts, SlidingVolume
@@ -56,7 +60,7 @@ def test_random_arrival_order_and_a_crash(spark, awkward_market, tmp_path, job_t
 def test_alerts_are_raised_once_also_when_closes_are_too_large_to_broadcast(spark, awkward_market, tmp_path):
     def new_job():
         history = read_table(spark, awkward_market, "txn_history")
-        return PriceAlerts(spark, str(tmp_path / "job"), history, max_broadcast_bytes=0)
+        return PriceAlerts(spark, str(tmp_path / "job"), lambda: history, max_broadcast_bytes=0)
 
     job = run_with_a_crash(new_job, read_table(spark, awkward_market, "raw_ticks"), "hash(*) > 0", tmp_path / "inbox")
     assert_same_rows(job.result(), run_sql(awkward_market, plain_sql("stream_price_alerts")))
@@ -68,7 +72,7 @@ def test_closed_bars_and_late_ticks_account_for_every_tick_after_a_crash(spark,
     folder = str(tmp_path / "job")
     job = run_with_a_crash(lambda: ClosedBars(spark, folder), lines, f"seq < {middle}", tmp_path / "inbox")
     published_early = job.result().count()
-    job.close_all()
+    job.close_through(datetime.date.max)
 
     expected = run_sql(awkward_market, plain_sql("stream_closed_bars"))
     assert_same_rows(job.result(), expected)
@@ -98,3 +102,72 @@ def test_a_late_tick_joins_two_spells(spark, tmp_path):
         (at("2024-03-11 09:00"), at("2024-03-11 09:10"), 3),
         (at("2024-03-11 09:15:01"), at("2024-03-11 09:15:01"), 1),
     ]
+
+
+def lines_at(spark, *times: str, price: str = "100"):
+    """Made-up trade lines, each in the file of its own date."""
+    rows = [
+        (seq, time.date(), f"{time:%Y%m%d}", "A", "202403", f"{time:%H%M%S}", price, "1", "-", "-", "")
+        for seq, time in enumerate(map(at, times))
+    ]
+    return frame(spark, rows, RAW_TICKS_SCHEMA)
+
+
+def test_a_spell_runs_across_several_midnights(spark, tmp_path):
+    start = at("2024-03-10 23:58")
+    times = [str(start + datetime.timedelta(minutes=minutes)) for minutes in (-20, *range(0, 1450, 5))]
+    job = TradingSpells(spark, str(tmp_path))
+    job.store(job.transform(lines_at(spark, *times)), 0)
+    assert sorted(job.result().select("first_dt", "last_dt", "ticks").collect()) == [
+        (at(times[0]), at(times[0]), 1),
+        (start, at("2024-03-12 00:03"), 290),
+    ]
+
+
+@pytest.mark.parametrize("job_type", [LiveBars, ClosedBars, SlidingVolume, TradingSpells, LiveFrontMonth])
+def test_a_late_row_touches_only_its_own_day_even_when_that_is_compacted(spark, tmp_path, job_type):
+    job = job_type(spark, str(tmp_path))
+    table = job.open_minutes if job_type is ClosedBars else job.table
+    table.snapshot_every = 2
+
+    def deliver(batch_id, *times):
+        bars = [(at(time).date(), at(time), "A", "202403", 1.0, 1.0, 1.0, 1.0, 1) for time in times]
+        rows = frame(spark, bars, BARS_SCHEMA) if job_type is LiveFrontMonth else lines_at(spark, *times)
+        job.store(job.transform(rows), batch_id)
+
+    def other_days():
+        return {file: file.read_bytes() for file in Path(table.path).rglob("*.parquet") if "01-07/" not in str(file)}
+
+    deliver(0, *[f"2024-01-{number:02} 09:00" for number in range(1, 31)])
+    # Reading any other day would fail on these deliberately corrupted files.
+    originals = other_days()
+    for file in originals:
+        file.write_bytes(b"unreadable")
+    deliver(1, "2024-01-07 09:01")
+    deliver(2, "2024-01-07 09:02")
+    assert len(originals) == 29 and other_days() == dict.fromkeys(originals, b"unreadable")
+    assert [folder.parent.name for folder in Path(table.path).glob("*/*-full")] == ["day=2024-01-07"]
+
+    for file, content in originals.items():
+        file.write_bytes(content)
+    assert table.read().selectExpr("sum(volume)").first()[0] == 32 * (3 if job_type is SlidingVolume else 1)
+
+
+def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path):
+    for minute in range(3):
+        lines_at(spark, f"2024-03-11 09:0{minute}").coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
+    job = LastTradeBoard(spark, str(tmp_path / "job"))
+    with session_settings(spark, {TRIGGER_BYTES.name: "1"}):
+        query = job.start(str(tmp_path / "inbox"))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
+    assert job.result().first().ticks == 3
+
+
+def test_a_running_alert_job_sees_closes_that_are_loaded_later(spark, tmp_path):
+    history = History(spark, str(tmp_path / "history"))
+    job = PriceAlerts(spark, str(tmp_path / "job"), history.read, refresh_seconds=0)
+    for batch_id, (date, close) in enumerate([(11, 100.0), (12, 200.0)]):
+        history.append_new(frame(spark, [(at(f"2024-03-{date} 13:00"), "A", *[close] * 4, 1)], HISTORY_SCHEMA))
+        job.store(lines_at(spark, f"2024-03-{date + 1} 09:00", price="150"), batch_id)
+    assert sorted(job.result().select("reference_close", "direction").collect()) == [(100, "up"), (200, "down")]

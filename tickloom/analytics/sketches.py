@@ -33,7 +33,7 @@ class ActivitySummaries:
                 F.theta_sketch_agg(F.xxhash64("txn_dt"), SKETCH_BITS).alias("active_seconds"),
             )
         )
-        self.table.replace_partitions(summaries)
+        self.table.replace_partitions_of(ticks, summaries)
 
     def estimates(self) -> DataFrame:
         """Each commodity's figures per stored day and for `all` of them, from the summaries alone."""

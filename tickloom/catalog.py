@@ -17,7 +17,8 @@ def _find_queries() -> Iterator[tuple[str, Query]]:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
                 parameters = list(inspect.signature(function).parameters)
-                if function.__module__ == found.name and parameters[:2] == ["spark", "data_dir"]:
+                is_own = function.__module__ == found.name and not name.startswith("_")
+                if is_own and parameters[:2] == ["spark", "data_dir"]:
                     yield name, function
 
 

@@ -1,4 +1,4 @@
-"""Run the loads, streams and queries from the command line."""
+"""Run the loads, streams and queries from the command line. A load that leaves out a faulty file exits with 1."""
 
 import argparse
 import datetime
@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame
 from tickloom.catalog import QUERIES
 from tickloom.plans.backfill import run_backfill
 from tickloom.plans.daily import run_daily
+from tickloom.plans.database import load_archives_into_database
 from tickloom.plans.history import restate_history
 from tickloom.plans.runs import requests_between
 from tickloom.plans.scheduled import run_concurrently, run_scheduled
-from tickloom.plans.stage import publish_to_database
+from tickloom.plans.stage import load_bar_folder
 from tickloom.plans.ticks import load_tick_files
 from tickloom.session import build_session
 from tickloom.sources.publishers import PublishedCopies, publisher_at
 from tickloom.sources.tick_files import read_tick_files
 from tickloom.stores.database import Database
+from tickloom.stores.stage import LOAD_ORDER
 from tickloom.stores.warehouse import Warehouse
 from tickloom.streaming.aggregates import LastTradeBoard, PriceAlerts, SlidingVolume
 from tickloom.streaming.bars import ClosedBars, LiveBars
@@ -34,7 +36,7 @@ STREAMS = {
     "landing": lambda warehouse, folder: LandingLoader(warehouse.spark, folder, warehouse.history),
     "last-trade": lambda warehouse, folder: LastTradeBoard(warehouse.spark, folder),
     "minute-bars": lambda warehouse, folder: LiveBars(warehouse.spark, folder),
-    "price-alerts": lambda warehouse, folder: PriceAlerts(warehouse.spark, folder, warehouse.history.read()),
+    "price-alerts": lambda warehouse, folder: PriceAlerts(warehouse.spark, folder, warehouse.history.read),
     "sliding-volume": lambda warehouse, folder: SlidingVolume(warehouse.spark, folder),
     "spells": lambda warehouse, folder: TradingSpells(warehouse.spark, folder),
 }
@@ -54,17 +56,36 @@ def _archives(options: argparse.Namespace, first: datetime.date | None, last: da
     return publisher.fetch(requests_between(spark, options.feeds, first, last))
 
 
+def _database(options: argparse.Namespace) -> Database:
+    return Database(build_session(), options.url, None, options.stage_table, options.history_table)
+
+
+def _exit_on(failures: DataFrame, options: argparse.Namespace) -> None:
+    """Let a scheduler see that something was left out, now that everything else is loaded."""
+    if count := failures.count():
+        raise SystemExit(f"{count} of the inputs failed and the rest was loaded; see {options.warehouse}/reports")
+
+
 def _daily(options: argparse.Namespace) -> None:
-    """Load one day's archives into bar files, the stage and the history."""
+    """Load one day's archives into bar files, the stage and the history, and with --url into a database as well."""
     run_date = options.run_date
     if instant := options.instant:
         run_date = instant.replace(tzinfo=instant.tzinfo or datetime.UTC).astimezone(ZoneInfo(options.zone)).date()
-    run_daily(_warehouse(options), _archives(options, run_date, run_date), run_date)
+    archives, database = _archives(options, run_date, run_date), _database(options) if options.url else None
+    _exit_on(run_daily(_warehouse(options), archives, run_date, database), options)
 
 
 def _backfill(options: argparse.Namespace) -> None:
     """Load a range of days in one job that can be resumed."""
-    run_backfill(_warehouse(options), _archives(options, options.first, options.last), options.first, options.last)
+    archives = _archives(options, options.first, options.last)
+    _exit_on(run_backfill(_warehouse(options), archives, options.first, options.last), options)
+
+
+def _archives_to_database(options: argparse.Namespace) -> None:
+    """Carry a range of days from their archives through bar files into a relational database."""
+    days = options.first, options.last
+    failed = load_archives_into_database(_warehouse(options), _database(options), _archives(options, *days), *days)
+    _exit_on(failed, options)
 
 
 def _runs(options: argparse.Namespace) -> None:
@@ -72,23 +93,29 @@ def _runs(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     runs, archives = warehouse.spark.read.parquet(options.runs), warehouse.spark.read.parquet(options.archives)
     if options.overlap:
-        run_concurrently(warehouse, runs, archives, options.overlap)
+        report = run_concurrently(warehouse, runs, archives, options.overlap)
     else:
-        run_scheduled(warehouse, runs, archives)
+        report = run_scheduled(warehouse, runs, archives)
+    _exit_on(report.where("status != 'loaded'"), options)
 
 
 def _load_csv(options: argparse.Namespace) -> None:
     """Load a folder of extracted trade files into the stage and the history."""
     warehouse = _warehouse(options)
-    load_tick_files(warehouse, read_tick_files(warehouse.spark, options.folder).withColumnRenamed("line_no", "seq"))
+    lines = read_tick_files(warehouse.spark, options.folder).withColumnRenamed("line_no", "seq")
+    _exit_on(load_tick_files(warehouse, lines), options)
+
+
+def _load_bars(options: argparse.Namespace) -> None:
+    """Load a folder of bar files into the stage and the history."""
+    _exit_on(load_bar_folder(_warehouse(options), options.folder, options.dates), options)
 
 
 def _to_database(options: argparse.Namespace) -> None:
     """Send the latest load's bars to the stage and history tables of a relational database."""
     warehouse = _warehouse(options)
-    database = Database(warehouse.spark, options.url, None, options.stage_table, options.history_table)
     with warehouse.stage.reserved():
-        publish_to_database(database, warehouse.stage.read())
+        _database(options).load(warehouse.stage.read(), LOAD_ORDER)
 
 
 def _restate(options: argparse.Namespace) -> None:
@@ -104,8 +131,12 @@ def _compact(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder: ZIP archives for `landing`, otherwise Parquet."""
+    if options.close_through and options.job != "closed-bars":
+        raise SystemExit("only closed-bars has days to close")
     job = STREAMS[options.job](_warehouse(options), f"{options.warehouse}/streams/{options.job}")
     job.start(options.inbox, options.every).awaitTermination()
+    if options.close_through:
+        job.close_through(options.close_through)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -138,16 +169,23 @@ def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", required=True, help="Parquet table of archives, or a URL with {file_name}")
     source.add_argument("--feeds", type=int, nargs="+", default=[1], help="the values of {feed_id} in that URL")
-
-    daily = command("daily", _daily, warehouse, source)
+    days = argparse.ArgumentParser(add_help=False)
+    days.add_argument("--first", type=date)
+    days.add_argument("--last", type=date)
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--stage-table", default="txn_stage")
+    tables.add_argument("--history-table", default="txn_history")
+
+    daily = command("daily", _daily, warehouse, source, tables)
+    daily.add_argument("--url", help="JDBC address")
     day = daily.add_mutually_exclusive_group(required=True)
     day.add_argument("--run-date", type=date)
     day.add_argument("--instant", type=datetime.datetime.fromisoformat, help="a scheduler's logical time, in UTC")
     daily.add_argument("--zone", default="UTC", help="the time zone in which --instant names a day")
 
-    backfill = command("backfill", _backfill, warehouse, source)
-    backfill.add_argument("--first", type=date)
-    backfill.add_argument("--last", type=date)
+    command("backfill", _backfill, warehouse, source, days)
+    from_archives = command("archives-to-database", _archives_to_database, warehouse, source, days, tables)
+    from_archives.add_argument("--url", required=True, help="JDBC address")
 
     runs = command("runs", _runs, warehouse)
     runs.add_argument("--runs", required=True, help="Parquet table of requested runs")
@@ -155,11 +193,11 @@ def _parser() -> argparse.ArgumentParser:
     runs.add_argument("--overlap", type=int, help="run this many days at a time instead of all in one job")
 
     command("load-csv", _load_csv, warehouse).add_argument("--folder", required=True)
+    load_bars = command("load-bars", _load_bars, warehouse)
+    load_bars.add_argument("--folder", required=True)
+    load_bars.add_argument("--dates", type=date, nargs="+", help="by default all")
 
-    to_database = command("to-database", _to_database, warehouse)
-    to_database.add_argument("--url", required=True, help="JDBC address")
-    to_database.add_argument("--stage-table", default="txn_stage")
-    to_database.add_argument("--history-table", default="txn_history")
+    command("to-database", _to_database, warehouse, tables).add_argument("--url", required=True, help="JDBC address")
 
     command("restate", _restate, warehouse).add_argument("--bars", required=True, help="Parquet table of bars")
     command("compact", _compact, warehouse).add_argument("--dates", type=date, nargs="+", help="by default all")
@@ -167,7 +205,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, warehouse)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True)
-    stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    ending.add_argument("--close-through", type=date, help="then publish the last bars of the days up to this one")
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")

@@ -3,7 +3,7 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -17,7 +17,8 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "SharedPath":
@@ -51,6 +52,18 @@ class SharedPath:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self.location} to {target.location}")
 
+    def move_files_into(self, target: "SharedPath", glob: str, before_each: Callable[[], None]) -> None:
+        """Move the files below this folder that match `glob` to the same places below `target`."""
+        root = f"{self.qualified()}/"
+        escaped_root = re.sub(r"[][{}*?\\]", r"\\\g<0>", root)
+        for entry in self._files.globStatus(self._new_path(escaped_root + glob)):
+            source = entry.getPath()
+            destination = self._new_path(f"{target.location}/{source.toString().removeprefix(root)}")
+            self._files.mkdirs(destination.getParent())
+            before_each()
+            if not self._files.rename(source, destination):
+                raise OSError(f"cannot move {source} to {destination}")
+
     @contextmanager
     def temporary_child(self, keep_on_error: bool = False) -> Iterator["SharedPath"]:
         """A new, uniquely named location in this folder, removed again when the block ends."""

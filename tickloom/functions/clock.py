@@ -4,7 +4,9 @@
 Interval arithmetic from a fixed origin does not.
 """
 
-from pyspark.sql import Column
+import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTES_PER_DAY = 24 * 60
@@ -38,3 +40,8 @@ def period_start(time: str, minutes: int | str) -> Column:
 def calendar_date(time: str) -> Column:
     """The date on the wall calendar, which during a night session is not the trade date."""
     return F.expr(f"CAST({time} AS DATE)")
+
+
+def dates_in(rows: DataFrame, time: str) -> list[datetime.date]:
+    """The calendar dates on which `time` falls, in order: one value per day, however many rows there are."""
+    return sorted(date for (date,) in rows.select(calendar_date(time)).distinct().dropna().collect())

@@ -23,3 +23,8 @@ def date_in_name(file_name: str) -> Column:
 def in_feed_folder(name: Column) -> Column:
     """A path below the row's feed folder, which Spark's readers turn back into a `feed_id` column."""
     return F.concat(F.expr("'feed_id=' || CAST(feed_id AS STRING) || '/'"), name)
+
+
+def feed_in_path(path: str) -> Column:
+    """The feed whose folder holds the file at `path`; null if it lies in no such folder."""
+    return F.regexp_extract(path, "/feed_id=(-?[0-9]+)/[^/]*$", 1).try_cast("bigint")

@@ -69,12 +69,18 @@ def fill_gaps(bars: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
         "volume",
         F.lead("datetime").over(in_time).alias("next_dt"),
     )
-    # A gap expands a day at a time, so a mistyped year cannot build an array too large for memory.
-    days = "sequence(0, (last_minute - datetime) div INTERVAL 1 DAY)"
+    # A gap expands a day at a time, and its days after the first are dealt to all cores, so a mistyped year makes
+    # neither a huge array nor a long task. Both branches read the window's one shuffle.
+    spans = carried.selectExpr("*", "coalesce(next_dt - INTERVAL 1 MINUTE, datetime) AS last_minute")
+    later_days = (
+        spans.where("last_minute >= datetime + INTERVAL 1 DAY")
+        .selectExpr("*", "explode(sequence(1, (last_minute - datetime) div INTERVAL 1 DAY)) AS day_no")
+        .repartition(bars.sparkSession.sparkContext.defaultParallelism, *series, "day_no")
+    )
     minutes = "sequence(day_start, least(day_start + INTERVAL '23:59' HOUR TO MINUTE, last_minute), INTERVAL 1 MINUTE)"
     return (
-        carried.selectExpr("*", "coalesce(next_dt - INTERVAL 1 MINUTE, datetime) AS last_minute")
-        .selectExpr("*", f"explode({days}) AS day_no")
+        spans.selectExpr("*", "0L AS day_no")
+        .unionByName(later_days)
         .selectExpr("*", "datetime + INTERVAL 1 DAY * day_no AS day_start")
         .selectExpr("*", f"explode({minutes}) AS minute")
         .selectExpr(

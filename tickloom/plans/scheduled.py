@@ -2,7 +2,7 @@
 
 import datetime
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.filesystem import SharedPath
+from tickloom.functions.clock import dates_in
 from tickloom.functions.expiries import is_monthly
 from tickloom.operators.keyed import first_per_key, lookup_table
 from tickloom.plans.archives import ArchiveBatch
 from tickloom.plans.runs import assign_archives, resolve_runs
-from tickloom.schemas import HISTORY_KEY
+from tickloom.schemas import ARCHIVES_SCHEMA, HISTORY_KEY
 from tickloom.sources.tables import read_table
 from tickloom.stores.parquet_table import ParquetTable
 from tickloom.stores.stage import STAGE_SCHEMA
@@ -23,7 +24,8 @@ from tickloom.workspace import materialize
 
 MAX_ACTIVE_RUNS = 16
 RUN_ORDER = ["started_at", "run_id"]
-_RUN_NAME = "concat('run ', run_id) AS loaded_by"
+# Another table of runs may use the same ids, so a run is known in the history by its start as well.
+_RUN_NAME = "concat('run ', run_id, ' started at ', started_at) AS loaded_by"
 
 
 class _Schedule:
@@ -39,16 +41,16 @@ class _Schedule:
         self._first_reads = lookup_table(first_per_key(self._reading, ["archive_id"], RUN_ORDER))
 
     def dates_with_archives(self) -> list[datetime.date]:
-        return sorted(row.run_date for row in self._reading.select("run_date").distinct().collect())
+        return dates_in(self._reading, "run_date")
 
-    def unpack(self, archives: DataFrame) -> ArchiveBatch:
-        return ArchiveBatch(archives.join(self._first_reads, "archive_id", "left_semi"))
+    def wanted(self, archives: DataFrame) -> DataFrame:
+        return archives.join(self._first_reads, "archive_id", "left_semi")
 
-    def publish(self, bars: DataFrame, run_order: Sequence[str]) -> None:
+    def publish(self, bars: DataFrame, bar_dates: Iterable[datetime.date], run_order: Sequence[str]) -> None:
         offers = bars.where(is_monthly()).join(self._first_reads, "archive_id").selectExpr("*", _RUN_NAME)
-        self.warehouse.history.append_new(offers, [*run_order, "expired_date"])
+        self.warehouse.history.append_new(offers, [*run_order, "expired_date"], bar_dates)
 
-    def report(self, bars: DataFrame, failed: DataFrame) -> DataFrame:
+    def report(self, bars: DataFrame, bar_dates: Iterable[datetime.date], failed: DataFrame) -> DataFrame:
         """Write each run's outcome. Added rows are counted in the history, so a repeated attempt reports the same."""
         counts = (
             bars.groupBy("archive_id", *HISTORY_KEY)
@@ -57,16 +59,16 @@ class _Schedule:
             .agg(F.sum("bars").alias("staged_rows"), F.count_if("offered").alias("offered_rows"))
         )
         added = (
-            self.warehouse.history.read()
+            self.warehouse.history.read(bar_dates)
             .where("loaded_by LIKE 'run %'")
-            .groupBy("loaded_by")
+            .groupBy("loaded_by", "archive_id")
             .agg(F.count("*").alias("added_rows"))
         )
         outcomes = (
             self.runs.selectExpr("*", _RUN_NAME)
             .join(failed.select("archive_id", "reason"), "archive_id", "left")
             .join(counts, "archive_id", "left")
-            .join(added, "loaded_by", "left")
+            .join(added, ["loaded_by", "archive_id"], "left")
             .selectExpr(
                 "run_id",
                 "feed_id",
@@ -84,12 +86,12 @@ class _Schedule:
 def run_scheduled(warehouse: Warehouse, runs: DataFrame, archives: DataFrame) -> DataFrame:
     """Carry out all `runs` in one job, with the result of running them one by one in order of their start."""
     schedule = _Schedule(warehouse, runs, archives)
-    batch = schedule.unpack(archives)
+    batch = ArchiveBatch(schedule.wanted(archives))
     with warehouse.stage.reserved():
         warehouse.stage.replace(batch.bars())
         staged = warehouse.stage.read()
-        schedule.publish(staged, RUN_ORDER)
-        return schedule.report(staged, batch.failed())
+        schedule.publish(staged, batch.dates, RUN_ORDER)
+        return schedule.report(staged, batch.dates, batch.failed())
 
 
 def run_concurrently(
@@ -109,9 +111,14 @@ def run_concurrently(
     ):
         stages = ParquetTable(spark, f"{folder.location}/bars", STAGE_SCHEMA, "trade_date")
         failures = ParquetTable(spark, f"{folder.location}/failed", LEDGER_SCHEMA, "trade_date")
+        # One scan hands every daily run its own archives.
+        inputs = ParquetTable(spark, f"{folder.location}/archives", ARCHIVES_SCHEMA, "trade_date")
+        inputs.replace(schedule.wanted(archives))
+        bar_dates: dict[datetime.date, list[datetime.date]] = {}
 
         def stage_day(run_date: datetime.date) -> datetime.date:
-            batch = schedule.unpack(archives.where(F.col("trade_date") == run_date))
+            batch = ArchiveBatch(inputs.read_partitions([run_date]))
+            bar_dates[run_date] = batch.dates
             failures.partition(run_date).replace(batch.failed())
             stages.partition(run_date).replace(batch.bars())
             return run_date
@@ -125,8 +132,9 @@ def run_concurrently(
             ready = [active.popleft().result()]
             while active and active[0].done():
                 ready.append(active.popleft().result())
-            schedule.publish(stages.read_partitions(ready), ["run_date", *RUN_ORDER])
-        return schedule.report(stages.read(), failures.read())
+            touched = set().union(*map(bar_dates.get, ready))
+            schedule.publish(stages.read_partitions(ready), touched, ["run_date", *RUN_ORDER])
+        return schedule.report(stages.read(), set().union(*bar_dates.values()), failures.read())
 
 
 def scheduled_runs_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,19 +7,22 @@ from tickloom.functions.file_names import BAR_FILE_NAME, TICK_FILE_NAME, dated_n
 from tickloom.operators.bars import gap_free_bars
 from tickloom.operators.ordered import Running, running
 from tickloom.operators.strict_bars import StrictBars
-from tickloom.operators.ticks import PARSED_FIELDS, is_malformed, parse_lines
-from tickloom.schemas import BAR_COLUMNS, CONTRACT, HISTORY_COLUMNS, MEASURES
+from tickloom.operators.ticks import PARSED_FIELDS, is_malformed, parse_lines, usable_ticks
+from tickloom.schemas import BAR_COLUMNS, CONTRACT, HISTORY_COLUMNS, MEASURES, TICK_COLUMNS
 from tickloom.sources.bar_files import read_bar_files, write_bar_files
 from tickloom.sources.tables import read_table, read_ticks
 from tickloom.stores.parquet_table import ParquetTable
 from tickloom.stores.warehouse import Warehouse
-from tickloom.workspace import new_folder
+from tickloom.workspace import new_folder, side_by_side
 
 FAILURE_REPORT = "failed_tick_files"
 
 
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Store the lines that cannot become ticks by day, untouched and with the reason, and return the whole table."""
+    """Store the lines that cannot become ticks by day, untouched and with the reason, and return the whole table.
+
+    Every day of `lines` is replaced, so a corrected day leaves the quarantine.
+    """
     # As in `usable_ticks`, a generator selects the lines so that they are parsed only once.
     faulty = (
         parse_lines(lines)
@@ -28,38 +31,55 @@ def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
         .withColumnRenamed("fault", "reason")
     )
     table = ParquetTable(lines.sparkSession, path, faulty.schema, "trade_date", ["seq"])
-    table.replace_partitions(faulty)
+    table.replace_partitions_of(lines, faulty)
     return table.read().select(faulty.columns)
 
 
-def store_ticks(ticks: DataFrame, path: str) -> DataFrame:
-    """Store whole days of ticks, numbered and sorted by contract and then file order, and return the whole table."""
+def store_ticks(lines: DataFrame, path: str) -> DataFrame:
+    """Replace the days of `lines` by their ticks, sorted by contract and then file order, and return the whole table.
+
+    A day's files hold ascending, disjoint ranges of `sort_no`, in the order of their names.
+    """
+    ticks = usable_ticks(lines).select(TICK_COLUMNS)
     numbered = running(ticks, ["trade_date"], [*CONTRACT, "seq"], sort_no=Running("sum", F.lit(1)))
     numbered = numbered.select("seq", "trade_date", "sort_no", "txn_dt", *CONTRACT, "price", "volume")
     table = ParquetTable(ticks.sparkSession, path, numbered.schema, "trade_date", ["sort_no"], rebalance=False)
-    table.replace_partitions(numbered)
+    table.replace_partitions_of(lines, numbered.repartitionByRange("trade_date", "sort_no"))
     return table.read().select(numbered.columns)
 
 
-def _validate(warehouse: Warehouse, lines: DataFrame) -> StrictBars:
-    strict = StrictBars(lines, ["trade_date"], dated_name(TICK_FILE_NAME, "trade_date"))
-    warehouse.report_failures(FAILURE_REPORT, strict.failed_files)
-    return strict
+def strict_file_bars(lines: DataFrame) -> StrictBars:
+    """The verdict on each day's trade file, and the bars of the sound ones."""
+    return StrictBars(lines, ["trade_date"], dated_name(TICK_FILE_NAME, "trade_date"))
+
 
+def export_bar_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Write one bar file per sound trade file, replacing that day's earlier one, and return the failed files.
 
-def export_bar_files(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Write one bar file per sound trade file, replacing that day's earlier one."""
-    strict = _validate(warehouse, lines)
+    A day that fails writes nothing. If it has a bar file from an earlier run, that stays: a bad delivery does not
+    destroy good output.
+    """
+    strict = strict_file_bars(lines)
+    failed = warehouse.report_failures(FAILURE_REPORT, strict.failed_files)
     sound_days = strict.of_sound_files(lines.select("trade_date").distinct())
     write_bar_files(strict.bars(), sound_days, dated_name(BAR_FILE_NAME, "trade_date"), warehouse.bar_files)
+    return failed
 
 
-def load_tick_files(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Stage the bars of all sound trade files and add their front-month bars to the history."""
-    bars = _validate(warehouse, lines).bars()
+def load_tick_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Stage the bars of all sound trade files, add their front month to the history and return the failed files."""
+    return _stage_and_publish(warehouse, strict_file_bars(lines))
+
+
+def _stage_and_publish(warehouse: Warehouse, strict: StrictBars) -> DataFrame:
     with warehouse.stage.reserved():
-        warehouse.stage.replace(bars)
-        warehouse.publish_stage("trade file load")
+        failed, _ = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.report_failures(FAILURE_REPORT, strict.failed_files),
+            lambda: warehouse.stage.replace(strict.bars()),
+        )
+        warehouse.publish_stage("trade file load", strict.dates)
+    return failed
 
 
 def tick_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +94,7 @@ def tick_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_store_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ticks as read back from a table by day in which each contract's ticks lie together."""
-    return store_ticks(read_ticks(spark, data_dir), new_folder(spark, "ticks"))
+    return store_ticks(read_table(spark, data_dir, "raw_ticks"), new_folder(spark, "ticks"))
 
 
 def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +112,10 @@ def ticks_to_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticks_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all sound trade files, and return the bars that this added to the history."""
-    warehouse = Warehouse.scratch(spark, read_table(spark, data_dir, "txn_history"))
-    load_tick_files(warehouse, read_table(spark, data_dir, "raw_ticks"))
+    warehouse, strict = side_by_side(
+        spark,
+        lambda: Warehouse.scratch(spark, read_table(spark, data_dir, "txn_history")),
+        lambda: strict_file_bars(read_table(spark, data_dir, "raw_ticks")),
+    )
+    _stage_and_publish(warehouse, strict)
     return warehouse.history.read().where("loaded_by IS NOT NULL").select(HISTORY_COLUMNS)

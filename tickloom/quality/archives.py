@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.file_names import ARCHIVE_NAME, dated_name
 from tickloom.operators.bars import fill_gaps
-from tickloom.operators.keyed import lookup_table
+from tickloom.operators.keyed import first_per_key, lookup_table
 from tickloom.operators.ticks import is_malformed, parse_lines
 from tickloom.plans.archives import ArchiveBatch
 from tickloom.schemas import CONTRACT, FEED_DAY, MEASURES
@@ -19,9 +19,10 @@ def validate_archives(archives: DataFrame) -> DataFrame:
     counts = lines.groupBy("archive_id", "container_fault").agg(
         F.count("*").alias("lines"), F.count_if(is_malformed() | F.isnotnull("read_fault")).alias("malformed")
     )
+    verdicts = first_per_key(counts, ["archive_id"], [F.asc_nulls_last("container_fault")])
     return (
         archives.select(ARCHIVE)
-        .join(counts, "archive_id", "left")
+        .join(verdicts, "archive_id", "left")
         .selectExpr(
             *ARCHIVE,
             "coalesce(container_fault, IF(malformed > 0, 'malformed', 'ok')) AS status",

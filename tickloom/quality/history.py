@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import calendar_date, minute_number
-from tickloom.functions.expiries import is_monthly
-from tickloom.operators.bars import gap_free_bars
 from tickloom.operators.front_month import history_offers
 from tickloom.operators.keyed import broadcast_if_small, lookup_table
 from tickloom.operators.ordered import Running, running
+from tickloom.plans.ticks import strict_file_bars
 from tickloom.schemas import HISTORY_KEY, MEASURES
-from tickloom.sources.tables import read_table, read_ticks
+from tickloom.sources.tables import read_table
 from tickloom.workspace import materialize
 
 
@@ -74,15 +73,17 @@ def find_stale_runs(history: DataFrame, min_bars: int = 5) -> DataFrame:
     )
 
 
-def reconcile(ticks: DataFrame, history: DataFrame) -> DataFrame:
-    """Per trade file and commodity, compare front-month bars rebuilt from the ticks with the stored ones.
+def reconcile(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Per trade file and commodity, compare front-month bars rebuilt as a load would with the stored ones.
 
     Since the first write wins, loading a file again cures missing bars but never differing ones; `remedy` says whether
-    it takes a `load`, a `restate` or `none`.
+    it takes a `load`, a `restate` or `none`. A malformed file gives no bars, and neither would help. It has one row
+    without a commodity, which says `refused` and has the `reason`.
     """
+    files = strict_file_bars(lines)
     stored = history.select(*HISTORY_KEY, F.struct(*MEASURES).alias("stored"))
-    return (
-        history_offers(gap_free_bars(ticks.where(is_monthly())))
+    compared = (
+        history_offers(files.bars())
         .join(stored.hint("merge"), HISTORY_KEY, "left")
         .groupBy("trade_date", "commodity_id")
         .agg(
@@ -94,11 +95,13 @@ def reconcile(ticks: DataFrame, history: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "IF(differing_bars > 0, 'restate', IF(missing_bars > 0, 'load', 'none')) AS remedy")
     )
+    refused = files.failed_files.selectExpr("trade_date", "'refused' AS remedy", "reason")
+    return compared.unionByName(refused, allowMissingColumns=True).fillna(0)
 
 
 def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which trade files the history lacks or contradicts."""
-    return reconcile(read_ticks(spark, data_dir), read_table(spark, data_dir, "txn_history"))
+    """Which trade files the history lacks or contradicts, and which no load would accept."""
+    return reconcile(read_table(spark, data_dir, "raw_ticks"), read_table(spark, data_dir, "txn_history"))
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams checkpoint in every batch, which would otherwise pile up in the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state stays off the heap, and a batch uploads only its changes to it.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

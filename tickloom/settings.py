@@ -19,3 +19,5 @@ BLOCK_ROWS = Setting("spark.tickloom.blockRows", 16_000)
 BROADCAST_ROWS = Setting("spark.tickloom.broadcastRows", 500_000)
 # The number of commodities along each side of a tile of the correlation matrix.
 TILE_COMMODITIES = Setting("spark.tickloom.tileCommodities", 256)
+# The most input that a stream takes into one micro-batch; a larger backlog is worked off in several.
+TRIGGER_BYTES = Setting("spark.tickloom.triggerBytes", 16 << 30)

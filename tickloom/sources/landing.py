@@ -42,9 +42,9 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     return _landed(spark.read, folder)
 
 
-def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
+def stream_landed(reader: DataStreamReader, folder: str) -> DataFrame:
     """`read_landed` as a stream of the files that appear."""
-    return _landed(spark.readStream, folder)
+    return _landed(reader, folder)
 
 
 def _landed(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

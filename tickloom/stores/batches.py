@@ -1,13 +1,15 @@
 """Tables that a stream writes with one folder per micro-batch, so that a replayed batch replaces its own output."""
 
+import datetime
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.filesystem import SharedPath
 from tickloom.operators.keyed import first_per_key
-from tickloom.stores.parquet_table import ParquetTable
+from tickloom.stores.parquet_table import ParquetTable, conform, empty_frame
 
 _COMPLETE = "_COMPLETE"
 
@@ -26,7 +28,10 @@ class BatchLog:
     def batches(self) -> list[int]:
         """The completely written batches, in order. Only the latest can be incomplete."""
         batch_ids = sorted(map(int, self._table.partitions()))
-        return batch_ids if not batch_ids or self._marker(batch_ids[-1]).exists() else batch_ids[:-1]
+        return batch_ids if not batch_ids or self.has(batch_ids[-1]) else batch_ids[:-1]
+
+    def has(self, batch_id: int) -> bool:
+        return self._marker(batch_id).exists()
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of some batches, by default all, with their `batch_id`."""
@@ -37,34 +42,69 @@ class BatchLog:
 
 
 class RevisedTable:
-    """A keyed table. A batch writes only the rows it changes, and readers take each key's latest revision.
+    """A keyed table by date. A batch writes only the rows it changes, and readers take each key's latest revision.
 
-    Every `snapshot_every` batches the whole table is written instead. That bounds what readers merge, and folders
-    older than the latest snapshot may be expired.
+    `date` is a SQL expression on the key. Every date has its own revisions, so a batch lists, reads and writes only the
+    dates it touches. One that finds `snapshot_every` revisions of such a date writes that date in full instead. This
+    bounds what readers merge, and a date's folders before its latest full one may be expired.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 64):
-        self.key = key
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], date: str, snapshot_every: int = 32
+    ):
+        self.spark = spark
+        self.path = path
+        self.key = list(key)
+        self.date = date
         self.snapshot_every = snapshot_every
-        self._log = BatchLog(spark, path, f"{schema}, deleted BOOLEAN")
-
-    def revise(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace `rows` by key, or remove those marked `deleted`. Call this in every batch."""
-        if batch_id and batch_id % self.snapshot_every == 0:
-            revised = rows.withColumn("batch_id", F.lit(batch_id))
-            rows = self._latest(self._revisions(batch_id).unionByName(revised, allowMissingColumns=True))
-        self._log.write(rows, batch_id)
-
-    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as it is, or as it was `before` a batch. `narrow` drops unwanted keys ahead of the merge."""
-        revisions = self._revisions(before)
-        return self._latest(narrow(revisions) if narrow else revisions)
+        self._schema = StructType.fromDDL(f"{schema}, deleted BOOLEAN, day DATE, revision STRING")
+        self._root = SharedPath(spark, path)
+
+    def revise(self, rows: DataFrame, batch_id: int, dates: Iterable[datetime.date]) -> None:
+        """Insert or replace `rows`, which all lie on `dates`, by key, or remove those marked `deleted`."""
+        due = [date for date in dates if len(self._revisions(date, batch_id)) >= self.snapshot_every]
+        rows = rows.withColumns({"day": F.expr(self.date), "revision": F.lit(f"{batch_id:012}-changes")})
+        rows = conform(rows, self._schema)
+        if due:
+            is_due = F.col("day").isin(due)
+            in_full = self._latest(self._read_revisions(due, batch_id).unionByName(rows.where(is_due)))
+            rows = rows.where(~is_due).unionByName(in_full.withColumn("revision", F.lit(f"{batch_id:012}-full")))
+        writer = rows.hint("rebalance", "day").sortWithinPartitions("day", "revision", *self.key).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["day", "revision"])
+        self._marker(batch_id).touch()
 
-    def _revisions(self, before: int | None) -> DataFrame:
-        batch_ids = [batch_id for batch_id in self._log.batches() if before is None or batch_id < before]
-        snapshot = max(batch_ids, default=0) // self.snapshot_every * self.snapshot_every
-        return self._log.read(batch_id for batch_id in batch_ids if batch_id >= snapshot)
+    def read(
+        self,
+        dates: Iterable[datetime.date] | None = None,
+        before: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda revisions: revisions,
+    ) -> DataFrame:
+        """All or some dates, as they are or were `before` a batch. `narrow` drops unwanted keys ahead of the merge."""
+        revisions = self._read_revisions(self.dates() if dates is None else dates, before)
+        return self._latest(narrow(revisions)).drop("deleted", "day", "revision")
+
+    def dates(self) -> list[datetime.date]:
+        folders = (name.partition("day=")[2] for name in self._root.children())
+        return sorted(map(datetime.date.fromisoformat, filter(None, folders)))
+
+    def _revisions(self, date: datetime.date, before: int | None) -> list[str]:
+        """The folders that make up a date, latest first. Only the latest batch can be incomplete."""
+        folder, needed = self._root / f"day={date}", []
+        for name in sorted((name for name in folder.children() if name.startswith("revision=")), reverse=True):
+            batch_id, kind = name.removeprefix("revision=").split("-")
+            if needed or (self._marker(int(batch_id)).exists() if before is None else int(batch_id) < before):
+                needed.append(f"{folder.location}/{name}")
+                if kind == "full":
+                    break
+        return needed
+
+    def _read_revisions(self, dates: Iterable[datetime.date], before: int | None) -> DataFrame:
+        if folders := [folder for date in dates for folder in self._revisions(date, before)]:
+            return self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)
+        return empty_frame(self.spark, self._schema)
 
     def _latest(self, revisions: DataFrame) -> DataFrame:
-        latest = first_per_key(revisions, self.key, [F.desc("batch_id")])
-        return latest.where("deleted IS NOT TRUE").drop("deleted", "batch_id")
+        return first_per_key(revisions, self.key, [F.desc("revision")]).where("deleted IS NOT TRUE")
+
+    def _marker(self, batch_id: int) -> SharedPath:
+        return self._root / f"{_COMPLETE}/{batch_id}"

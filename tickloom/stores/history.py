@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.filesystem import SharedPath
-from tickloom.functions.clock import calendar_date
+from tickloom.functions.clock import calendar_date, dates_in
 from tickloom.operators.keyed import first_per_key
 from tickloom.schemas import HISTORY_KEY, HISTORY_SCHEMA, MEASURES
-from tickloom.stores.lock import writer_lock
+from tickloom.stores.lock import Lease, writer_lock
 from tickloom.stores.parquet_table import ParquetTable, conform
 from tickloom.workspace import materialize
 
@@ -38,61 +38,67 @@ class History:
     trade date, because two daily files can hold the same minute.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, lease_seconds: float = 300):
         self.spark = spark
         self.path = path
+        self.lease_seconds = lease_seconds
         self._table = self._table_at(path)
         self._drafts = SharedPath(spark, f"{path}/_drafts")
 
-    def read(self) -> DataFrame:
-        """All stored rows. Dates whose rewrite was interrupted come from its draft."""
+    def read(self, dates: Iterable[datetime.date] | None = None) -> DataFrame:
+        """The stored rows of some dates, by default all. Dates whose rewrite was interrupted come from its draft."""
         draft = self._interrupted_draft()
         if draft is None:
-            return self._table.read()
-        return self._table.read_partitions(self._table.partitions() - draft.partitions()).unionByName(draft.read())
+            return self._table.read() if dates is None else self._table.read_partitions(dates)
+        wanted = self._table.partitions() | draft.partitions() if dates is None else set(map(str, dates))
+        return self._table.read_partitions(wanted - draft.partitions()).unionByName(draft.read_partitions(wanted))
 
     def start_from(self, bars: DataFrame) -> None:
         """Fill a new history with existing bars that hold each key once."""
-        with self._writing():
+        with self._writing() as lease:
             if self._table.partitions():
                 raise FileExistsError(f"there already is a history at {self.path}")
-            self._table.append(self._stored_form(bars))
+            self._table.append(self._stored_form(bars), lease.check)
 
-    def append_new(self, bars: DataFrame, precedence: Sequence[str] = MEASURES) -> None:
+    def append_new(
+        self, bars: DataFrame, precedence: Sequence[str] = MEASURES, dates: Iterable[datetime.date] | None = None
+    ) -> None:
         """Add one bar for each key that is not stored yet, the first in `precedence`: the first write wins.
 
-        An append that stops midway leaves only correct rows behind, and running it again adds the rest.
+        A caller that knows `dates` which include those of all `bars` saves a pass over them. An append that stops
+        midway leaves only correct rows behind, and running it again adds the rest.
         """
-        offers, dates = self._stored_form(first_per_key(bars, HISTORY_KEY, precedence)), _dates_of(bars)
-        with self._writing():
-            self._table.append(offers.join(self._to_join(dates), HISTORY_KEY, "left_anti"))
+        offers = self._stored_form(first_per_key(bars, HISTORY_KEY, precedence))
+        dates = dates_in(bars, "datetime") if dates is None else dates
+        with self._writing() as lease:
+            self._table.append(offers.join(self._to_join(dates), HISTORY_KEY, "left_anti"), lease.check)
 
     def restate(self, bars: DataFrame, precedence: Sequence[str] = MEASURES) -> None:
         """Insert or replace each key's bar by the first in `precedence`, rewriting only the dates that change."""
         corrections = self._stored_form(first_per_key(bars, HISTORY_KEY, precedence))
-        with self._writing():
-            stored = self._to_join(_dates_of(bars))
+        with self._writing() as lease:
+            stored = self._to_join(dates_in(bars, "datetime"))
             changes = materialize(
                 corrections.join(stored.select(*HISTORY_KEY, F.struct(*MEASURES).alias("old")), HISTORY_KEY, "left")
                 .where(~F.struct(*MEASURES).eqNullSafe(F.col("old")))
                 .withColumn("restated", F.isnotnull("old"))
                 .drop("old")
             )
-            if dates := _dates_of(changes):
+            if dates := dates_in(changes, "datetime"):
                 kept = self._table.read_partitions(dates).join(changes.hint("merge"), HISTORY_KEY, "left_anti")
-                self._rewrite_dates(kept.unionByName(changes))
+                self._rewrite_dates(kept.unionByName(changes), lease)
 
     def compact(self, dates: Iterable[datetime.date] | None = None) -> None:
         """Rewrite the given dates, by default all, into few sorted files, after checking that no row changed."""
-        with self._writing():
-            rows = self._table.read() if dates is None else self._table.read_partitions(dates)
-            self._rewrite_dates(rows, expected=fingerprint(rows))
+        with self._writing() as lease:
+            rows = self.read(dates)
+            self._rewrite_dates(rows, lease, expected=fingerprint(rows))
 
     def _to_join(self, dates: Iterable[datetime.date]) -> DataFrame:
         """Filled bars compress so well that Spark would take millions of them for a table small enough to broadcast."""
         return self._table.read_partitions(dates).hint("merge")
 
-    def _rewrite_dates(self, rows: DataFrame, expected: str | None = None) -> None:
+    def _rewrite_dates(self, rows: DataFrame, lease: Lease, expected: str | None = None) -> None:
         """Replace whole dates by way of a complete draft.
 
         Spark drops a partition's old files before it moves the new ones in. After a stop in between, the draft is still
@@ -104,6 +110,7 @@ class History:
             drafted = draft.read()
             if expected is not None and fingerprint(drafted) != expected:
                 raise RuntimeError(f"the rows rewritten to {draft.path} differ from the history, which is unchanged")
+            lease.check()
             (folder / _READY).touch()
             self._apply(drafted, folder)
 
@@ -119,19 +126,14 @@ class History:
         return None
 
     @contextmanager
-    def _writing(self) -> Iterator[None]:
-        with writer_lock(self.spark, f"{self.path}/_writers"):
+    def _writing(self) -> Iterator[Lease]:
+        with writer_lock(self.spark, f"{self.path}/_writers", self.lease_seconds) as lease:
             if draft := self._interrupted_draft():
                 self._apply(draft.read(), SharedPath(self.spark, draft.path))
-            yield
+            yield lease
 
     def _table_at(self, path: str) -> ParquetTable:
         return ParquetTable(self.spark, path, STORED_SCHEMA, "bar_date", ["commodity_id", "datetime"])
 
     def _stored_form(self, bars: DataFrame) -> DataFrame:
         return conform(bars.withColumn("bar_date", calendar_date("datetime")), self._table.schema)
-
-
-def _dates_of(rows: DataFrame) -> list[datetime.date]:
-    """One value per calendar day, however many rows there are."""
-    return [date for (date,) in rows.select(calendar_date("datetime")).distinct().collect()]

@@ -1,20 +1,84 @@
 """One writer at a time for a table on shared storage, across threads and applications."""
 
+import logging
 import random
 import threading
 import time
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 from tickloom.filesystem import SharedPath
 
+log = logging.getLogger(__name__)
+
+# A holder gives up after this share of its lease, which leaves time to stop before another writer may start.
+_TRUSTED_SHARE = 0.8
+_RENEWALS_PER_LEASE = 10
+
+
+class LeaseLost(RuntimeError):
+    """The lock could not be renewed in time, so another writer may hold it. Running the job again is safe."""
+
+
+class Lease:
+    """A holder's claim to the lock. Once it has lapsed, no renewal revives it."""
+
+    def __init__(self, ticket: SharedPath, seconds: float):
+        self._ticket = ticket
+        self._seconds = seconds
+        self._renewed_at = time.monotonic()
+        ticket.touch()
+
+    def _is_valid(self) -> bool:
+        return time.monotonic() - self._renewed_at < _TRUSTED_SHARE * self._seconds
+
+    def check(self) -> None:
+        """Call this just before making a change visible."""
+        if not self._is_valid():
+            raise LeaseLost(f"the ticket {self._ticket.location} was not renewed in time")
+
+    def _renew(self) -> None:
+        started_at = time.monotonic()
+        try:
+            self._ticket.touch()
+        except (OSError, Py4JError):
+            log.warning("renewing the ticket %s failed and will be tried again", self._ticket.location)
+        else:
+            if self._is_valid():
+                self._renewed_at = started_at
+
+    @contextmanager
+    def kept_alive(self) -> Iterator[None]:
+        """Renew the lease during the block. If it lapses all the same, cancel the block's Spark jobs and raise."""
+        context, tag, released = self._ticket.spark.sparkContext, uuid.uuid4().hex, threading.Event()
+
+        def watch() -> None:
+            while not released.wait(self._seconds / _RENEWALS_PER_LEASE):
+                if self._is_valid():
+                    self._renew()
+                else:
+                    context.cancelJobsWithTag(tag)
+
+        watcher = threading.Thread(target=watch, daemon=True)
+        context.addJobTag(tag)
+        watcher.start()
+        try:
+            yield
+        finally:
+            released.set()
+            watcher.join()
+            context.removeJobTag(tag)
+            self.check()
+
 
 @contextmanager
 def writer_lock(
     spark: SparkSession, folder: str, lease_seconds: float = 300, timeout_seconds: float = 6 * 3600
-) -> Iterator[None]:
+) -> Iterator[Lease]:
     """Hold the lock kept in `folder` for the length of the block.
 
     A writer places a ticket and then lists the folder. If it sees no other live ticket it holds the lock; otherwise it
@@ -26,10 +90,10 @@ def writer_lock(
     longest_pause = 0.1
     while True:
         with tickets.temporary_child() as ticket:
-            ticket.touch()
+            lease = Lease(ticket, lease_seconds)
             if _live_tickets(tickets, lease_seconds) == 1:
-                with _renewing(ticket, lease_seconds / 5):
-                    yield
+                with lease.kept_alive():
+                    yield lease
                 return
         if time.monotonic() > deadline:
             raise TimeoutError(f"another writer still holds the lock in {folder}")
@@ -41,20 +105,3 @@ def _live_tickets(tickets: SharedPath, lease_seconds: float) -> int:
     """Ages are measured from the newest ticket, so only the file system's clock matters."""
     renewals = tickets.children().values()
     return sum(renewed > max(renewals) - lease_seconds for renewed in renewals)
-
-
-@contextmanager
-def _renewing(ticket: SharedPath, every_seconds: float) -> Iterator[None]:
-    released = threading.Event()
-
-    def renew() -> None:
-        while not released.wait(every_seconds):
-            ticket.touch()
-
-    renewer = threading.Thread(target=renew, daemon=True)
-    renewer.start()
-    try:
-        yield
-    finally:
-        released.set()
-        renewer.join()

@@ -1,7 +1,6 @@
 """A Parquet folder with a declared schema and layout."""
 
-import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -73,10 +72,12 @@ class ParquetTable:
         columns = StructType([field for field in self.schema if field.name != self.partition_by])
         return ParquetTable(self.spark, self._folder(value), columns)
 
-    def append(self, rows: DataFrame) -> None:
-        # All jobs collect task output under attempt 0, so this one would also publish what a killed one left there.
-        own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
-        self._writer(rows).mode("append").options(**own_attempt).parquet(self.path)
+    def append(self, rows: DataFrame, before_commit: Callable[[], None] = lambda: None) -> None:
+        """Write `rows` to a hidden folder of this call's own, and move the files in unless `before_commit` raises."""
+        table = SharedPath(self.spark, self.path)
+        with (table / "_incoming").temporary_child() as incoming:
+            self._writer(rows).parquet(incoming.location)
+            incoming.move_files_into(table, "*/*.parquet" if self.partition_by else "*.parquet", before_commit)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -86,6 +87,19 @@ class ParquetTable:
         """Replace the partitions that occur in `rows` and leave the others alone."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def replace_partitions_of(self, inputs: DataFrame, rows: DataFrame) -> None:
+        """Replace every partition that occurs in `inputs` by the `rows` made of it, even if there are none."""
+        stored = self.partitions()
+        values = inputs.select(self.partition_by).distinct().collect() if stored else []
+        old_files = {value: self._files(value) for (value,) in values if str(value) in stored}
+        self.replace_partitions(rows)
+        for value, files in old_files.items():
+            if self._files(value) == files:
+                self.partition(value).replace(empty_frame(self.spark, self.schema))
+
+    def _files(self, value: object) -> set[str]:
+        return set(SharedPath(self.spark, self._folder(value)).children())
+
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self.partition_by}={value}"
 

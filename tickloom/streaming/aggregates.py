@@ -1,13 +1,19 @@
-"""Streaming aggregates of ticks, held in Spark's state store.
+"""Streaming aggregates of ticks. No tick is too late for them, so they set no watermark.
 
-No tick is too late for them, so they set no watermark. Ticks are combined before the shuffle, and the state has one
-row per result row however many ticks there are.
+Spark's state store suits the board of last trades, which has one row per contract. Without a watermark it would hold
+every window and alert for ever, so those are kept in tables by date, of which a batch reads only what it touches.
 """
 
+import datetime
+import math
+import time
+from abc import abstractmethod
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import calendar_date
+from tickloom.functions.clock import calendar_date, dates_in
 from tickloom.functions.expiries import is_monthly
 from tickloom.operators.bars import TRADE_POSITION
 from tickloom.operators.lookback import TRADED
@@ -15,37 +21,25 @@ from tickloom.operators.ticks import usable_ticks
 from tickloom.schemas import CONTRACT, RAW_TICKS_SCHEMA
 from tickloom.sources.tables import read_table
 from tickloom.stores.batches import RevisedTable
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import StreamJob, touched_by
 from tickloom.workspace import materialize, new_folder
 
 
-class _TickAggregate(StreamJob):
-    """Mirrors the aggregate of `transform` in a keyed table."""
+class LastTradeBoard(StreamJob):
+    """Every contract's latest trade by event time, with its running totals."""
 
     input_schema = RAW_TICKS_SCHEMA
     arrival_order = "seq"
-    result_schema: str
-    result_key: list[str]
+    # The board belongs to no date, so its table keeps all rows under this one.
+    _UNDATED = datetime.date(1970, 1, 1)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = RevisedTable(spark, f"{folder}/table", self.result_schema, self.result_key)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.revise(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-
-class LastTradeBoard(_TickAggregate):
-    """Every contract's latest trade by event time, with its running totals."""
-
-    result_schema = (
-        "commodity_id STRING, expired_date STRING, last_seq BIGINT, last_dt TIMESTAMP_NTZ, last_price DOUBLE, "
-        "last_volume BIGINT, ticks BIGINT, total_volume BIGINT"
-    )
-    result_key = CONTRACT
+        schema = (
+            "commodity_id STRING, expired_date STRING, last_seq BIGINT, last_dt TIMESTAMP_NTZ, last_price DOUBLE, "
+            "last_volume BIGINT, ticks BIGINT, total_volume BIGINT"
+        )
+        self.table = RevisedTable(spark, f"{folder}/table", schema, CONTRACT, f"DATE '{self._UNDATED}'")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         trades = usable_ticks(arrivals).where("price IS NOT NULL").withColumn("position", F.expr(TRADE_POSITION))
@@ -56,78 +50,127 @@ class LastTradeBoard(_TickAggregate):
             F.sum("volume").alias("total_volume"),
         )
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.revise(batch, batch_id, [self._UNDATED])
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+class _DatedTotals(StreamJob):
+    """Aggregates each batch on its own and merges the result into the stored rows with the same keys."""
+
+    input_schema = RAW_TICKS_SCHEMA
+    arrival_order = "seq"
+    schema: str
+    key: list[str]
+    date: str
+    # For each column outside the key, the aggregate that merges partial results.
+    merges: dict[str, str]
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = RevisedTable(spark, f"{folder}/table", self.schema, self.key, self.date)
+
+    @abstractmethod
+    def partial_rows(self, ticks: DataFrame) -> DataFrame:
+        """Rows in the table's schema, any number per key, that together stand for `ticks`."""
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(self._merge(self.partial_rows(usable_ticks(batch))))
+        dates = dates_in(arrived, self.date)
+        stored = self.table.read(dates, batch_id, touched_by(arrived, self.key))
+        self.table.revise(self._merge(arrived.unionByName(stored)), batch_id, dates)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(*[F.expr(merge).alias(name) for name, merge in self.merges.items()])
 
-class SlidingVolume(_TickAggregate):
+
+class SlidingVolume(_DatedTotals):
     """Each commodity's trading in windows of a quarter hour that start every five minutes."""
 
-    result_schema = (
-        "commodity_id STRING, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, ticks BIGINT, volume BIGINT, "
-        "largest_trade BIGINT"
-    )
-    result_key = ["commodity_id", "window_start"]
+    schema = "commodity_id STRING, window_start TIMESTAMP_NTZ, ticks BIGINT, volume BIGINT, largest_trade BIGINT"
+    key = ["commodity_id", "window_start"]
+    date = "date(window_start)"
+    merges = {"ticks": "sum(ticks)", "volume": "sum(volume)", "largest_trade": "max(largest_trade)"}
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return (
-            usable_ticks(arrivals)
-            .groupBy("commodity_id", F.window("txn_dt", "15 minutes", "5 minutes"))
-            .agg(F.count("*").alias("ticks"), F.sum("volume").alias("volume"), F.max("volume").alias("largest_trade"))
-            .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
-        )
+    def partial_rows(self, ticks: DataFrame) -> DataFrame:
+        window_start = F.window("txn_dt", "15 minutes", "5 minutes").start
+        return ticks.withColumns({"window_start": window_start, "ticks": F.lit(1), "largest_trade": F.col("volume")})
+
+    def result(self) -> DataFrame:
+        return super().result().selectExpr(*self.key, "window_start + INTERVAL 15 MINUTES AS window_end", *self.merges)
 
 
-class PriceAlerts(_TickAggregate):
+class PriceAlerts(_DatedTotals):
     """One alert per monthly contract, date and direction in which trades leave a band around the last stored close.
 
-    The history is read once, when the job is created.
+    `read_history` gives the history as it stands. A batch takes the closes from it anew if they are older than
+    `refresh_seconds`, so a job that runs for days sees each day's load.
     """
 
-    result_schema = (
+    schema = (
         "commodity_id STRING, expired_date STRING, alert_date DATE, direction STRING, reference_close DOUBLE, "
-        "first_dt TIMESTAMP_NTZ, first_price DOUBLE, breaches BIGINT"
+        "first_dt TIMESTAMP_NTZ, first_price DOUBLE, breaches BIGINT, first_at DECIMAL(34, 0)"
     )
-    result_key = [*CONTRACT, "alert_date", "direction"]
+    key = [*CONTRACT, "alert_date", "direction"]
+    date = "alert_date"
+    merges = {
+        "reference_close": "min_by(reference_close, first_at)",
+        "first_dt": "min(first_dt)",
+        "first_price": "min_by(first_price, first_at)",
+        "breaches": "sum(breaches)",
+        "first_at": "min(first_at)",
+    }
     salts = 64
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        history: DataFrame,
+        read_history: Callable[[], DataFrame],
         band: tuple[float, float] = (0.97, 1.03),
         max_broadcast_bytes: int = 64 << 20,
+        refresh_seconds: float = 900,
     ):
         super().__init__(spark, folder)
+        self.read_history = read_history
         self.band = band
-        self.closes = materialize(_closes_by_day(history))
-        size = self.closes.selectExpr("sum(64 + octet_length(commodity_id) + 8 * size(closes))").first()[0]
-        self.closes_are_small = (size or 0) <= max_broadcast_bytes
+        self.max_broadcast_bytes = max_broadcast_bytes
+        self.refresh_seconds = refresh_seconds
+        self._closes_read_at = -math.inf
 
     def _with_closes(self, ticks: DataFrame) -> DataFrame:
-        """Stateful streams get no adaptive skew handling, so closes too large to broadcast are joined with a salt."""
-        if self.closes_are_small:
-            return ticks.join(F.broadcast(self.closes), "commodity_id")
-        salted_closes = self.closes.selectExpr("*", f"explode(sequence(0, {self.salts - 1})) AS salt")
+        """Closes too large to broadcast are joined with a salt, since one commodity may have most of the ticks."""
+        if time.monotonic() - self._closes_read_at > self.refresh_seconds:
+            self._closes = materialize(_closes_by_day(self.read_history()))
+            (self._size,) = self._closes.selectExpr("sum(64 + octet_length(commodity_id) + 8 * size(closes))").first()
+            self._closes_read_at = time.monotonic()
+        if (self._size or 0) <= self.max_broadcast_bytes:
+            return ticks.join(F.broadcast(self._closes), "commodity_id")
+        salted_closes = self._closes.selectExpr("*", f"explode(sequence(0, {self.salts - 1})) AS salt")
         salted_ticks = ticks.selectExpr("*", f"pmod(hash(seq), {self.salts}) AS salt")
         return salted_ticks.join(salted_closes.hint("merge"), ["commodity_id", "salt"])
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
+    def partial_rows(self, ticks: DataFrame) -> DataFrame:
         price, close, (lower, upper) = F.col("price"), F.col("reference_close"), self.band
         return (
-            self._with_closes(usable_ticks(arrivals).where(is_monthly()))
+            self._with_closes(ticks.where(is_monthly()))
             .withColumn("alert_date", calendar_date("txn_dt"))
             .selectExpr("*", "least(datediff(alert_date, first_date), size(closes)) - 1 AS day_before")
             .selectExpr("*", "get(closes, day_before) AS reference_close")
             .withColumn("direction", F.when(price > upper * close, "up").when(price < lower * close, "down"))
             .where("direction IS NOT NULL")
-            .groupBy(self.result_key)
-            .agg(
-                F.max("reference_close").alias("reference_close"),
-                F.min("txn_dt").alias("first_dt"),
-                F.min_by("price", F.expr(TRADE_POSITION)).alias("first_price"),
-                F.count("*").alias("breaches"),
-            )
+            .withColumns({"first_at": F.expr(TRADE_POSITION), "breaches": F.lit(1)})
+            .withColumnsRenamed({"txn_dt": "first_dt", "price": "first_price"})
         )
 
+    def result(self) -> DataFrame:
+        return super().result().drop("first_at")
+
 
 def _closes_by_day(history: DataFrame) -> DataFrame:
     """Per commodity, the array of its last traded close as of each calendar day from `first_date` to its last bar."""
@@ -157,5 +200,5 @@ def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for trades over 3% off the last close, after all ticks have been streamed."""
-    job = PriceAlerts(spark, new_folder(spark, "price-alerts"), read_table(spark, data_dir, "txn_history"))
+    job = PriceAlerts(spark, new_folder(spark, "price-alerts"), lambda: read_table(spark, data_dir, "txn_history"))
     return job.replay(read_table(spark, data_dir, "raw_ticks"))

@@ -4,18 +4,21 @@ Both keep their state in tables. A stateful operator would send each series to o
 would hold every bar forever.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import minute_start
+from tickloom.filesystem import SharedPath
+from tickloom.functions.clock import dates_in, minute_start
 from tickloom.operators.bars import MERGEABLE_SCHEMA, fill_gaps, merged_measures, traded_minutes
 from tickloom.operators.ordered import Running, running
 from tickloom.operators.ticks import usable_ticks
 from tickloom.schemas import BAR_COLUMNS, BAR_KEY, BARS_SCHEMA, RAW_TICKS_SCHEMA, SERIES, TICK_COLUMNS, TICKS_SCHEMA
 from tickloom.sources.tables import read_table
 from tickloom.stores.batches import BatchLog, RevisedTable
-from tickloom.streaming.job import StreamJob, in_range_of
-from tickloom.workspace import materialize, new_folder
+from tickloom.streaming.job import StreamJob, touched_by
+from tickloom.workspace import materialize, new_folder, side_by_side
 
 
 class LiveBars(StreamJob):
@@ -26,17 +29,17 @@ class LiveBars(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = RevisedTable(spark, f"{folder}/bars", f"{MERGEABLE_SCHEMA}, inserted BOOLEAN", BAR_KEY)
+        schema = f"{MERGEABLE_SCHEMA}, inserted BOOLEAN"
+        self.table = RevisedTable(spark, f"{folder}/bars", schema, BAR_KEY, "trade_date")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return usable_ticks(arrivals).select(TICK_COLUMNS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(traded_minutes(batch))
+        dates, touched = dates_in(arrived, "trade_date"), touched_by(arrived, SERIES)
         # A minute that has had a tick stays one, so filled minutes can be dropped before revisions are merged.
-        traded = in_range_of(arrived, "trade_date") & ~F.col("inserted")
-        touched = arrived.select(SERIES).distinct()
-        stored = self.table.read(batch_id, lambda rows: rows.where(traded).join(touched, SERIES, "left_semi"))
+        stored = self.table.read(dates, batch_id, lambda revisions: touched(revisions.where("NOT inserted")))
         # A stored minute with only unpriced ticks shows carried prices, which must not enter the merge.
         own_extremes = {name: F.expr(f"IF(open_at IS NULL, NULL, {name})") for name in ("high_price", "low_price")}
         stored = stored.withColumns(own_extremes)
@@ -49,7 +52,7 @@ class LiveBars(StreamJob):
         # Nothing changes before the gap that leads up to a series' first new tick.
         through_next = Window.partitionBy(SERIES).orderBy("datetime").rowsBetween(Window.unboundedPreceding, 1)
         marked = merged.withColumn("is_revised", F.bool_or("is_new").over(through_next))
-        self.table.revise(fill_gaps(marked).where("is_revised"), batch_id)
+        self.table.revise(fill_gaps(marked).where("is_revised"), batch_id, dates)
 
     def result(self) -> DataFrame:
         return self.table.read().select(BAR_COLUMNS)
@@ -60,52 +63,75 @@ class ClosedBars(StreamJob):
 
     A minute closes when its own series gets a tick `grace_minutes` after the minute's end; later ticks for it go to
     `late_ticks`. Unlike Spark's watermark, this is decided tick by tick and per series, so batch boundaries do not
-    matter. Files must arrive in `seq` order.
+    matter. A series' last minutes get no later tick and wait for `close_through`. Files must arrive in `seq` order.
     """
 
     input_schema = RAW_TICKS_SCHEMA
     arrival_order = "seq"
+    depends_on_order = True
 
     def __init__(self, spark: SparkSession, folder: str, grace_minutes: int = 5):
         super().__init__(spark, folder)
         self._is_closed = F.expr(f"latest_dt >= datetime + INTERVAL {1 + grace_minutes} MINUTES")
         self.bars = BatchLog(spark, f"{folder}/bars", f"{BARS_SCHEMA}, ticks BIGINT")
+        self.last_bars = BatchLog(spark, f"{folder}/last_bars", f"{BARS_SCHEMA}, ticks BIGINT")
         self.late_ticks = BatchLog(spark, f"{folder}/late_ticks", TICKS_SCHEMA)
-        self._minutes = BatchLog(spark, f"{folder}/minutes", f"{MERGEABLE_SCHEMA}, latest_dt TIMESTAMP_NTZ")
+        self.open_minutes = RevisedTable(spark, f"{folder}/open_minutes", MERGEABLE_SCHEMA, BAR_KEY, "trade_date")
+        self._closings = SharedPath(spark, f"{folder}/closings")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        still_open = self._open_after(batch_id - 1)
+        arrived = materialize(usable_ticks(batch).selectExpr(*TICK_COLUMNS, "true AS is_new"))
+        dates = dates_in(arrived, "trade_date")
+        still_open = materialize(self.open_minutes.read(dates, batch_id, touched_by(arrived, SERIES)))
         # A series' latest tick always lies in an open minute, so those minutes stand in for all earlier ticks.
         earlier = still_open.selectExpr(*SERIES, "last_dt AS txn_dt", "0L AS seq", "false AS is_new")
-        arrived = usable_ticks(batch).selectExpr(*TICK_COLUMNS, "true AS is_new")
         arrivals = arrived.unionByName(earlier, allowMissingColumns=True)
+        closed_days = [date for date, last_batch in self._closed_days().items() if last_batch < batch_id]
+        day_is_over = F.col("trade_date") <= max(closed_days) if closed_days else F.lit(False)
         ticks = materialize(
             running(arrivals, SERIES, ["is_new", "seq"], latest_dt=Running("max", "txn_dt"))
             .where("is_new")
             .withColumn("datetime", minute_start("txn_dt"))
+            .withColumn("is_late", self._is_closed | day_is_over)
         )
-        self.late_ticks.write(ticks.where(self._is_closed), batch_id)
-
-        minutes = (
-            traded_minutes(ticks.where(~self._is_closed))
+        minutes = materialize(
+            traded_minutes(ticks.where("NOT is_late"))
             .unionByName(still_open)
             .groupBy(BAR_KEY)
             .agg(*merged_measures())
             .withColumn("latest_dt", F.max("last_dt").over(Window.partitionBy(SERIES)))
         )
-        self._minutes.write(minutes, batch_id)
-        self.bars.write(self._minutes.read([batch_id]).where(self._is_closed), batch_id)
+        no_longer_open = still_open.join(minutes.where(~self._is_closed), BAR_KEY, "left_anti")
+        revisions = minutes.where(~self._is_closed).unionByName(
+            no_longer_open.withColumn("deleted", F.lit(True)), allowMissingColumns=True
+        )
+        side_by_side(
+            self.spark,
+            lambda: self.late_ticks.write(ticks.where("is_late"), batch_id),
+            lambda: self.open_minutes.revise(revisions, batch_id, dates),
+        )
+        self.bars.write(minutes.where(self._is_closed), batch_id)
+
+    def close_through(self, last_date: datetime.date) -> None:
+        """Publish the open minutes of all trade dates through `last_date`. Any later tick of those days is late.
 
-    def close_all(self) -> None:
-        """Publish the minutes that are still open. Call this only when the input has ended for good."""
-        last_batch = max(self._minutes.batches(), default=-1)
-        self.bars.write(self._open_after(last_batch), last_batch + 1)
+        Call this while the stream is stopped. The closing is noted first, so a call that stops is finished by the next.
+        """
+        if all(last_date > closed for closed in self._closed_days()):
+            (self._closings / f"{last_date}_{max(self.bars.batches(), default=-1)}").touch()
+        waiting = self.open_minutes.dates()
+        for closed, last_batch in sorted(self._closed_days().items()):
+            dates, waiting = [date for date in waiting if date <= closed], [date for date in waiting if date > closed]
+            if not self.last_bars.has(closed.toordinal()):
+                self.last_bars.write(self.open_minutes.read(dates, last_batch + 1), closed.toordinal())
 
     def result(self) -> DataFrame:
-        return self.bars.read().drop("batch_id")
+        return self.bars.read().unionByName(self.last_bars.read()).drop("batch_id")
 
-    def _open_after(self, batch_id: int) -> DataFrame:
-        return self._minutes.read([batch_id]).where(~self._is_closed).drop("latest_dt", "batch_id")
+    def _closed_days(self) -> dict[datetime.date, int]:
+        """Each date that was closed through, with the last batch before that, so that a replay decides as before."""
+        notes = (name.split("_") for name in self._closings.children())
+        return {datetime.date.fromisoformat(date): int(last_batch) for date, last_batch in notes}
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,5 +143,5 @@ def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final bars after all ticks have been streamed, without the ticks that came too late."""
     job = ClosedBars(spark, new_folder(spark, "closed-bars"))
     job.replay(read_table(spark, data_dir, "raw_ticks"))
-    job.close_all()
+    job.close_through(datetime.date.max)
     return job.result()

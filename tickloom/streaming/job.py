@@ -1,20 +1,22 @@
 """What all streaming jobs share: reading an inbox, restarting from a checkpoint and replaying a stored table."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tickloom.filesystem import SharedPath
+from tickloom.operators.keyed import lookup_table
+from tickloom.settings import TRIGGER_BYTES
 from tickloom.workspace import new_folder
 
 
-def in_range_of(batch: DataFrame, time: str) -> Column:
-    """Whether the date or time column `time` lies in the batch's range of it. Scans use this to skip stored files."""
-    kind = batch.schema[time].dataType
-    bounds = batch.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
-    return F.col(time).between(*[F.lit(bound).cast(kind) for bound in bounds])
+def touched_by(arrived: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the stored rows whose `key` occurs in a batch."""
+    touched = lookup_table(arrived.select(*key).distinct())
+    return lambda stored: stored.join(touched, list(key), "left_semi")
 
 
 class StreamJob(ABC):
@@ -27,13 +29,14 @@ class StreamJob(ABC):
     input_schema: str
     # The order in which the rows of a stored input table would have arrived.
     arrival_order: str
+    depends_on_order = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def arrivals(self, inbox: str) -> DataFrame:
-        return self.spark.readStream.schema(self.input_schema).parquet(inbox, recursiveFileLookup=True)
+    def arrivals(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        return reader.schema(self.input_schema).parquet(inbox, recursiveFileLookup=True)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the plan. An aggregate here passes on only the groups that a batch changes."""
@@ -47,11 +50,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Take in all new files `every` so often, such as "1 minute". By default, do so once and then stop."""
+    def start(self, inbox: str, every: str | None = None, split_backlog: bool = True) -> StreamingQuery:
+        """Take in all new files `every` so often, such as "1 minute". By default, do so once and then stop.
+
+        A backlog is split into batches of bounded size, oldest files first.
+        """
+        limit = {"maxBytesPerTrigger": TRIGGER_BYTES.of(self.spark)} if split_backlog else {}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.transform(self.arrivals(inbox))
+            self.transform(self.arrivals(self.spark.readStream.options(**limit), inbox))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.store)
@@ -77,5 +84,6 @@ class StreamJob(ABC):
             files = waiting / f"delivery={number}"
             if files.exists():
                 files.move_to(inbox / str(number))
-                self.start(inbox.location).awaitTermination()
+                # The files of one delivery have no order among themselves.
+                self.start(inbox.location, split_backlog=not self.depends_on_order).awaitTermination()
         return self.result()

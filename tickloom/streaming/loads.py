@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from tickloom.functions.clock import dates_in
 from tickloom.functions.expiries import is_monthly
 from tickloom.operators.front_month import FILE_THEN_MONTH, history_offers
 from tickloom.plans.archives import ArchiveBatch
@@ -13,8 +15,8 @@ from tickloom.sources.tables import read_table
 from tickloom.stores.batches import BatchLog, RevisedTable
 from tickloom.stores.history import History
 from tickloom.stores.warehouse import LEDGER_SCHEMA, Warehouse
-from tickloom.streaming.job import StreamJob, in_range_of
-from tickloom.workspace import new_folder
+from tickloom.streaming.job import StreamJob, touched_by
+from tickloom.workspace import materialize, new_folder
 
 
 class ArchiveLoader(StreamJob):
@@ -22,6 +24,7 @@ class ArchiveLoader(StreamJob):
 
     input_schema = ARCHIVES_SCHEMA
     arrival_order = "archive_id"
+    depends_on_order = True
 
     def __init__(self, spark: SparkSession, folder: str, history: History):
         super().__init__(spark, folder)
@@ -32,7 +35,7 @@ class ArchiveLoader(StreamJob):
         archives = ArchiveBatch(batch)
         self.failed.write(archives.failed().withColumn("status", F.lit("failed")), batch_id)
         offers = archives.bars().where(is_monthly()).withColumn("loaded_by", F.lit("archive stream"))
-        self.history.append_new(offers, [*ARCHIVE, "expired_date"])
+        self.history.append_new(offers, [*ARCHIVE, "expired_date"], archives.dates)
 
     def result(self) -> DataFrame:
         return self.history.read().select(*HISTORY_COLUMNS, "archive_id")
@@ -41,8 +44,8 @@ class ArchiveLoader(StreamJob):
 class LandingLoader(ArchiveLoader):
     """Takes the ZIP files of a landing folder as its inbox. A file replaced under the same name is not read again."""
 
-    def arrivals(self, inbox: str) -> DataFrame:
-        return stream_landed(self.spark, inbox)
+    def arrivals(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        return stream_landed(reader, inbox)
 
 
 class LiveFrontMonth(StreamJob):
@@ -53,14 +56,15 @@ class LiveFrontMonth(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = RevisedTable(spark, f"{folder}/front_month", BARS_SCHEMA, HISTORY_KEY)
+        self.table = RevisedTable(spark, f"{folder}/front_month", BARS_SCHEMA, HISTORY_KEY, "date(datetime)")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        same_minutes = in_range_of(batch, "datetime")
-        stored = self.table.read(batch_id, lambda rows: rows.where(same_minutes))
-        candidates = batch.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        arrived = materialize(history_offers(batch))
+        dates = dates_in(arrived, "datetime")
+        stored = self.table.read(dates, batch_id, touched_by(arrived, HISTORY_KEY))
+        candidates = arrived.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
         winners = history_offers(candidates, [*FILE_THEN_MONTH, "is_new"])
-        self.table.revise(winners.where("is_new"), batch_id)
+        self.table.revise(winners.where("is_new"), batch_id, dates)
 
     def result(self) -> DataFrame:
         return self.table.read()

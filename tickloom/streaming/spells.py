@@ -1,27 +1,29 @@
 """Spells of continuous trading, and so halts and breaks, from a stream of ticks."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import period_start
+from tickloom.functions.clock import calendar_date, dates_in, period_start
 from tickloom.operators.ticks import usable_ticks
 from tickloom.schemas import CONTRACT, RAW_TICKS_SCHEMA
 from tickloom.sources.tables import read_table
 from tickloom.stores.batches import RevisedTable
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import StreamJob, touched_by
 from tickloom.workspace import materialize, new_folder
 
 _SPELLS_SCHEMA = (
     "commodity_id STRING, expired_date STRING, first_dt TIMESTAMP_NTZ, last_dt TIMESTAMP_NTZ, "
-    "ticks BIGINT, volume BIGINT"
+    "ticks BIGINT, volume BIGINT, spell_date DATE"
 )
+_CONTRACT_DAY = [*CONTRACT, "spell_date"]
 
 
 class TradingSpells(StreamJob):
     """A spell ends when a contract goes more than `pause_minutes` without a tick. A late tick can join two spells.
 
     Without a watermark, Spark's session windows can only emit every spell again in every batch. Here a batch is reduced
-    to fragments, one per contract and period of `pause_minutes`, which are merged with the stored spells in reach.
+    to fragments, one per contract and period of `pause_minutes`, which are merged with the stored spells of the same
+    contract and date. Spells are stored cut at midnight, so no batch reads another date, and joined up when read.
     """
 
     input_schema = RAW_TICKS_SCHEMA
@@ -30,15 +32,15 @@ class TradingSpells(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, pause_minutes: int = 5):
         super().__init__(spark, folder)
         self.pause_minutes = pause_minutes
-        self.table = RevisedTable(spark, f"{folder}/spells", _SPELLS_SCHEMA, [*CONTRACT, "first_dt"])
+        self._pause = f"INTERVAL {pause_minutes} MINUTES"
+        self.table = RevisedTable(spark, f"{folder}/spells", _SPELLS_SCHEMA, [*CONTRACT, "first_dt"], "spell_date")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return usable_ticks(arrivals).select(*CONTRACT, "txn_dt", "volume")
+        return usable_ticks(arrivals).select(*CONTRACT, "txn_dt", "volume", calendar_date("txn_dt").alias("spell_date"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        pause = F.expr(f"INTERVAL {self.pause_minutes} MINUTES")
         fragments = materialize(
-            batch.groupBy(*CONTRACT, period_start("txn_dt", self.pause_minutes).alias("period"))
+            batch.groupBy(*_CONTRACT_DAY, period_start("txn_dt", self.pause_minutes).alias("period"))
             .agg(
                 F.min("txn_dt").alias("first_dt"),
                 F.max("txn_dt").alias("last_dt"),
@@ -47,32 +49,36 @@ class TradingSpells(StreamJob):
             )
             .drop("period")
         )
-        # A spell's end only ever moves later, so this filter keeps a key's latest revision or none at all.
-        earliest = fragments.agg(F.min("first_dt")).scalar()
-        stored = self.table.read(batch_id, lambda revisions: revisions.where(F.col("last_dt") >= earliest - pause))
+        dates = dates_in(fragments, "spell_date")
+        stored = self.table.read(dates, batch_id, touched_by(fragments, _CONTRACT_DAY))
         pieces = fragments.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        merged = self._merge(pieces).withColumn("changed", F.bool_or("is_new").over(_spell()))
+        # A changed spell is stored under its first piece, and stored spells that it has absorbed are deleted.
+        revisions = merged.where("changed AND NOT (absorbed AND is_new)").withColumnRenamed("absorbed", "deleted")
+        self.table.revise(revisions, batch_id, dates)
+
+    def result(self) -> DataFrame:
+        # Only a day's first and last spell can cross midnight, so only those meet a contract's other days.
+        stays_within_day = f"date(first_dt - {self._pause}) = date(last_dt + {self._pause})"
+        pieces = self.table.read().withColumns(
+            {"spell_date": F.expr(f"IF({stays_within_day}, spell_date, NULL)"), "is_new": F.lit(False)}
+        )
+        return self._merge(pieces).where("NOT absorbed").select(*CONTRACT, "first_dt", "last_dt", "ticks", "volume")
 
-        in_time = Window.partitionBy(CONTRACT).orderBy("first_dt", "is_new")
-        reached = F.max("last_dt").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + pause
-        spell = Window.partitionBy(*CONTRACT, "spell_no")
-        merged = (
+    def _merge(self, pieces: DataFrame) -> DataFrame:
+        """Give every piece the totals of its spell, and mark all but a spell's first as `absorbed`."""
+        in_time = Window.partitionBy(_CONTRACT_DAY).orderBy("first_dt", "is_new")
+        reached = F.max("last_dt").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + F.expr(self._pause)
+        totals = {"last_dt": F.max("last_dt"), "ticks": F.sum("ticks"), "volume": F.sum("volume")}
+        return (
             pieces.withColumn("absorbed", F.coalesce(F.col("first_dt") <= reached, F.lit(False)))
             .withColumn("spell_no", F.count_if(~F.col("absorbed")).over(in_time))
-            .withColumns(
-                {
-                    "last_dt": F.max("last_dt").over(spell),
-                    "ticks": F.sum("ticks").over(spell),
-                    "volume": F.sum("volume").over(spell),
-                    "changed": F.bool_or("is_new").over(spell),
-                }
-            )
+            .withColumns({name: total.over(_spell()) for name, total in totals.items()})
         )
-        # A changed spell is stored under its first piece, and stored spells that it has absorbed are deleted.
-        revisions = merged.where("changed AND NOT (absorbed AND is_new)").withColumnRenamed("absorbed", "deleted")
-        self.table.revise(revisions, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+
+def _spell() -> WindowSpec:
+    return Window.partitionBy(*_CONTRACT_DAY, "spell_no")
 
 
 def stream_trading_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.filesystem import SharedPath
@@ -30,3 +33,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that later steps neither repeat the work nor lose it."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's idle cores serve the others. Return when all have ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
