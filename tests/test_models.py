@@ -191,3 +191,25 @@ def test_every_bar_gets_a_finite_score_and_most_are_normal(spark, any_market):
     assert_same_rows(scores.select(["commodity_id", "datetime"]), table_rows(any_market, "txn_history"))
     assert np.isfinite(scores["score"].to_numpy()).all()
     assert np.mean(scores["verdict"].to_numpy() == "normal") > 0.9
+
+
+def test_defects_are_ranked_by_severity(spark):
+    measures = [(1, 1, 1, None, 0), (None, None, None, None, 1), (1, 1, 1, 1, -3), (1, 0.9, 1, 1, 1), (1, 1, 0, 1, 1)]
+    rows = [(at("2024-03-11 09:00") + minute * MINUTE, "A", *bar) for minute, bar in enumerate(measures)]
+    scores = [row.score for row in score_bars(frame(spark, rows, HISTORY_SCHEMA)).orderBy("datetime").collect()]
+    assert scores == sorted(set(scores)) and scores[0] == 6
+
+
+@pytest.mark.parametrize(
+    ("query", "settings", "message"),
+    [
+        (garch_volatility, {"garch.MAX_PASSES": 1, "garch.TOLERANCE": 0}, "did not settle"),
+        (day_regimes, {"regimes.MAX_STARTS": 1, "regimes.SETTLED_SHARE": 1.1}, "settled regimes"),
+        (direction_forecast, {"forecasts.MAX_ITERATIONS": 1}, "did not converge"),
+    ],
+)
+def test_an_unfinished_fit_is_an_error(spark, awkward_market, monkeypatch, query, settings, message):
+    for name, value in settings.items():
+        monkeypatch.setattr(f"tickloom.models.{name}", value)
+    with pytest.raises(RuntimeError, match=message):
+        query(spark, awkward_market)

@@ -14,6 +14,7 @@ from tickloom.operators.lookback import (
 )
 from tickloom.operators.ordered import Running, running
 from tickloom.sources.tables import read_table
+from tickloom.workspace import materialize
 
 
 def daily_volatility(history: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def deepest_falls(history: DataFrame) -> DataFrame:
 
 def return_tails(history: DataFrame, min_returns: int = 100, accuracy: int = 10_000) -> DataFrame:
     """Each commodity's 1% and 99% minute returns, within 1 / `accuracy` in rank, and the mean of the low tail."""
-    returns = minute_returns(history).select("commodity_id", "log_return")
+    returns = materialize(minute_returns(history).select("commodity_id", "log_return"))
     quantiles = (
         returns.groupBy("commodity_id")
         .agg(F.count("*").alias("n_returns"), F.percentile_approx("log_return", [0.01, 0.99], accuracy).alias("tails"))

@@ -7,6 +7,7 @@ from tickloom.operators.keyed import lookup_table
 from tickloom.operators.ordered import OrderedSeries
 from tickloom.schemas import PRICES
 from tickloom.sources.tables import read_table
+from tickloom.workspace import materialize
 
 # What is measured on a traded bar. A move is the distance from the nearer of the last two closes, so that the return
 # to normal after a misprint is not flagged as well.
@@ -25,6 +26,13 @@ _DEFECT = f"""CASE WHEN {' OR '.join(f'{price} IS NULL' for price in PRICES)} TH
                    WHEN least({_PRICES}) <= 0 THEN 'nonpositive_price'
                    WHEN high_price < greatest({_PRICES}) OR low_price > least({_PRICES}) THEN 'crossed_prices'
                    WHEN volume < 0 THEN 'negative_volume' END"""
+# A defect scores this many times the threshold. A wrong price misleads whoever uses it, while a missing one is only
+# skipped, and either is worse the more of the bar it affects.
+_SEVERITY = f"""CASE defect WHEN 'nonpositive_price' THEN 1000 * size(filter(array({_PRICES}), price -> price <= 0))
+                    WHEN 'crossed_prices' THEN 100 * (1 + ln(greatest({_PRICES})) - ln(least({_PRICES})))
+                    WHEN 'negative_volume' THEN 10 + ln(-double(volume))
+                    WHEN 'missing_price' THEN IF(volume > 0, 2, 1) * (4 - size(array_compact(array({_PRICES}))))
+                    ELSE 0 END"""
 
 
 def _adjacent_closes(window: WindowSpec) -> dict[str, Column]:
@@ -40,11 +48,11 @@ def score_bars(history: DataFrame, threshold: float = 6) -> DataFrame:
 
     A commodity's normal minute is learnt as the median and the 95% quantile of each signal, which the outliers
     themselves barely shift. The score is the largest number of robust standard deviations by which a signal exceeds
-    its median. Impossible values are faults. So is a price beyond `threshold` that is mostly taken back by the end of
-    the next minute; a move that lasts, or a burst of volume, is a shock.
+    its median. Impossible values are faults, scored by their severity. So is a price beyond `threshold` that is mostly
+    taken back by the end of the next minute; a move that lasts, or a burst of volume, is a shock.
     """
     checked = history.selectExpr("*", f"{_DEFECT} AS defect", "IF(defect IS NULL, close_price, NULL) AS sound_close")
-    bars = (
+    bars = materialize(
         OrderedSeries(checked, ["commodity_id"], ["datetime"])
         .nearby(2, _adjacent_closes)
         .selectExpr("*", *[f"IF(volume > 0, {signal}, NULL) AS {name}_signal" for name, signal in SIGNALS.items()])
@@ -69,7 +77,7 @@ def score_bars(history: DataFrame, threshold: float = 6) -> DataFrame:
         "close_price",
         "volume",
         *scores,
-        f"greatest(move_score, range_score, volume_score, IF(defect IS NULL, 0, {threshold})) AS score",
+        f"greatest(move_score, range_score, volume_score, {threshold} * {_SEVERITY}) AS score",
         f"{reason} AS reason",
         """CASE WHEN reason IS NULL THEN 'normal' WHEN reason IN ('price_jump', 'volume_burst') THEN 'shock'
                 ELSE 'fault' END AS verdict""",

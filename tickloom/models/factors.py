@@ -1,19 +1,22 @@
 """The main common factors of minute returns: leading eigenvectors of the commodities' correlation matrix.
 
-The matrix and the vectors stay in tiles on the cluster. The solver is the locally optimal block conjugate gradient
-method (Knyazev, 2001), which needs only Gram matrices of a fixed, small size in one place.
+That matrix, X Xᵀ for the standardised returns X, is never formed. Vectors are multiplied by Xᵀ and then by X, which is
+stored in blocks of one tile of commodities and one day, so an iteration is linear in the data. The solver is the
+locally optimal block conjugate gradient method (Knyazev, 2001), which needs only small Gram matrices in one place.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.comoments import Comoments, daily_returns, overall
+from tickloom.operators.comoments import daily_returns
 from tickloom.operators.keyed import lookup_table
+from tickloom.settings import TILE_COMMODITIES
 from tickloom.sources.tables import read_table
 from tickloom.workspace import materialize
 
@@ -22,6 +25,12 @@ MAX_ITERATIONS = 200
 TOLERANCE = 2e-4
 # Following more vectors than are wanted speeds up convergence where eigenvalues lie close together.
 _SPARE_VECTORS = 13
+# What a block holds for each return. Returns are centred and scaled to a sum of squares of 1 per commodity.
+_CELLS = {
+    "places": "array_repeat(place, size(returns))",
+    "minutes": "minutes",
+    "returns": "transform(returns, r -> (r - mean) / norm)",
+}
 
 
 class _Approximation(NamedTuple):
@@ -32,9 +41,9 @@ class _Approximation(NamedTuple):
     residuals: np.ndarray
 
 
-def _standardized(days: DataFrame, min_returns: int) -> DataFrame:
-    """Centre each commodity's returns and scale them to a sum of squares of 1."""
-    scales = (
+def _members(days: DataFrame, min_returns: int) -> DataFrame:
+    """The commodities that take part, with the `mean` and `norm` of their returns and their `place` in a `tile`."""
+    kept = materialize(
         days.selectExpr("commodity_id", "explode(returns) AS r")
         .groupBy("commodity_id")
         .agg(
@@ -44,49 +53,74 @@ def _standardized(days: DataFrame, min_returns: int) -> DataFrame:
         )
         .where("kept")
     )
-    scaled = F.expr("transform(returns, r -> (r - mean) / norm)")
-    return days.join(lookup_table(scales), "commodity_id").withColumn("returns", scaled)
+    n_tiles = max(1, math.ceil(kept.count() / TILE_COMMODITIES.of(days.sparkSession)))
+    place = F.row_number().over(Window.partitionBy("tile").orderBy("commodity_id")) - 1
+    return kept.withColumn("tile", F.pmod(F.hash("commodity_id"), F.lit(n_tiles))).withColumn("place", place)
 
 
-def _matrix_tiles(tile: Comoments) -> pd.DataFrame:
-    sides = [(tile.left_tile, tile.right_tile, tile.left_ids, tile.products.ravel())]
-    if not tile.is_diagonal:
-        sides.append((tile.right_tile, tile.left_tile, tile.right_ids, tile.products.T.ravel()))
-    return pd.DataFrame(sides, columns=["tile", "column_tile", "ids", "entries"])
+def _blocks(days: DataFrame, members: DataFrame) -> DataFrame:
+    """Per tile and date, the standardised `returns` with the `places` and `minutes` that they belong to."""
+    cells = F.struct(*[F.expr(value).alias(name) for name, value in _CELLS.items()])
+    return (
+        days.join(members, "commodity_id")
+        .groupBy("tile", "bar_date")
+        .agg(F.collect_list(cells).alias("cells"))
+        .select("tile", "bar_date", *[F.flatten(f"cells.{name}").alias(name) for name in _CELLS])
+    )
 
 
-def _first_basis(matrix: DataFrame, width: int) -> DataFrame:
-    """Random mixtures of each diagonal tile's own leading vectors. With a single tile they already span the answer."""
+def _block_times(rows: str, columns: str, vectors: str, width: int) -> Column:
+    """A block, with the cell indexes `rows` and `columns`, times `vectors`. Zero rows at the end are left out."""
 
-    def start(tile: int, entries: np.ndarray) -> np.ndarray:
-        size = round(len(entries) ** 0.5)
-        leading = np.linalg.eigh(entries.reshape(size, size)).eigenvectors[:, -width:]
-        rotation = np.linalg.qr(np.random.default_rng(tile).normal(size=(width, width))).Q
-        return (leading @ rotation[: leading.shape[1]]).ravel()
+    def multiply(row_nos: np.ndarray, column_nos: np.ndarray, values: np.ndarray, flat: np.ndarray) -> np.ndarray:
+        factor = flat.reshape(-1, width)
+        block = np.zeros((row_nos.max() + 1, len(factor)))
+        block[row_nos, column_nos] = values
+        return (block @ factor).ravel()
 
     @F.pandas_udf("array<double>")
-    def starts(tiles: pd.Series, entries: pd.Series) -> pd.Series:
-        return pd.Series(map(start, tiles, entries))
+    def products(row_nos: pd.Series, column_nos: pd.Series, values: pd.Series, flats: pd.Series) -> pd.Series:
+        return pd.Series(map(multiply, row_nos, column_nos, values, flats))
+
+    return products(rows, columns, "returns", vectors).alias("product")
+
+
+def _summed(products: DataFrame, key: str, name: str) -> DataFrame:
+    """Add up each key's products, holding only one batch of them at a time."""
 
-    return matrix.where("tile = column_tile").select("tile", starts("tile", "entries").alias("basis"))
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(0)
+        for batch in batches:
+            for product in batch["product"]:
+                total = np.pad(total, (0, max(len(product) - len(total), 0)))
+                total[: len(product)] += product
+        yield pd.DataFrame({key: [batch[key].iloc[0]], name: [total]})
 
+    return products.groupBy(key).applyInPandas(add, f"{products.select(key).schema.toDDL()}, {name} ARRAY<DOUBLE>")
 
-def _with_image(matrix: DataFrame, basis: DataFrame, width: int) -> DataFrame:
-    """Per tile, `vectors`, which holds the basis beside the matrix times the basis, and their `gram` matrix."""
 
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        image, own = 0, None
-        for part in (row for batch in batches for row in batch.itertuples()):
-            image += part.entries.reshape(len(part.ids), -1) @ part.basis.reshape(-1, width)
-            own = part if part.column_tile == part.tile else own
-        vectors = np.hstack([own.basis.reshape(-1, width), image])
-        gram = vectors.T @ vectors
-        yield pd.DataFrame([{"tile": own.tile, "ids": own.ids, "vectors": vectors.ravel(), "gram": gram.ravel()}])
+def _random_basis(width: int) -> Column:
+    cells = f"sequence(1, size(ids) * {width})"
+    return F.expr(f"transform({cells}, cell -> xxhash64(tile, cell) / {float(2**63)}D) AS basis")
 
+
+def _with_image(blocks: DataFrame, basis: DataFrame, width: int) -> DataFrame:
+    """Per tile, `vectors`, which holds the basis beside X Xᵀ times the basis, and their `gram` matrix."""
+
+    def pair_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for tile in (row for batch in batches for row in batch.itertuples()):
+            vectors = np.hstack([tile.basis.reshape(-1, width), tile.image.reshape(-1, width)])
+            gram = vectors.T @ vectors
+            yield pd.DataFrame([{"tile": tile.tile, "ids": tile.ids, "vectors": vectors.ravel(), "gram": gram.ravel()}])
+
+    by_minute = _block_times("minutes", "places", "basis", width)
+    series = _summed(blocks.join(basis.hint("merge"), "tile").select("bar_date", by_minute), "bar_date", "series")
+    by_place = _block_times("places", "minutes", "series", width)
+    images = _summed(blocks.join(series.hint("merge"), "bar_date").select("tile", by_place), "tile", "image")
     return materialize(
-        matrix.join(basis.withColumnRenamed("tile", "column_tile").hint("shuffle_hash"), "column_tile")
-        .groupBy("tile")
-        .applyInPandas(multiply, "tile INT, ids ARRAY<STRING>, vectors ARRAY<DOUBLE>, gram ARRAY<DOUBLE>")
+        basis.join(images.hint("merge"), "tile").mapInPandas(
+            pair_up, "tile INT, ids ARRAY<STRING>, vectors ARRAY<DOUBLE>, gram ARRAY<DOUBLE>"
+        )
     )
 
 
@@ -126,20 +160,21 @@ def _vectors_times(mix: np.ndarray) -> Column:
 
 def common_factors(history: DataFrame, factors: int = 3, min_returns: int = 100) -> DataFrame:
     """Each commodity's loading on each leading factor, with the factor's eigenvalue and share of the variance."""
-    standardized = _standardized(daily_returns(history), min_returns)
-    schema = "tile INT, column_tile INT, ids ARRAY<STRING>, entries ARRAY<DOUBLE>"
-    matrix = materialize(overall(standardized, _matrix_tiles, schema).where("size(entries) > 0"))
+    days = daily_returns(history)
+    members = lookup_table(_members(days, min_returns))
+    blocks = materialize(_blocks(days, members))
 
     block = factors + _SPARE_VECTORS
     width = 3 * block
-    basis = _first_basis(matrix, width)
+    tiles = members.groupBy("tile").agg(F.sort_array(F.collect_list("commodity_id")).alias("ids"))
+    basis = tiles.select("tile", "ids", _random_basis(width))
     for _ in range(MAX_ITERATIONS):
-        state = _with_image(matrix, basis, width)
+        state = _with_image(blocks, basis, width)
         best = _approximate(state, width, block)
         allowed = np.maximum(TOLERANCE * best.values, 1e-7 * best.values.max(initial=0))
         if np.all((best.residuals <= allowed)[:factors]):
             return _loadings(state, best.values[:factors], best.mix[:, :factors])
-        basis = state.select("tile", _vectors_times(_next_mix(best, width)).alias("basis"))
+        basis = state.select("tile", "ids", _vectors_times(_next_mix(best, width)).alias("basis"))
     raise RuntimeError(f"the factors did not converge in {MAX_ITERATIONS} iterations")
 
 

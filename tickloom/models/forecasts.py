@@ -23,6 +23,8 @@ from tickloom.workspace import materialize
 TEST_ONE_IN = 5
 # A minute of the day needs about this many training days before its own mean volume counts by half.
 _PRIOR_DAYS = 5
+# A fit stops by its tolerance. Reaching this many iterations instead is an error.
+MAX_ITERATIONS = 1000
 
 
 def first_test_date(history: DataFrame) -> datetime.date | None:
@@ -41,6 +43,8 @@ def _linear_score(
     if not examples.selectExpr("min(label) < max(label)").first()[0]:
         return None
     model = learner.fit(examples)
+    if model.summary.totalIterations >= learner.getMaxIter():
+        raise RuntimeError(f"the model of {label} did not converge in {learner.getMaxIter()} iterations")
     terms = [f"{float(weight)!r}D * ({feature})" for weight, feature in zip(model.coefficients, features.values())]
     return F.expr(" + ".join([f"{model.intercept!r}D", *terms]))
 
@@ -120,7 +124,7 @@ def forecast_direction(history: DataFrame) -> DataFrame:
         "close within the last bar": "tanh(last_position)",
     }
     features = {name: f"coalesce(nanvl({signal}, 0), 0)" for name, signal in signals.items()}
-    learner = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=25)
+    learner = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=MAX_ITERATIONS)
     score = _linear_score(learner, examples.where(in_training), "went_up", features)
     p_up = F.lit(0.5) if score is None else 1 / (1 + F.exp(-score))
     return examples.where(~in_training).select("commodity_id", "datetime", "went_up", p_up.alias("p_up"))

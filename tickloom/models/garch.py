@@ -5,6 +5,7 @@ That is a linear recurrence, so each day's share of the likelihood can be comput
 series. A pass evaluates a grid of parameters for all commodities at once, and the next zooms in on each one's best.
 """
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,7 +22,8 @@ from tickloom.workspace import materialize
 
 MAX_PERSISTENCE = 0.999
 GRID_POINTS = 20
-MAX_PASSES = 8
+# By then the grid has shrunk to less than the precision of a double, so more passes could not help.
+MAX_PASSES = 25
 # A fit is settled once its neighbours on the grid all come within this share of its log likelihood.
 TOLERANCE = 1e-3
 
@@ -103,7 +105,10 @@ def _best_on_grid(days: pd.DataFrame) -> pd.DataFrame:
 
 
 def fit_garch(history: DataFrame, min_returns: int = 200) -> DataFrame:
-    """Each commodity's parameters, their log likelihood and the variance they forecast for the next minute."""
+    """Each commodity's parameters, their log likelihood and the variance they forecast for the next minute.
+
+    Passes go on until every fit is settled. One that cannot be, such as with an infinite likelihood, is an error.
+    """
     days = daily_returns(history).drop("minutes")
     searching = materialize(
         days.selectExpr("commodity_id", "explode(returns) AS r")
@@ -113,18 +118,16 @@ def fit_garch(history: DataFrame, min_returns: int = 200) -> DataFrame:
         .withColumn("box", F.lit([0.0, 0.0, 1.0, 1.0]))
     )
     settled = []
-    for passes_left in reversed(range(MAX_PASSES)):
+    for _ in range(MAX_PASSES):
         trials = days.join(broadcast_if_small(searching.select(*_SERIES, "box")), "commodity_id")
         carried = carry_into_days(_per_day(trials, _effect_of_day, ["factors", "offsets"])).hint("merge")
         scored = _per_day(trials.join(carried, COMMODITY_DAY), _likelihood_of_day, ["likelihoods", "final_excess"])
         fits = materialize(scored.groupBy("commodity_id").applyInPandas(_best_on_grid, _FIT_SCHEMA))
         searching = fits.where("NOT settled")
-        if not passes_left or searching.isEmpty():
-            break
         settled.append(fits.where("settled"))
-    for earlier in settled:
-        fits = fits.unionByName(earlier)
-    return fits.select(_FIT)
+        if searching.isEmpty():
+            return functools.reduce(DataFrame.unionByName, settled).select(_FIT)
+    raise RuntimeError(f"{searching.count()} GARCH fits did not settle, such as {searching.first().commodity_id}'s")
 
 
 def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

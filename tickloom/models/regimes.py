@@ -1,5 +1,7 @@
 """Clustering commodity days by liquidity and volatility."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +17,18 @@ FEATURES = {
     "log_move": "ln(avg(abs(log_return)))",
 }
 MAX_STARTS = 5
+MAX_ITERATIONS = 1000
+# A clustering is finished when this share of the days lies nearest to the mean of its own regime.
+SETTLED_SHARE = 0.98
+
+log = logging.getLogger(__name__)
 
 
 def cluster_days(history: DataFrame, regimes: int = 4, min_returns: int = 5) -> DataFrame:
     """Each commodity day's features and its `regime`, by k-means on the standardised features.
 
-    K-means can settle in a poor optimum, so it starts again if a regime is empty or most variance is unexplained.
+    K-means starts again, with a stricter stop rule, if a regime is empty, the days are not settled or most variance is
+    unexplained. It is an error if no start finishes. Days may just not cluster well, so the last is only a warning.
     """
     days = materialize(
         with_returns(history)
@@ -30,22 +38,39 @@ def cluster_days(history: DataFrame, regimes: int = 4, min_returns: int = 5) ->
         .drop("returns")
     )
     moments = [f"struct(avg({name}), stddev_pop({name}))" for name in FEATURES]
-    count, *scales = days.selectExpr("count(*)", *moments).first()
+    scales = days.selectExpr(*moments).first()
     standardized = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, scales) if spread]
     if not standardized:
         return days.withColumn("regime", F.lit(0))
 
-    points = days.withColumn("features", array_to_vector(F.array(*standardized)))
-    attempts = []
-    for seed in range(MAX_STARTS):
-        model = KMeans(k=regimes, seed=seed, tol=1e-2, maxIter=50, predictionCol="regime").fit(points)
-        unused = regimes - sum(size > 0 for size in model.summary.clusterSizes)
-        unexplained = model.summary.trainingCost / (count * len(standardized))
-        attempts.append((unused, unexplained, seed, model))
-        if not unused and unexplained <= 0.5:
-            break
-    *_, best = min(attempts)
-    return best.transform(points).drop("features")
+    points = days.withColumn("point", F.array(*standardized)).withColumn("features", array_to_vector("point"))
+    possible = points.select("point").distinct().limit(regimes).count()
+    finished = []
+    for start in range(MAX_STARTS):
+        kmeans = KMeans(k=regimes, seed=start, tol=0.01 ** (start + 1), maxIter=MAX_ITERATIONS, predictionCol="regime")
+        clustered = kmeans.fit(points).transform(points)
+        used, settled, unexplained = _quality(clustered, len(standardized))
+        if used == possible and settled >= SETTLED_SHARE:
+            finished.append((unexplained, start, clustered))
+            if unexplained <= 0.5:
+                break
+    if not finished:
+        raise RuntimeError(f"none of {MAX_STARTS} starts gave {possible} settled regimes")
+    unexplained, _, best = min(finished)
+    if unexplained > 0.5:
+        log.warning("the best regimes found leave %.0f%% of the variance unexplained", 100 * unexplained)
+    return best.drop("point", "features")
+
+
+def _quality(clustered: DataFrame, dimensions: int) -> tuple[int, float, float]:
+    """The regimes in use, the share of days nearest to their own regime's mean, and the unexplained variance."""
+    means = clustered.groupBy("regime").agg(*[F.avg(F.col("point")[axis]) for axis in range(dimensions)]).collect()
+    distances = {
+        regime: sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(mean)) for regime, *mean in means
+    }
+    own = F.coalesce(*[F.when(F.col("regime") == regime, distance) for regime, distance in distances.items()])
+    is_nearest = own <= F.array_min(F.array(*distances.values()))
+    return len(means), *clustered.select(F.avg(is_nearest.cast("int")), F.avg(own) / dimensions).first()
 
 
 def day_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,10 +45,6 @@ class Comoments:
     def shared_minutes(self) -> np.ndarray:
         return self.sums[0]
 
-    @property
-    def products(self) -> np.ndarray:
-        return self.sums[5]
-
     def correlations(self, min_minutes: int) -> np.ndarray:
         """Pearson correlations; NaN for too few shared minutes, constant returns or a commodity with itself."""
         n, x, y, xx, yy, xy = self.sums
