@@ -10,6 +10,7 @@ import pytest
 from tests.brute_force import grouped
 from tests.support import MINUTE, assert_same_rows, at, day, frame, rows_of, run_sql, session_settings, table_rows
 from tickloom.analytics.activity_bars import bars_by_range, range_bars
+from tickloom.analytics.breakouts import breakout_backtest
 from tickloom.analytics.indicators import recursive_indicators, rolling_bands, smoothed_indicators
 from tickloom.analytics.risk import approx_return_tails
 from tickloom.analytics.sketches import ActivitySummaries, approx_distinct_activity, approx_trade_size_quantiles
@@ -165,3 +166,30 @@ def test_connected_components_of_long_chains_stars_and_lone_nodes(spark):
     expected += [{"scope": "apart", "node": node, "root": node} for node in nodes]
     graph = frame(spark, rows, "scope STRING, node BIGINT, other BIGINT")
     assert_same_rows(connected_components(graph, ["scope"]), expected)
+
+
+def sequential_backtest(history):
+    traded = [bar for bar in history if (bar["close_price"] or 0) > 0 and bar["volume"] > 0]
+    for (commodity_id,), bars in grouped(traded, "commodity_id", order=("datetime",)).items():
+        closes, rows = [bar["close_price"] for bar in bars], {}
+        for lookback in (15, 30, 60, 120, 240):
+            position, equity = 0, 1
+            for index, bar in enumerate(bars):
+                monday = (bar["datetime"] - bar["datetime"].weekday() * 1440 * MINUTE).date()
+                key = {"commodity_id": commodity_id, "lookback": lookback, "week_start": monday}
+                row = rows.setdefault((monday, lookback), {**key, "trades": 0, "growth": 1, "before": equity})
+                factor, held = (closes[index] / closes[index - 1]) ** position, position
+                if index >= lookback:
+                    channel = closes[index - lookback : index]
+                    position = 1 if closes[index] > max(channel) else -1 if closes[index] < min(channel) else position
+                equity *= factor
+                row.update(trades=row["trades"] + (position != held), growth=row["growth"] * factor, equity=equity)
+        for week in grouped(list(rows.values()), "week_start").values():
+            leaders = [row for row in week if row["before"] >= max(other["before"] for other in week) - 1e-9]
+            yield from ({**row, "chosen": row is leaders[0]} for row in week)
+
+
+def test_breakout_backtest(spark, any_market):
+    expected = list(sequential_backtest(table_rows(any_market, "txn_history")))
+    assert len({row["lookback"] for row in expected if row["chosen"]}) > 2
+    assert_same_rows(breakout_backtest(spark, any_market), expected, tolerance=1e-10)
