@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.awkward_market import write_awkward_market
+from tests.result_shapes import checked_result
 from tests.support import MARKETS, session_settings, write_market
 from tickloom.catalog import QUERIES
 from tickloom.session import build_session
@@ -18,6 +19,12 @@ AT_SCALE = {
 }
 
 
+def _sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -35,17 +42,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_market():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def market():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_market():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -74,7 +81,7 @@ def any_market(request):
 
 @pytest.fixture(scope="module")
 def run_ahead(spark, request):
-    """Start a query on a market in the background and return the future of its result.
+    """Start a query on a market in the background and return the future of its result, whose shape is checked.
 
     Small queries mostly wait for planning, so running several at once saves much time. The awkward market is queried
     as at scale, in a session of its own.
@@ -86,7 +93,7 @@ def run_ahead(spark, request):
         def submit(query_name, market_name):
             session = at_scale if market_name == "awkward_market" else spark
             data_dir = request.getfixturevalue(market_name)
-            return pool.submit(lambda: QUERIES[query_name](session, data_dir).toArrow())
+            return pool.submit(lambda: checked_result(query_name, QUERIES[query_name](session, data_dir)))
 
         yield submit
         pool.shutdown(cancel_futures=True)
