@@ -43,7 +43,9 @@ def _smallest_neighbours(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _large_star(downward: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Link each node's larger neighbours to the smallest of it and its neighbours."""
     links = _both_ways(downward, scope)
-    moved = links.where("other > node").join(_smallest_neighbours(links, scope), [*scope, "node"])
+    # Spark splits the links of a hub only if both sides of the join are shuffled for it.
+    smallest = materialize(_smallest_neighbours(links, scope))
+    moved = links.where("other > node").join(smallest, [*scope, "node"])
     return moved.selectExpr(*scope, "other AS node", "smallest AS other").distinct()
 
 
