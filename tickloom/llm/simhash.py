@@ -140,7 +140,8 @@ def group_fingerprints(rows: DataFrame, max_distance: int = 4) -> DataFrame:
     links = _matching_packs(packs, max_distance).mapInArrow(
         functools.partial(_link_forest, max_distance), "node BIGINT, other BIGINT"
     )
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    # Spark splits the rows of a much-copied fingerprint only if both sides of the join are shuffled for it.
+    roots = materialize(connected_components(links).withColumnRenamed("node", "fingerprint"))
     return rows.drop("root").join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
