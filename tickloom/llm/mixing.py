@@ -207,9 +207,10 @@ def _draw_shards(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .withColumn("earlier", _sum_before("n", Window.partitionBy("source_no").orderBy("shard")))
     )
+    # A count stands for many draws to permute, so Spark must not merge these partitions for being small.
     drawn = (
         counts.where("earlier < quota")
-        .repartition("shard", "source_no")
+        .repartition(sources.sparkSession.sparkContext.defaultParallelism, "shard", "source_no")
         .selectExpr("shard", "source_no", "explode(sequence(earlier, least(earlier + n, quota) - 1)) AS draw")
     )
     closing_shard = f"{math.ceil(n_slots / shard_blocks)} + (draw - n) div ceil(quota * {shard_blocks} / {n_slots})"
