@@ -13,7 +13,8 @@ from tickloom.llm.queries import page_texts
 
 
 def texts_of(spark, pages):
-    rows = frame(spark, [(number, *page) for number, page in enumerate(pages)], "page_id BIGINT, url STRING, html STRING")
+    numbered = [(number, *page) for number, page in enumerate(pages)]
+    rows = frame(spark, numbered, "page_id BIGINT, url STRING, html STRING")
     result = extract_main_text(with_extras(rows, "text", "host", "template", "row"))
     assert result.columns == ["page_id", "url", "html", "text", "host", "template", "row"]
     return [row.text for row in sorted(result.collect())]
@@ -21,7 +22,7 @@ def texts_of(spark, pages):
 
 def plain_page(body):
     """A layout whose markup does not tell its parts apart."""
-    return f"<body><div><p>Welcome to our <b>site</b></div><div>{body}<div>Tell a friend</div></div><p>Since 1999</body>"
+    return f"<body><div><p>Welcome to our <b>site</b></div><div>{body}<div>Tell a friend</div></div><p>Since 1999"
 
 
 @pytest.mark.parametrize("joined_as_at_scale", [False, True])
@@ -29,7 +30,8 @@ def test_subtrees_go_only_on_the_host_where_they_recur(spark, request, joined_as
     if joined_as_at_scale:
         request.getfixturevalue("as_at_scale")
     stories = [prose(number, 12) for number in range(6)]
-    urls = ["http://a.example/1", "https://A.example:8080/2?x=y", "//me@a.example#top", "a.example/4", "http://b.example", None]
+    urls = ["http://a.example/1", "https://A.example:8080/2?x=y", "//me@a.example#top", "a.example/4"]
+    urls += ["http://b.example", None]
     texts = texts_of(spark, [(url, plain_page(f"<p>{story}")) for url, story in zip(urls, stories, strict=True)])
     assert texts == stories[:4] + [f"Welcome to our site {story} Tell a friend Since 1999" for story in stories[4:]]
 
@@ -52,7 +54,8 @@ def test_copies_and_quoted_lines_are_no_template(spark):
         ("<header>h</header><nav>n</nav><p>text<aside>s</aside><form><input>f</form><footer>f</footer>", "text"),
         ("<p>lost<article><p>kept <span class='ad-slot'>buy</span>on<div id=userComments>c</div></article>", "kept on"),
         ("<main><p>text</p><section class=comments><article>reply</article></section></main><p>after", "text"),
-        ("<form><div class=with-sidebar><article><h1>head</h1><p>text</article><div class=sidebar>s", "head text"),
+        ("<form><div class=sidebar-left><article><h1>head</h1><p>text</article><div class=sidebar>s", "head text"),
+        ("<article class='post has-comments tag-social'><p>text<div class=promo-box>p</div></article>", "text"),
         ("<div><a href=/>Home</a> | <a href=/b>Blog</a></div><p>see <a href=x>this</a><p hidden>no", "see this"),
         ("<article><p><b>open<br><p>next</p></b></i></article><footer>cut off <a href='", "open next"),
         ("<div role=navigation>n</div><div class=shadow>loaded</div><svg/>text<script>never closed", "loaded text"),

@@ -37,6 +37,8 @@ _MARKUP = re.compile(
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _TELLING_ATTRIBUTE = re.compile("class|id|role|hidden|style|itemprop", re.IGNORECASE)
+# Class names such as "has-comments" or "tag-social" describe content rather than mark furniture.
+_DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to convert very long numbers, and no character has a number this long.
 _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{0,8})[0-9]*+(?<=[0-9]{9})")
@@ -64,7 +66,7 @@ def _kind(tag: str, attribute_text: str) -> str:
         return kind
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
     role = attributes.get("role", "").lower()
-    names = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    names = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}"))
     if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
         return "furniture"
     if role == "main" or attributes.get("itemprop") == "articleBody":

@@ -9,7 +9,7 @@ on a fixed share of its host's pages, so a host has at most its mean subtrees pe
 """
 
 import itertools
-from collections.abc import Container, Iterator
+from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,8 +20,7 @@ from xxhash import xxh3_64_intdigest
 from tickloom.llm.arrays import text_udf
 from tickloom.llm.html_outline import INLINE_TAGS, Element, Outline
 from tickloom.llm.tables import stored
-from tickloom.operators.keyed import lookup_table
-from tickloom.settings import BROADCAST_ROWS
+from tickloom.operators.keyed import join_strategy, lookup_table
 from tickloom.workspace import materialize
 
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
@@ -92,7 +91,7 @@ def _signature(element: Element) -> int:
     return element.digest >> 1
 
 
-def _inherited(elements: list[Element], holds) -> list[bool]:
+def _inherited(elements: list[Element], holds: Callable[[Element], bool]) -> list[bool]:
     """For each element, whether `holds` is true of it or of one of its ancestors."""
     flags = [holds(elements[0])]
     for element in elements[1:]:
@@ -163,11 +162,10 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
     templates = materialize(site_templates(pages) if templates is None else templates)
     (n_hashes,) = templates.selectExpr("coalesce(sum(size(template)), 0)").first()
-    strategy = "broadcast" if n_hashes <= BROADCAST_ROWS.of(pages.sparkSession) else "merge"
     text = F.arrow_udf(_extract, "string")("row.html", "template")
     return (
         pages.select(_host().alias("host"), F.struct("*").alias("row"))
-        .join(templates.hint(strategy), "host", "left")
+        .join(templates.hint(join_strategy(pages.sparkSession, n_hashes)), "host", "left")
         .select(F.col("row").withField("text", text).alias("row"))
         .select("row.*")
     )
