@@ -69,9 +69,10 @@ def _covered(words: Words, spans: pa.ListArray) -> np.ndarray:
     """Whether each word's position lies in one of its text's spans."""
     text_nos = owners_of(spans.value_lengths().fill_null(0).to_numpy())
     starts, ends = (np.minimum(side.to_numpy(), words.counts[text_nos]) for side in spans.flatten().flatten())
-    is_covered = np.zeros(len(words.values), bool)
-    is_covered[ranges(words.offsets[text_nos] + starts, ends - starts)] = True
-    return is_covered
+    opened, closed = (
+        np.bincount(words.offsets[text_nos] + side, minlength=len(words.values) + 1) for side in (starts, ends)
+    )
+    return np.cumsum(opened - closed)[:-1] > 0
 
 
 def _edges_at_nodes(words: Words, stretches: pa.ListArray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +164,9 @@ def _with_stretches(documents: DataFrame, window: int, seed_words: int, scratch:
 
 def _repeated_paths(suspects: DataFrame, window: int, scratch: SharedPath) -> DataFrame:
     """Per `row_no`, the `spans` of the compacted paths that are verified to occur twice."""
-    visits = suspects.mapInArrow(partial(_node_visits, window), "node BIGINT, route BIGINT, row_no BIGINT, position INT")
+    visits = suspects.mapInArrow(
+        partial(_node_visits, window), "node BIGINT, route BIGINT, row_no BIGINT, position INT"
+    )
     branching = visits.groupBy("node").agg(F.expr("min(route) != max(route) AS branches")).where("branches")
     junctions = (
         visits.join(stored(branching.select("node"), (scratch / "junctions").location), "node", "left_semi")
