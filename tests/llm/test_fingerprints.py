@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, corpus, prose, words_of
 from tickloom.llm.arrays import scramble
@@ -61,9 +62,9 @@ def test_odd_texts(spark):
 
 def test_null_fingerprints_repeated_rows_and_empty_tables(spark):
     hasher = MinHasher()
-    rows = corpus(spark, [(None, "a"), (None, "a")], "fingerprint").withColumn("fingerprint", hasher.fingerprint("text"))
+    rows = corpus(spark, [(None, "a")] * 2, "fingerprint").withColumn("fingerprint", hasher.fingerprint("text"))
     assert [len(row.fingerprint) for row in rows.collect()] == [128, 128]
-    assert rows.selectExpr("*", "binary(null) AS absent").select(hasher.likeness("fingerprint", "absent")).first()[0] is None
+    assert rows.select(hasher.likeness("fingerprint", F.expr("binary(null)"))).first()[0] is None
     assert corpus(spark, []).select(hasher.fingerprint("text")).collect() == []
     with pytest.raises(ValueError):
         MinHasher(bits=3)

@@ -49,8 +49,10 @@ def redacted(spark, detector, texts):
 
 def test_certain_spans_equal_plain_matching(spark, detector):
     draw = random.Random(0)
-    fragments = [*"..@@  --+(_é😀\n٣", "a", "b.c", "x@y.z", "1", "25", "256", "0" * 12, "1.2.3.4", "4111 1111", "+1 555", "0100"]
-    texts = [*ODD_TEXTS, "a@b.c_d@e.f", "4111 1111-1111 1111", *("".join(draw.choices(fragments, k=60)) for _ in range(1500))]
+    fragments = [*"..@@  --+(_é😀\n٣", "a", "b.c", "x@y.z", "1", "25", "256", "0" * 12]
+    fragments += ["1.2.3.4", "4111 1111", "+1 555", "0100"]
+    texts = [*ODD_TEXTS, "a@b.c_d@e.f", "4111 1111-1111 1111"]
+    texts += ["".join(draw.choices(fragments, k=60)) for _ in range(1500)]
     found = find_personal_data(corpus(spark, enumerate(texts)), detector).collect()
     for row in found:
         assert [span[:3] for span in row.spans if span.certain] == certain_spans(row.text)
@@ -90,8 +92,8 @@ def test_look_alikes_stay(spark, detector):
 
 
 def test_held_out_precision_recall_and_calibration(spark, detector):
-    unseen = planted_examples(spark, per_recipe=36).subtract(planted_examples(spark)).withColumn("truth", F.col("spans"))
-    rows = find_personal_data(unseen, detector).collect()
+    unseen = planted_examples(spark, per_recipe=36).subtract(planted_examples(spark))
+    rows = find_personal_data(unseen.withColumn("truth", F.col("spans")), detector).collect()
     added = [(span.chance, span[:3] in row.truth) for row in rows for span in row.spans if not span.certain]
     caught = [truth in [span[:3] for span in row.spans] for row in rows for truth in row.truth]
     precision = sum(is_true for _, is_true in added) / len(added)

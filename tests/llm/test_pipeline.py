@@ -29,7 +29,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir, sample_
     assert len(clean) < len(distinct) == len(redacted) and clean < set(redacted)
     assert all(not certain_spans(row.text) and row.n_chars == len(row.text) for row in redacted + mixed)
 
-    assert sum(len(words_of(row.text)) for row in mixed) == pytest.approx(sum(len(words_of(r.text)) for r in redacted), abs=10)
+    words_before, words_after = (sum(len(words_of(row.text)) for row in result) for result in (redacted, mixed))
+    assert words_after == pytest.approx(words_before, abs=10)
     assert 1 < max(Counter(row.doc_id for row in mixed).values()) <= 3
     assert sum(piece.length for piece in packed) == sum(len(tokenizer.encode(row.text)) + 1 for row in mixed)
 

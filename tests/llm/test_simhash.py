@@ -52,16 +52,18 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, max_distance):
 
 def test_odd_rows(spark):
     long_text = prose("long", 30_000)
-    rows = [*enumerate(ODD_TEXTS), (20, long_text), (19, f"{long_text.upper()} end"), (3, "one"), (None, "ONE"), (None, "x")]
+    rows = [*enumerate(ODD_TEXTS), (20, long_text), (19, f"{long_text.upper()} end")]
+    rows += [(3, "one"), (None, "ONE"), (None, "x")]
     groups = near_duplicate_groups(corpus(spark, rows, "fingerprint", "root", "key")).collect()
     components = [0, 0, 0, 3, 4, 5, 6, 19, 19, 3, 3, None]
     assert in_order((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups) == in_order(
-        (doc_id, sequential_simhash(text), component) for (doc_id, text), component in zip(rows, components, strict=True)
+        (doc_id, sequential_simhash(text), least) for (doc_id, text), least in zip(rows, components, strict=True)
     )
 
 
 def test_exactly_one_unchanged_row_of_each_group_stays(spark):
-    rows = [(5, "a b"), (5, "a b"), (None, "A B"), (7, "a  b"), (5, "c d"), (None, "e"), (None, "e"), (9, None), (8, "")]
+    rows = [(5, "a b"), (5, "a b"), (None, "A B"), (7, "a  b"), (5, "c d")]
+    rows += [(None, "e"), (None, "e"), (9, None), (8, "")]
     documents = corpus(spark, rows, "key", "row", "root")
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns and set(kept.collect()) <= set(documents.collect())

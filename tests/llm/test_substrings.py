@@ -5,9 +5,9 @@ from collections import Counter
 import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, words_of
-from tickloom.llm import words
 from tickloom.llm.queries import repeated_passage_report
 from tickloom.llm.substrings import remove_repeated_passages
+from tickloom.llm.words import window_hashes
 
 
 def by_counting_windows(rows, window):
@@ -25,11 +25,12 @@ def tangled_corpus(window):
     passages = [prose(f"passage{n}", 4 * window).split() for n in range(12)]
 
     def quote():
-        start = draw.randrange(3 * window)
-        return " ".join(draw.choice(passages)[start : start + draw.choice([window - 1, window, window + 1, 3 * window])])
+        start, length = draw.randrange(3 * window), draw.choice([window - 1, window, window + 1, 3 * window])
+        return " ".join(draw.choice(passages)[start : start + length])
 
     quoting = ["\n".join(f"{quote()} {prose((n, part), draw.randrange(3))}" for part in range(3)) for n in range(25)]
-    periodic = [f"{prose(period, period)} " * (window // period + extra) for period, extra in [(1, 0), (2, 2), (7, 1), (50, 2)]]
+    periods = [(1, 0), (2, 2), (7, 1), (50, 2)]
+    periodic = [f"{prose(period, period)} " * (window // period + extra) for period, extra in periods]
     return list(enumerate([*quoting, *periodic, "z " * (window + 1), *(prose(n, 300, 2) for n in range(5))]))
 
 
@@ -41,9 +42,10 @@ def test_removal_equals_counting_every_window(spark, window):
 
 
 def test_colliding_hashes_remove_nothing_more(spark, monkeypatch):
-    monkeypatch.setattr(
-        "tickloom.llm.substrings.window_hashes", lambda hashes, width, full=words.window_hashes: full(hashes, width) % 101
-    )
+    def colliding(hashes, width):
+        return window_hashes(hashes, width) % 101
+
+    monkeypatch.setattr("tickloom.llm.substrings.window_hashes", colliding)
     rows = tangled_corpus(9)
     cleaned = remove_repeated_passages(corpus(spark, rows), 9)
     assert in_order(cleaned.drop("spans").collect()) == in_order(by_counting_windows(rows, 9))

@@ -59,9 +59,9 @@ def test_suffix_sums_answer_totals_quantiles_and_every_limit(spark, tokenizer):
     assert dict(length_quantiles(histogram, shares).collect()) == expected
 
     limits = [*range(40), 1024, 10**10]
+    excess = {limit: [length - limit for length in lengths if length > limit] for limit in limits}
     assert in_order(truncation_totals(histogram, limits).collect()) == in_order(
-        (limit, sum(n > limit for n in lengths), sum(max(n - limit, 0) for n in lengths), sum(min(n, limit) for n in lengths))
-        for limit in limits
+        (limit, len(lost), sum(lost), sum(lengths) - sum(lost)) for limit, lost in excess.items()
     )
 
 

@@ -239,7 +239,8 @@ def _fill_slots(draws: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Give each draw its `block`. A source's short block ends each epoch, and its last draw is cut to the quota."""
     full_blocks = F.expr(f"source_size div {block_words}")
     shuffled = permuted(F.col("turn"), full_blocks, F.xxhash64(F.lit(seed), "source_no", "epoch"))
-    within_shard = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "source_no", "draw"), "source_no", "draw")
+    draw = ["source_no", "draw"]
+    within_shard = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), *draw), *draw)
     return (
         draws.withColumn("epoch", F.expr(f"draw div ceil(source_size / {block_words})"))
         .withColumn("turn", F.expr(f"draw % ceil(source_size / {block_words})"))

@@ -206,7 +206,7 @@ def _exact_hits(
         scores[part] = (left * right).sum(axis=1) / np.sqrt((left * left).sum(axis=1) * (right * right).sum(axis=1))
     order = np.lexsort((ids[candidate], -scores, query))
     order = order[np.arange(len(order)) - query[order].searchsorted(query[order]) < k]
-    return pa.record_batch([query_ids[query[order]], ids[candidate[order]], scores[order]], ["query_id", "vec_id", "score"])
+    return pa.record_batch({"query_id": query_ids[query], "vec_id": ids[candidate], "score": scores}).take(order)
 
 
 def _open_shard(shard: dict, k: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -296,8 +296,10 @@ def nearest_neighbours(
         probed, wanted = wanted, min(2 * wanted, n_lists)
 
 
-def _probe_further(index: VectorIndex, queries: DataFrame, found: DataFrame, first: int, stop: int, k: int) -> DataFrame:
-    """Improve on what is `found` in some more lists. A query that still lacks k hits looks in all the remaining ones."""
+def _probe_further(
+    index: VectorIndex, queries: DataFrame, found: DataFrame, first: int, stop: int, k: int
+) -> DataFrame:
+    """Improve on what is `found` in some more lists. A query that still lacks k hits looks in all the others."""
     radii = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "2 - 2 * score AS radius")
     queries = materialize(queries.join(radii, "vec_id", "left"))
     lacking = queries.where("radius IS NULL").withColumn("radius", F.lit(math.inf))

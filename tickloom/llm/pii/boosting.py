@@ -56,7 +56,9 @@ def tree_sql(tree: Tree, features: str) -> str:
     return f"IF({features}[{tree.feature}] <= {tree.threshold}, {sides})"
 
 
-def fit_trees(features: np.ndarray, labels: np.ndarray, n_trees: int = 40, depth: int = 5, rate: float = 0.4) -> list[Tree]:
+def fit_trees(
+    features: np.ndarray, labels: np.ndarray, n_trees: int = 40, depth: int = 5, rate: float = 0.4
+) -> list[Tree]:
     """Trees whose values add up to the log odds of a label, by Newton steps on the logistic loss."""
     trees, margins = [], np.zeros(len(labels))
     for _ in range(n_trees):

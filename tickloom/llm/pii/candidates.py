@@ -62,7 +62,11 @@ GENERATORS = (
     Generator("card", "has_digit", r"\d(?<!\w\d)\d{12,18}+(?!\w)"),
     Generator("card", "has_digit", r"\d(?<!\w\d)\d{3}([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})(?!\w)"),
     # Phone numbers in the North American grouping, also next to other digits, and then in any grouping.
-    Generator("phone", "has_digit", r"(?=[+(\d])(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"),
+    Generator(
+        "phone",
+        "has_digit",
+        r"(?=[+(\d])(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    ),
     Generator("phone", "has_digit", r"[+(\d](?<![\w.+].)[\d ()./-]{5,18}\d(?!\w)"),
 )
 

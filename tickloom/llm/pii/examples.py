@@ -67,11 +67,13 @@ def planted_examples(spark: SparkSession, per_recipe: int = 24) -> DataFrame:
     """Sentences as `text`, with their true `spans` (`kind`, `start`, `end`). Every run gives the same ones."""
     recipes = _recipes()
     symbol = (
-        "CASE symbol WHEN '#' THEN string(pmod(xxhash64(id, i), 10)) WHEN 'N' THEN string(2 + pmod(xxhash64(id, i), 8)) "
+        "CASE symbol WHEN '#' THEN string(pmod(xxhash64(id, i), 10)) "
+        "WHEN 'N' THEN string(2 + pmod(xxhash64(id, i), 8)) "
         f"WHEN 'X' THEN lower(hex(pmod(xxhash64(id, i), 16))) WHEN 'W' THEN {_phrase('i', 3, '')} ELSE symbol END"
     )
     check_digit = f"""string(pmod(-{luhn_sum(digits_of("replace(value, 'L', '0')"))}, 10))"""
-    cue_words = " ".join(f"WHEN '{name}' THEN {_pick(words, '-1')}" for name, words in {**CUES, "other": OTHER_CUES}.items())
+    cues = {**CUES, "other": OTHER_CUES}
+    cue_words = " ".join(f"WHEN '{name}' THEN {_pick(words, '-1')}" for name, words in cues.items())
     announcement = f"coalesce(CASE cue {cue_words} END || {_pick([' ', ': ', ' is ', ' no. ', ' me on '], '-2')}, '')"
     # Personal data is at times followed by another number, and other numbers by a unit.
     sequel = f"IF(kind = '', {_pick(UNITS, '-3')}, 100 + pmod(hash(id), 100) || '.0.' || id % 256 || '.1')"

@@ -1,4 +1,4 @@
-"""Ready-made reports that apply the corpus operators, with their production settings, to the tables of a data folder."""
+"""Ready-made reports that apply the corpus operators, with their production settings, to a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
