@@ -30,8 +30,10 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        # The JVM's own time zone must not matter either.
-        "spark.driver.extraJavaOptions": "-Duser.timezone=America/Chicago -XX:+UseParallelGC",
+        # The JVM's own time zone must not matter either. Optimizing compilation would cost more than small tests save.
+        "spark.driver.extraJavaOptions": (
+            "-Duser.timezone=America/Chicago -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
