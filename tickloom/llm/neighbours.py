@@ -11,7 +11,7 @@ probe is measured rather than guessed: some queries are answered by brute force,
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -28,8 +28,6 @@ TILE_QUERIES = 4096
 # A column block has at least this many dimensions, and a vector at most `MAX_COLUMN_BLOCKS` blocks.
 COLUMN_BLOCK = 16
 MAX_COLUMN_BLOCKS = 16
-# How many standard errors, roughly, a partial distance must exceed the k-th best for a candidate to be abandoned.
-SIGNIFICANCE = 2.1
 # Distances in single precision that lie this close may be in either order.
 _ROUNDING = 1e-4
 _AT_ONCE = 256
@@ -72,11 +70,15 @@ class Space:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """`shards` has one row for each shard of each list, and `list_shards` says how many `shards` each list has."""
+    """`shards` has one row for each shard of each list, and `list_shards` says how many `shards` each list has.
+
+    A candidate is abandoned when its partial distance exceeds the k-th best by about `significance` standard errors.
+    """
 
     space: Space
     shards: DataFrame
     list_shards: DataFrame
+    significance: float = 2.1
 
 
 def _parts(length: int, size: int = _AT_ONCE) -> Iterator[slice]:
@@ -133,17 +135,16 @@ def _split_lists(rows: DataFrame, part: str, part_rows: int) -> tuple[DataFrame,
 
 
 def _store_shard(space: Space, rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("vec_id")
-    originals = space.matrix(rows["embedding"])
-    _, groups = np.unique(originals, axis=0, return_inverse=True)
-    order = groups.argsort(kind="stable")
-    copy_nos = np.empty(len(rows), np.int32)
-    copy_nos[order] = np.arange(len(rows)) - groups[order].searchsorted(groups[order])
+    distinct, groups = np.unique(space.matrix(rows["embedding"]), axis=0, return_inverse=True)
+    ids, groups = np.unique([rows["vec_id"].to_numpy(), groups], axis=1)
+    originals, order = distinct[groups], groups.argsort(kind="stable")
+    copy_nos = np.empty(len(ids), np.int32)
+    copy_nos[order] = np.arange(len(ids)) - groups[order].searchsorted(groups[order])
     return pa.table(
         {
             "list_id": rows["list_id"][:1],
             "shard": rows["shard"][:1],
-            "ids": [rows["vec_id"].to_numpy().tobytes()],
+            "ids": [ids.tobytes()],
             "copy_nos": [copy_nos.tobytes()],
             "columns": [[block.tobytes() for block in space.column_blocks(space.rotate(originals))]],
             "originals": [originals.tobytes()],
@@ -156,7 +157,7 @@ def build_index(vectors: DataFrame, sample_rows: int = 131_072, seed: int = 0) -
 
     The centroids are fitted on at most `sample_rows` rows, which also bounds the lists to a 32nd of that. A row is not
     usable if its id is null or its vector is null, zero or has a null or non-finite component. Vectors shorter than
-    the longest are padded with zeros. Repeated rows are indexed each time. An empty table gives an empty index.
+    the longest are padded with zeros. A repeated row is indexed once. An empty table gives an empty index.
     """
     usable = _usable(vectors)
     n_rows, dimensions = usable.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
@@ -168,11 +169,16 @@ def build_index(vectors: DataFrame, sample_rows: int = 131_072, seed: int = 0) -
 
 
 def _adaptive_scan(
-    queries: list[np.ndarray], candidates: list[np.ndarray], allowed: np.ndarray, radius: np.ndarray, k: int
+    queries: list[np.ndarray],
+    candidates: list[np.ndarray],
+    allowed: np.ndarray,
+    radius: np.ndarray,
+    k: int,
+    significance: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The `allowed` pairs that may be among a query's k nearest, given column blocks and squared distances to beat."""
     seen = np.cumsum([block.shape[1] for block in queries])
-    tolerances = np.minimum(seen / seen[-1] * (1 + SIGNIFICANCE / np.sqrt(seen)) ** 2, 1)
+    tolerances = np.minimum(seen / seen[-1] * (1 + significance / np.sqrt(seen)) ** 2, 1)
     best, survivors = np.full((len(radius), k), np.inf), []
     for part in _parts(allowed.shape[1]):
         head = candidates[0][part]
@@ -217,13 +223,14 @@ def _open_shard(shard: dict, k: int) -> tuple[np.ndarray, np.ndarray, list[np.nd
     return np.frombuffer(shard["ids"], np.int64)[matters], originals[matters], columns
 
 
-def _search_shard(space: Space, k: int, tile: pa.Table, shard: pa.Table) -> pa.Table:
+def _search_shard(space: Space, k: int, significance: float, tile: pa.Table, shard: pa.Table) -> pa.Table:
     hits = []
     for ids, originals, columns in (_open_shard(row, k) for row in shard.to_pylist()):
         for part in map(tile.__getitem__, _parts(len(tile))):
             query_ids, queries = part["vec_id"].to_numpy(), space.matrix(part["embedding"])
             blocks = space.column_blocks(space.rotate(queries))
-            pairs = _adaptive_scan(blocks, columns, query_ids[:, None] != ids, part["radius"].to_numpy(), k)
+            allowed, radius = query_ids[:, None] != ids, part["radius"].to_numpy()
+            pairs = _adaptive_scan(blocks, columns, allowed, radius, k, significance)
             hits.append(_exact_hits(query_ids, queries, ids, originals, pairs, k))
     return pa.Table.from_batches(hits, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}))
 
@@ -234,7 +241,7 @@ def _probe(index: VectorIndex, probes: DataFrame, k: int) -> DataFrame:
     probes, list_tiles = _split_lists(probes, "tile", TILE_QUERIES)
     tiles = probes.join(index.list_shards, "list_id").withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
     shards = index.shards.join(list_tiles, "list_id").withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
-    search = partial(_search_shard, index.space, k)
+    search = partial(_search_shard, index.space, k, index.significance)
     meetings = tiles.groupBy(unit).cogroup(shards.toDF(*shards.columns).groupBy(unit))
     return meetings.applyInArrow(lambda tile, shard: search(tile, shard), _HITS_SCHEMA)
 
@@ -273,7 +280,7 @@ def nearest_neighbours(
 
     Up to `trial_queries` queries are also answered by brute force. Half of them decide how many lists are probed. The
     share of all their true neighbours that the search finds is `recall`; more lists are probed until it reaches
-    `min_recall`, and it is an error if all lists do not suffice.
+    `min_recall`. Should all lists not suffice, they are scanned again with a test that cannot err.
     """
     space, n_lists = index.space, len(index.space.centroids)
     queries = materialize(first_per_key(_usable(queries), ["vec_id"], ["embedding"]))
@@ -289,11 +296,12 @@ def nearest_neighbours(
     while True:
         found = _probe_further(index, queries, found, probed, wanted, k)
         recall = _recall(found, truth)
-        if recall >= min_recall:
+        if recall >= min_recall or (wanted, index.significance) == (n_lists, math.inf):
             return found.select("query_id", "rank", "vec_id", "score", F.lit(recall).alias("recall"))
         if wanted == n_lists:
-            raise RuntimeError(f"recall is {recall:.3f} even with all lists probed")
-        probed, wanted = wanted, min(2 * wanted, n_lists)
+            probed, index = 0, replace(index, significance=math.inf)
+        else:
+            probed, wanted = wanted, min(2 * wanted, n_lists)
 
 
 def _probe_further(
