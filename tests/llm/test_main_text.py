@@ -39,10 +39,12 @@ def test_subtrees_go_only_on_the_host_where_they_recur(spark, request, joined_as
 def test_copies_and_quoted_lines_are_no_template(spark):
     copied = [("http://a.example", plain_page("<p>Much copied"))] * 30
     copied += [("http://a.example", plain_page(f"<p>Story {number}")) for number in range(2)]
-    lines = [f"Story {number}" + "<p>Often quoted" * (number % 2) for number in range(12)]
+    lines = [prose(number, 9) + "<p>Often quoted" * (number % 2) for number in range(12)]
     articles = [("http://b.example", f"<article><p>{line}<p>Please subscribe</article>") for line in lines]
     expected = ["Much copied"] * 30 + ["Story 0", "Story 1"] + [line.replace("<p>", " ") for line in lines]
-    assert texts_of(spark, copied + articles) == expected
+    near_copies = [("http://c.example", f"<article><p>The same story<p>{number}</article>") for number in range(9)]
+    expected += [f"The same story {number}" for number in range(9)]
+    assert texts_of(spark, copied + articles + near_copies) == expected
 
 
 @pytest.mark.parametrize(
@@ -56,6 +58,7 @@ def test_copies_and_quoted_lines_are_no_template(spark):
         ("<main><p>text</p><section class=comments><article>reply</article></section></main><p>after", "text"),
         ("<form><div class=sidebar-left><article><h1>head</h1><p>text</article><div class=sidebar>s", "head text"),
         ("<article class='post has-comments tag-social'><p>text<div class=promo-box>p</div></article>", "text"),
+        ("<article><p>text</p><section><article>reply</article></section></article>", "text"),
         ("<div><a href=/>Home</a> | <a href=/b>Blog</a></div><p>see <a href=x>this</a><p hidden>no", "see this"),
         ("<article><p><b>open<br><p>next</p></b></i></article><footer>cut off <a href='", "open next"),
         ("<div role=navigation>n</div><div class=shadow>loaded</div><svg/>text<script>never closed", "loaded text"),

@@ -9,7 +9,8 @@ on a fixed share of its host's pages, so a host has at most its mean subtrees pe
 """
 
 import itertools
-from collections.abc import Callable, Container, Iterator
+import operator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -44,27 +45,15 @@ class _Page:
     def __init__(self, html: str):
         self.outline = Outline(html)
         elements = self.outline.elements
-        # Layouts put the article inside forms and inside elements named for the sidebar next to it.
         in_article = _inherited(elements, lambda element: element.tag == "article")
-        wraps_content = [
-            element.kind == "main" or (element.tag == "h1" and in_article[element.number]) for element in elements
-        ]
-        for element in reversed(elements[1:]):
-            wraps_content[element.parent.number] |= wraps_content[element.number]
-        is_furniture = _inherited(
-            elements, lambda element: element.kind == "furniture" and not wraps_content[element.number]
-        )
-        filled_tags = {
-            "article" if element.tag == "article" else element.kind
-            for element in elements
-            if element.kind and element.has_text and not is_furniture[element.number]
-        }
-        self.is_marked = not filled_tags.isdisjoint({"article", "main"})
-        if "article" in filled_tags:
-            in_region = in_article
-        else:
-            in_region = _inherited(elements, lambda element: element.kind == "main" or not self.is_marked)
-        self.may_be_text = [inside and not furniture for inside, furniture in zip(in_region, is_furniture, strict=True)]
+        in_main = _inherited(elements, lambda element: element.kind == "main")
+        self.may_be_text = [not is_furniture for is_furniture in _in_furniture(elements, in_article)]
+        self.is_marked = False
+        for in_region in (in_article, in_main):
+            narrowed = list(map(operator.and_, in_region, self.may_be_text))
+            if any(element.has_text for element in itertools.compress(elements, narrowed)):
+                self.may_be_text, self.is_marked = narrowed, True
+                break
 
     def subtrees(self) -> set[int]:
         """The hashes of the blocks that only counting could show to be furniture."""
@@ -74,7 +63,13 @@ class _Page:
             if element.has_text and element.tag not in INLINE_TAGS
         }
 
-    def text(self, template: Container[int] = ()) -> str:
+    def text(self, template: Collection[int] = ()) -> str:
+        """An article that is marked as such and consists mostly of recurring parts is a near copy, and stays whole."""
+        rest = self._text_without(template)
+        whole = self._text_without(()) if template and self.is_marked else rest
+        return rest if 2 * len(rest) >= len(whole) else whole
+
+    def _text_without(self, template: Collection[int]) -> str:
         elements = self.outline.elements
         is_template = _inherited(elements, lambda element: _signature(element) in template)
         is_link = _inherited(elements, lambda element: element.tag == "a")
@@ -99,6 +94,23 @@ def _inherited(elements: list[Element], holds: Callable[[Element], bool]) -> lis
     return flags
 
 
+def _in_furniture(elements: list[Element], in_article: list[bool]) -> list[bool]:
+    """An article within another is a comment on it. An element around the main content is no furniture, though, since
+    layouts put that inside forms and inside elements named for the sidebar next to it.
+    """
+    wraps_content = [
+        element.kind == "main" or (element.tag == "h1" and in_article[element.number]) for element in elements
+    ]
+    for element in reversed(elements[1:]):
+        wraps_content[element.parent.number] |= wraps_content[element.number]
+
+    def is_furniture(element: Element) -> bool:
+        is_comment = element.tag == "article" and in_article[element.parent.number]
+        return (element.kind == "furniture" or is_comment) and not wraps_content[element.number]
+
+    return _inherited(elements, is_furniture)
+
+
 def _is_menu(runs: list[tuple[Element, str]], is_link: list[bool]) -> bool:
     """Whether a block has links, other than in a heading, and no word outside them."""
     links = [element for element, _ in runs if is_link[element.number] and element.parent.tag not in HEADINGS]

@@ -6,7 +6,8 @@
 4. Slots and blocks are joined on the block number.
 
 The plan is made on word counts, and texts are shuffled only to fetch the result. A large source is spread over buckets
-and blocks like any other. All chance comes from hashes, so reruns and retried tasks agree.
+and blocks like any other; only the table with one row per source passes through an unpartitioned window. All chance
+comes from hashes, so reruns and retried tasks agree.
 """
 
 import math
