@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -52,17 +53,24 @@ class SharedPath:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self.location} to {target.location}")
 
-    def move_files_into(self, target: "SharedPath", glob: str, before_each: Callable[[], None]) -> None:
-        """Move the files below this folder that match `glob` to the same places below `target`."""
-        root = f"{self.qualified()}/"
-        escaped_root = re.sub(r"[][{}*?\\]", r"\\\g<0>", root)
-        for entry in self._files.globStatus(self._new_path(escaped_root + glob)):
-            source = entry.getPath()
-            destination = self._new_path(f"{target.location}/{source.toString().removeprefix(root)}")
-            self._files.mkdirs(destination.getParent())
-            before_each()
-            if not self._files.rename(source, destination):
-                raise OSError(f"cannot move {source} to {destination}")
+    def move_files_into(self, target: "SharedPath", before_each: Callable[[], None]) -> None:
+        """Move this folder's data files to the same places below `target`. A subfolder that it lacks moves whole."""
+
+        def merge(source: JavaObject, destination: JavaObject) -> None:
+            for entry in self._files.listStatus(source):
+                path = entry.getPath()
+                name = path.getName()
+                if name.startswith("_"):
+                    continue
+                place = self._new_path(destination, name)
+                if self._files.exists(place):
+                    merge(path, place)
+                else:
+                    before_each()
+                    if not self._files.rename(path, place):
+                        raise OSError(f"cannot move {path} to {place}")
+
+        merge(self._path, target._path)
 
     @contextmanager
     def temporary_child(self, keep_on_error: bool = False) -> Iterator["SharedPath"]:

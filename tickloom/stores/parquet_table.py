@@ -77,7 +77,7 @@ class ParquetTable:
         table = SharedPath(self.spark, self.path)
         with (table / "_incoming").temporary_child() as incoming:
             self._writer(rows).parquet(incoming.location)
-            incoming.move_files_into(table, "*/*.parquet" if self.partition_by else "*.parquet", before_commit)
+            incoming.move_files_into(table, before_commit)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
