@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences in five stages.
 
 Each stage works on all that the one before it kept. Its result is written to the shared folder as Parquet and read
-back, so a lost executor never costs more than part of one stage. Stages read only the five document columns, treat
-nulls, empty texts and repeated rows as their operators say, and turn an empty table into an empty one.
+back, so a lost executor never costs more than part of one stage. Every stage reads whole texts however long,
+allows null in any column, drops columns beyond the five of a document, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,30 +18,41 @@ from tickloom.llm.tables import DOCUMENT_COLUMNS, read_corpus_table, stored
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are not clearly in one of the languages that the labels teach."""
+    """Drop the documents that have no letter or are not clearly in one of the languages that the labels teach.
+
+    Null and empty texts go, and so do ties between languages. Repeated rows stay or go together.
+    """
     docs = docs.select(DOCUMENT_COLUMNS)
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group whose SimHashes are linked by steps of at most four bits."""
+    """Keep the document with the least id of each group whose SimHashes are linked by steps of at most four bits.
+
+    Null ids come last, and of repeated rows one stays. Null and empty texts form a group like any other.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace e-mail and IP addresses and card and phone numbers by marks. Every document stays."""
+    """Replace e-mail and IP addresses and card and phone numbers by marks. Every row stays, nulls included."""
     return _recount(redact_personal_data(docs.select(DOCUMENT_COLUMNS), fit_detector(planted_examples(spark))))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to the weights 1, 2, 3, 1 and so on. A document comes once, under its own id, per epoch that
     takes it, so up to three times, and holds only the words taken.
+
+    Null and empty texts are never taken. Null is a source of its own, and repeated rows each count.
     """
     return _recount(plan_mix(docs.select(DOCUMENT_COLUMNS), cyclic_weights(1, 2, 3)).documents())
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row and pack the ids into sequences of up to 1,024 tokens; one row per piece of a document."""
+    """Encode every row and pack the ids into sequences of up to 1,024 tokens; one row per piece of a document.
+
+    A null or empty text is just the end id, and a repeated row is packed each time.
+    """
     return pack_documents(docs)
 
 

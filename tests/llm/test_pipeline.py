@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, corpus, document_table, words_of
+from tests.llm.support import ODD_TEXTS, corpus, document_table, in_order, words_of
 from tests.llm.test_personal_data import certain_spans
 from tests.llm.test_simhash import least_reachable, sequential_simhash
 from tickloom.llm.tables import DOCUMENT_COLUMNS, stored
@@ -35,6 +35,26 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir, sample_
     assert sum(piece.length for piece in packed) == sum(len(tokenizer.encode(row.text)) + 1 for row in mixed)
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_on_odd_rows_of_its_own(spark, sample_dir, tokenizer, name):
+    long_text, twice = "some words " * 50_000, (3, "write to made.up@example.org", "en", None)
+    rows = [(None, None, None, None), (1, "", "en", None), (2, long_text, None, None), twice, twice]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, corpus(spark, rows, "row", "key", "score", "spans", "size", "ids"), sample_dir)
+    if name == "packing":
+        expected = sum(len(tokenizer.encode(row[1] or "")) + 1 for row in rows)
+        assert sum(piece.length for piece in result.collect()) == expected
+    else:
+        expected = {
+            "language_id": rows[2:],
+            "simhash_near_dedup": rows[1:4],
+            "pii": rows[:3] + [(3, "write to [EMAIL]", "en", None)] * 2,
+            "source_mixing": rows[2:],
+        }[name]
+        assert result.columns == DOCUMENT_COLUMNS
+        assert in_order(row[:4] for row in result.collect()) == in_order(expected)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     pq.write_table(document_table([]), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

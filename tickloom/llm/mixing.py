@@ -65,22 +65,18 @@ class Mix:
         A text that is taken whole stays exactly as it is. Only a source's last, partial epoch cuts any.
         """
         words = f"regexp_extract_all(row.text, r'{_WORD}', 0)"
-        excerpts = "words -> array_join(flatten(transform(taken, p -> slice(words, p.start + 1, p.length))), '')"
+        excerpts = "words -> array_join(flatten(transform(pieces, p -> slice(words, p.start + 1, p.length))), '')"
         text = (
-            "IF(aggregate(taken, 0L, (n, p) -> n + p.length) = taken[0].size, row.text, "
+            "IF(aggregate(pieces, 0L, (n, p) -> n + p.length) = pieces[0].size, row.text, "
             f"transform(array({words}), {excerpts})[0])"
         )
-        by_epoch = "transform(array_distinct(pieces.epoch), epoch -> filter(pieces, p -> p.epoch = epoch))"
-        return (
-            self._with_rows("epoch", "size")
-            .selectExpr("row", f"explode({by_epoch}) AS taken")
-            .select(F.col("row").withField("text", F.expr(text)).alias("row"))
-            .select("row.*")
-        )
+        return self._with_rows("size").select(F.col("row").withField("text", F.expr(text)).alias("row")).select("row.*")
 
     def _with_rows(self, *details: str) -> DataFrame:
+        """Each input `row` with its `pieces`, per epoch. Repeated rows share a key but differ in their position."""
         pieces = F.array_sort(F.collect_list(F.struct("start", "length", *details))).alias("pieces")
-        return rows_by_key(self.corpus, row_key("source")).join(self.pieces.groupBy("key").agg(pieces), "key")
+        uses = self.pieces.groupBy("key", "position", "epoch").agg(pieces)
+        return rows_by_key(self.corpus, row_key("source")).join(uses, "key")
 
 
 def cyclic_weights(*weights: float) -> Column:
