@@ -20,6 +20,8 @@ def text_slices(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array,
         # Rebasing the offsets matters: some Arrow kernels misread a cast slice whose first offset is not zero.
         part = strings_of(*bytes_of(texts[start:stop].fill_null("").cast(pa.large_string())))
         yield part, *(other[start:stop] for other in others)
+    # Python workers outlive their tasks, and idle ones should not sit on Arrow's working memory.
+    pa.default_memory_pool().release_unused()
 
 
 def text_udf(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column | str], Column]:
