@@ -80,6 +80,16 @@ def test_the_order_and_partitions_of_the_input_do_not_matter(spark, rows, pieces
     assert in_order(pack_documents(corpus(spark, rows[::-1]).repartition(5), LAYOUT).collect()) == in_order(pieces)
 
 
+def test_copies_of_one_row_are_spread_over_the_shards(spark, monkeypatch, tokenizer):
+    monkeypatch.setattr("tickloom.llm.tables.COPIES_AT_ONCE", 100)
+    text = prose("copied", 20)
+    shard_tokens = Counter()
+    for piece in pack_documents(corpus(spark, [(7, text)] * 3000 + [(None, text)] * 1000), LAYOUT).collect():
+        shard_tokens[piece.sequence_id >> 32] += piece.length
+    assert shard_tokens.total() == 4000 * (len(tokenizer.encode(text)) + 1)
+    assert max(shard_tokens.values()) < shard_tokens.total() / 8
+
+
 def test_an_empty_table_and_a_wrong_layout(spark):
     assert pack_documents(corpus(spark, [])).collect() == []
     with pytest.raises(ValueError):

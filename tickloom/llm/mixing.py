@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.llm.tables import row_key, rows_by_key
+from tickloom.llm.tables import numbered_copies, row_key, rows_by_key
 from tickloom.operators.keyed import lookup_table
 from tickloom.workspace import materialize
 
@@ -104,7 +104,7 @@ def plan_mix(
     ids and repeated rows each count on their own. An empty table gives an empty mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
-    sizes = materialize(documents.select(row_key("source").alias("key"), size.alias("size")))
+    sizes = materialize(numbered_copies(documents.select(row_key("source").alias("key"), size.alias("size"))))
     sources = lookup_table(_with_quotas(_source_targets(sizes, weight, total_share, max_epochs), block_words))
     placed = materialize(_lay_out(sizes, sources, seed))
     slots = _fill_slots(_draw_shards(sources, shard_blocks, seed).join(sources, "source_no"), block_words, seed)
@@ -167,7 +167,7 @@ def _lay_out(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     bucket = ["source_no", "bucket"]
     rows = (
         sizes.join(sources, F.col("key.source").eqNullSafe(F.col("source")))
-        .withColumn("luck", F.xxhash64(F.lit(seed), "key"))
+        .withColumn("luck", F.xxhash64(F.lit(seed), "key", "copy_no"))
         .withColumn("bucket", F.expr(f"pmod(luck, ceil(n_documents / {BUCKET_DOCUMENTS}))"))
     )
     bucket_starts = (

@@ -5,7 +5,8 @@ that holds it. The tiers are packed from the longest down, and the gaps of long
 Finally the sequences of a tier are grouped into training steps of like attention cost and dealt evenly to devices.
 
 Texts are encoded once and their ids shuffled once, into shards of bounded size that are packed independently. Parts go
-to shards by hash, so neither a large source nor a long document makes a shard large, and reruns agree.
+to shards by hash, so neither a large source nor a long document makes a shard large, and reruns agree. Repeated rows,
+such as the epochs of a mix, cost one more shuffle, which deals their copies to the shards independently.
 """
 
 import bisect
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import binaries_of, bytes_of, offsets_of, owners_of, ranges, text_slices
+from tickloom.llm.tables import numbered_copies
 from tickloom.llm.tokenizing import Encoder, Vocabulary
 
 _PARTS_SCHEMA = "doc_id BIGINT, start BIGINT, doc_tokens BIGINT, ids BINARY"
@@ -142,11 +144,15 @@ def pack_documents(documents: DataFrame, layout: Layout = Layout(), tokenizer_pa
     id_type = vocabulary.id_type
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     # The constant stands for the cost of a row, which bounds the shards of very short texts too.
-    (total_bytes,) = texts.select(F.expr("coalesce(sum(coalesce(octet_length(text), 0) + 128), 1)")).first()
-    shard = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(math.ceil(total_bytes / layout.shard_bytes)))
+    total_bytes, ids_repeat = texts.selectExpr(
+        "coalesce(sum(coalesce(octet_length(text), 0) + 128), 1)", "count(*) > count(DISTINCT doc_id)"
+    ).first()
+    parts = texts.mapInArrow(partial(_encode_parts, vocabulary, layout), _PARTS_SCHEMA)
+    parts = numbered_copies(parts) if ids_repeat else parts.selectExpr("*", "0L AS copy_no")
+    shard = F.pmod(F.xxhash64("doc_id", "start", "ids", "copy_no"), F.lit(math.ceil(total_bytes / layout.shard_bytes)))
     return (
-        texts.mapInArrow(partial(_encode_parts, vocabulary, layout), _PARTS_SCHEMA)
-        .withColumn("shard", shard)
+        parts.withColumn("shard", shard)
+        .drop("copy_no")
         .groupBy("shard")
         .applyInArrow(lambda parts: _pack_shard(parts, id_type, layout), PIECES_SCHEMA)
     )

@@ -8,6 +8,8 @@ from tickloom.sources.tables import table_path
 from tickloom.workspace import new_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# The most copies of one row that are made in one go.
+COPIES_AT_ONCE = 4096
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -43,3 +45,19 @@ def rows_by_key(documents: DataFrame, key: Column) -> DataFrame:
     """One whole input `row` for each `key`. The choice among rows with equal keys is the same in every run."""
     keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
     return first_per_key(keyed, ["key"], [F.col("row").dropFields("text").cast("string")])
+
+
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """The same rows, with `copy_no` counting equal ones from 0, so that a hash can deal them to different tasks.
+
+    A window would gather each group in one task. Here equal rows are counted before the shuffle and made anew after
+    it, those of a large group on all cores. Both branches read the count's one shuffle.
+    """
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("n_copies"))
+    further = (
+        counted.where(F.col("n_copies") > COPIES_AT_ONCE)
+        .selectExpr("*", f"explode(sequence({COPIES_AT_ONCE}, n_copies - 1, {COPIES_AT_ONCE})) AS first_copy")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "first_copy")
+    )
+    copy_no = f"explode(sequence(first_copy, least(first_copy + {COPIES_AT_ONCE}, n_copies) - 1)) AS copy_no"
+    return counted.selectExpr("*", "0L AS first_copy").unionByName(further).select(*rows.columns, F.expr(copy_no))
