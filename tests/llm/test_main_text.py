@@ -58,6 +58,8 @@ def test_copies_and_quoted_lines_are_no_template(spark):
         ("<main><p>text</p><section class=comments><article>reply</article></section></main><p>after", "text"),
         ("<form><div class=sidebar-left><article><h1>head</h1><p>text</article><div class=sidebar>s", "head text"),
         ("<article class='post has-comments tag-social'><p>text<div class=promo-box>p</div></article>", "text"),
+        ("<article><h2 id=social-history>one</h2><h3><span id=Related_work>two</span></h3><p id=promo>p", "one two"),
+        ("<p>shown<p style='DISPLAY: None'>hidden", "shown"),
         ("<article><p>text</p><section><article>reply</article></section></article>", "text"),
         ("<div><a href=/>Home</a> | <a href=/b>Blog</a></div><p>see <a href=x>this</a><p hidden>no", "see this"),
         ("<article><p><b>open<br><p>next</p></b></i></article><footer>cut off <a href='", "open next"),

@@ -15,6 +15,7 @@ INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # The open elements that a start tag ends. Any block also ends a paragraph.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr", "td", "th"}}
 _ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}}
@@ -60,14 +61,16 @@ class Element:
     has_text: bool = False
 
 
-def _kind(tag: str, attribute_text: str) -> str:
+def _kind(tag: str, attribute_text: str, parent_tag: str) -> str:
     kind = "furniture" if tag in FURNITURE_TAGS else tag if tag in ("article", "main") else ""
     if tag in ("html", "body", "main") or not _TELLING_ATTRIBUTE.search(attribute_text):
         return kind
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
     role = attributes.get("role", "").lower()
-    names = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}"))
-    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+    # The id of a heading, or of an anchor within it, spells out its words, as in "social-history".
+    element_id = "" if tag in HEADINGS or parent_tag in HEADINGS else attributes.get("id", "")
+    names = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {element_id}"))
+    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "").lower():
         return "furniture"
     if role == "main" or attributes.get("itemprop") == "articleBody":
         return "main"
@@ -120,7 +123,8 @@ class Outline:
         while is_block and (self._open_blocks[-1].tag == "p" or self._open_blocks[-1].tag in _ENDS.get(tag, ())):
             self._close(self._open_blocks[-1].tag)
         place = xxh3_64_intdigest(tag.encode(), self._current.place)
-        self._current = Element(len(self.elements), tag, self._current, _kind(tag, attributes), place, place)
+        kind = _kind(tag, attributes, self._current.tag)
+        self._current = Element(len(self.elements), tag, self._current, kind, place, place)
         self.elements.append(self._current)
         self._open_tags[tag] += 1
         if is_block:

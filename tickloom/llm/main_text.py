@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tickloom.llm.arrays import text_udf
-from tickloom.llm.html_outline import INLINE_TAGS, Element, Outline
+from tickloom.llm.html_outline import HEADINGS, INLINE_TAGS, Element, Outline
 from tickloom.llm.tables import stored
 from tickloom.operators.keyed import join_strategy, lookup_table
 from tickloom.workspace import materialize
 
-HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*+:)?//)?(?:[^/?#@]*+@)?(\[[^\]]*+\]|[^/?#:\s]*+)"
 
 
