@@ -2,10 +2,12 @@ import hashlib
 import random
 from collections import Counter
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, words_of
-from tickloom.llm.queries import repeated_passage_report
+from tests.llm.support import ODD_TEXTS, corpus, document_table, in_order, prose, words_of
+from tickloom.llm.queries import REPEATED_PASSAGES_SQL, repeated_passage_report
 from tickloom.llm.substrings import remove_repeated_passages
 from tickloom.llm.words import window_hashes
 
@@ -67,3 +69,12 @@ def test_the_sample_corpus(spark, sample_dir, sample_documents):
     counted = by_counting_windows([(row["doc_id"], row["text"]) for row in sample_documents], 35)
     expected = [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in counted]
     assert in_order(repeated_passage_report(spark, sample_dir).collect()) == in_order(expected)
+
+
+def test_the_report_equals_its_sql_statement(spark, sample_documents, tmp_path):
+    rows = [(row["doc_id"], row["text"]) for row in sample_documents] + list(enumerate([*ODD_TEXTS, "a " * 36], -9))
+    documents = document_table(rows)
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    with duckdb.connect() as connection:
+        expected = connection.register("documents", documents).sql(REPEATED_PASSAGES_SQL).fetchall()
+    assert in_order(repeated_passage_report(spark, str(tmp_path)).collect()) == in_order(expected)
