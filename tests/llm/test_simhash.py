@@ -7,7 +7,7 @@ import xxhash
 
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose
 from tickloom.llm.queries import simhash_groups
-from tickloom.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
+from tickloom.llm.simhash import _link_forest, drop_near_duplicates, group_fingerprints, near_duplicate_groups
 
 
 def sequential_simhash(text):
@@ -29,6 +29,7 @@ def least_reachable(fingerprints, names, max_distance=4):
 @pytest.mark.parametrize("max_distance", [1, 4, 7])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, max_distance):
     monkeypatch.setattr("tickloom.llm.simhash.PACK_SIZE", 16)
+    monkeypatch.setattr("tickloom.llm.simhash.COMPARISONS_AS_MATRIX", 150)
     monkeypatch.setattr("tickloom.llm.simhash._COMPARISONS_AT_ONCE", 1000)
     monkeypatch.setattr("tickloom.llm.simhash._FOREST_NODES", 100)
     draw = random.Random(max_distance)
@@ -50,6 +51,20 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, max_distance):
     assert in_order(grouped.collect()) == in_order(expected)
 
 
+@pytest.mark.parametrize("unstable_bits", [10, 22, 26, 64])
+def test_the_forest_of_two_large_packs_connects_what_all_their_links_do(unstable_bits):
+    drawn = np.random.default_rng(unstable_bits).integers(2**unstable_bits, size=600, dtype=np.uint64)
+    values = np.array(list(dict.fromkeys(drawn)))
+    signed, in_one = values.view(np.int64), np.arange(len(values)) < 200
+    linked = (np.bitwise_count(values[:, None] ^ values) <= 4) & (in_one[:, None] != in_one)
+    least = signed
+    while ((spread := np.where(linked, least, least[:, None]).min(axis=1)) != least).any():
+        least = spread
+    forests = _link_forest(4, [pa.record_batch({"one": [signed[in_one]], "other": [signed[~in_one]]})])
+    roots = {link["node"]: link["other"] for forest in forests for link in forest.to_pylist()}
+    assert [roots.get(value, value) for value in signed] == least.tolist()
+
+
 def test_odd_rows(spark):
     long_text = prose("long", 30_000)
     rows = [*enumerate(ODD_TEXTS), (20, long_text), (19, f"{long_text.upper()} end")]

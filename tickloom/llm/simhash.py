@@ -31,6 +31,8 @@ SHINGLE_SEED = 42
 PACK_SIZE = 512
 # Pairs of packs with no more comparisons than this are tested in the join, which discards most chance matches early.
 COMPARISONS_IN_JOIN = 64
+# Pairs of packs with more comparisons than this are tested one by one, each as a matrix.
+COMPARISONS_AS_MATRIX = 4096
 _COMPARISONS_AT_ONCE = 1 << 19
 _FOREST_NODES = 1 << 18
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
@@ -97,41 +99,74 @@ def _matching_packs(packs: DataFrame, max_distance: int) -> DataFrame:
     return units.repartition("unit").drop("unit")
 
 
-def _verified_links(batch: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
-    """The linked fingerprints of pairs of packs, as arrays of two rows, from a bounded number of comparisons each."""
-    ones, others = (batch[side].flatten().to_numpy() for side in ("one", "other"))
-    pair_nos = owners_of(batch["one"].value_lengths().to_numpy())
-    other_offsets = offsets_of(batch["other"].value_lengths().to_numpy())
+def _are_linked(one: np.ndarray, other: np.ndarray, max_distance: int) -> np.ndarray:
+    return np.bitwise_count((one ^ other).view(np.uint64)) <= max_distance
+
+
+def _links_of_small_packs(pairs: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
+    """All links of many pairs of packs, from a bounded number of comparisons at a time."""
+    ones, others = (pairs[side].flatten().to_numpy() for side in ("one", "other"))
+    pair_nos = owners_of(pairs["one"].value_lengths().to_numpy())
+    other_offsets = offsets_of(pairs["other"].value_lengths().to_numpy())
     starts, counts = other_offsets[pair_nos], np.diff(other_offsets)[pair_nos]
     for part in np.split(np.arange(len(ones)), np.flatnonzero(np.diff(np.cumsum(counts) // _COMPARISONS_AT_ONCE))):
         one, other = np.repeat(ones[part], counts[part]), others[ranges(starts[part], counts[part])]
-        is_link = (np.bitwise_count((one ^ other).view(np.uint64)) <= max_distance) & (one != other)
+        is_link = _are_linked(one, other, max_distance) & (one != other)
         yield np.array([one[is_link], other[is_link]])
 
 
-def _spanning_stars(links: np.ndarray) -> np.ndarray:
-    """Links that connect the same nodes as the given ones: from each node to the least of its component."""
-    nodes, ends = np.unique(links, return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+def _links_of_large_packs(one: np.ndarray, other: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """The first link of each member of two packs, and those further links that connect what these leave apart."""
+    linked = _are_linked(one[:, None], other, max_distance)
+    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    if len(rows):
+        rows, columns = np.append(rows, linked[:, columns].argmax(axis=0)), np.append(linked[rows].argmax(1), columns)
+        roots = _roots(np.array([rows, len(one) + columns]), len(one) + len(other))
+        yield np.array([one[rows], other[columns]])
+        rows, columns = np.divmod(np.flatnonzero(linked & (roots[: len(one), None] != roots[len(one) :])), len(other))
+        yield np.array([one[rows], other[columns]])
+
+
+def _verified_links(pairs: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
+    """Arrays of two rows of linked fingerprints, which connect the same as all links between the paired packs."""
+    comparisons = pc.multiply(pairs["one"].value_lengths(), pairs["other"].value_lengths())
+    is_large = comparisons.to_numpy() > COMPARISONS_AS_MATRIX
+    yield from _links_of_small_packs(pairs.filter(~is_large), max_distance)
+    for one, other in zip(*pairs.filter(is_large).columns, strict=True):
+        yield from _links_of_large_packs(one.values.to_numpy(), other.values.to_numpy(), max_distance)
+
+
+def _roots(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The least node that each of the nodes from 0 on is connected with."""
+    roots = np.arange(n_nodes)
     while ends.size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while (roots != roots[roots]).any():
             roots = roots[roots]
         ends = roots[ends]
         ends = ends[:, ends[0] != ends[1]]
+    return roots
+
+
+def _spanning_stars(links: list[np.ndarray]) -> np.ndarray:
+    """Links that connect the same nodes as the given ones: from each node to the least of its component."""
+    nodes, ends = np.unique(np.hstack(links), return_inverse=True)
+    roots = _roots(ends.reshape(2, -1), len(nodes))
     return np.array([nodes, nodes[roots]])[:, nodes != nodes[roots]]
 
 
 def _link_forest(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    forest = no_links = np.empty((2, 0), np.int64)
-    for batch in batches:
-        for links in _verified_links(batch, max_distance):
-            if links.size:
-                forest = _spanning_stars(np.hstack([forest, links]))
-            if forest.shape[1] > _FOREST_NODES:
-                yield pa.record_batch(list(forest), ["node", "other"])
-                forest = no_links
-    yield pa.record_batch(list(forest), ["node", "other"])
+    """Links are merged into the forest only once they outnumber it, so merging costs little per link."""
+    held, n_new = [], 0
+    for links in (found for pairs in batches for found in _verified_links(pairs, max_distance) if found.size):
+        held.append(links)
+        n_new += links.shape[1]
+        if n_new > _FOREST_NODES:
+            held, n_new = [_spanning_stars(held)], 0
+            if held[0].shape[1] > _FOREST_NODES:
+                yield pa.record_batch(list(held.pop()), ["node", "other"])
+    if held:
+        yield pa.record_batch(list(_spanning_stars(held)), ["node", "other"])
 
 
 def group_fingerprints(rows: DataFrame, max_distance: int = 4) -> DataFrame:
