@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.llm.tables import numbered_copies, row_key, rows_by_key
+from tickloom.llm.tables import COPIES_AT_ONCE, numbered_copies, row_key, rows_by_key
 from tickloom.operators.keyed import lookup_table
 from tickloom.workspace import materialize
 
@@ -30,9 +30,9 @@ BUCKET_DOCUMENTS = 4096
 class Mix:
     """A planned mix of `corpus`.
 
-    `placed` has a row for each input row, with its `key` and the `position` of its first word in its source. `pieces`
-    says that `length` words from word `start` of such a row lie at `offset` in the block that fills `slot` of `shard`,
-    during its source's `epoch`.
+    `placed` has a row for each input row, with its `key`, its `copy_no` among equal rows and the `position` of its
+    first word in its source. `pieces` says that `length` words from word `start` of such a row lie at `offset` in the
+    block that fills `slot` of `shard`, during its source's `epoch`.
     """
 
     corpus: DataFrame
@@ -73,10 +73,14 @@ class Mix:
         return self._with_rows("size").select(F.col("row").withField("text", F.expr(text)).alias("row")).select("row.*")
 
     def _with_rows(self, *details: str) -> DataFrame:
-        """Each input `row` with its `pieces`, per epoch. Repeated rows share a key but differ in their position."""
+        """Each input `row` with its `pieces`, per epoch. The uses of a much-repeated row are joined in lots."""
         pieces = F.array_sort(F.collect_list(F.struct("start", "length", *details))).alias("pieces")
-        uses = self.pieces.groupBy("key", "position", "epoch").agg(pieces)
-        return rows_by_key(self.corpus, row_key("source")).join(uses, "key")
+        uses = self.pieces.groupBy("key", "copy_no", "epoch").agg(pieces)
+        rows = rows_by_key(self.corpus, row_key("source"))
+        if self.placed.where(F.col("copy_no") >= COPIES_AT_ONCE).isEmpty():
+            return rows.join(uses, "key")
+        lot = F.expr(f"copy_no div {COPIES_AT_ONCE} AS lot")
+        return rows.join(self.placed.select("key", lot).distinct(), "key").join(uses.select("*", lot), ["key", "lot"])
 
 
 def cyclic_weights(*weights: float) -> Column:
@@ -111,11 +115,11 @@ def plan_mix(
     spanned_blocks = f"sequence(position div {block_words}, (position + size - 1) div {block_words})"
     pieces = (
         placed.where("size > 0")
-        .selectExpr("key", "source_no", "position", "size", f"explode({spanned_blocks}) AS block")
+        .selectExpr("key", "copy_no", "source_no", "position", "size", f"explode({spanned_blocks}) AS block")
         .join(slots, ["source_no", "block"])
         .withColumn("first", F.expr(f"greatest(position, block * {block_words})"))
         .selectExpr(
-            *("shard", "slot", "epoch", "block", "key", "position", "size"),
+            *("shard", "slot", "epoch", "block", "key", "copy_no", "position", "size"),
             f"first - block * {block_words} AS offset",
             "int(first - position) AS start",
             f"int(least(position + size, block * {block_words} + block_length) - first) AS length",
@@ -178,7 +182,7 @@ def _lay_out(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     return (
         rows.withColumn("within", _sum_before("size", Window.partitionBy(bucket).orderBy("luck", "key")))
         .join(bucket_starts, bucket)
-        .selectExpr("key", "size", "source_no", "source_size", "target", "bucket_start + within AS position")
+        .selectExpr("key", "copy_no", "size", "source_no", "source_size", "target", "bucket_start + within AS position")
     )
 
 
