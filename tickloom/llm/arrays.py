@@ -25,12 +25,16 @@ def text_slices(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array,
 
 
 def text_udf(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column | str], Column]:
-    """A column function that applies `compute` to slices of texts. All other columns stay in the JVM."""
+    """A column function that applies `compute` to slices of texts. All other columns stay in the JVM.
+
+    Spark lets a string hold bytes that are not UTF-8, which Arrow and Python refuse. They arrive as U+FFFD.
+    """
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for (part,) in text_slices(texts)])
 
-    return F.arrow_udf(apply, returns)
+    function = F.arrow_udf(apply, returns)
+    return lambda text: function(F.make_valid_utf8(text))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -70,7 +70,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_features(labelled: DataFrame, longest_gram: int) -> DataFrame:
     """Occurrences per language of every word and n-gram. The n-grams are cut from each distinct word only once."""
     word_counts = (
-        labelled.mapInArrow(_count_words, "lang STRING, word STRING, n BIGINT")
+        labelled.withColumn("text", F.make_valid_utf8("text"))
+        .mapInArrow(_count_words, "lang STRING, word STRING, n BIGINT")
         .groupBy("lang", "word")
         .agg(F.sum("n").alias("n"))
     )

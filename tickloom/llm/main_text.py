@@ -173,7 +173,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
     templates = materialize(site_templates(pages) if templates is None else templates)
     (n_hashes,) = templates.selectExpr("coalesce(sum(size(template)), 0)").first()
-    text = F.arrow_udf(_extract, "string")("row.html", "template")
+    text = F.arrow_udf(_extract, "string")(F.make_valid_utf8("row.html"), "template")
     return (
         pages.select(_host().alias("host"), F.struct("*").alias("row"))
         .join(templates.hint(join_strategy(pages.sparkSession, n_hashes)), "host", "left")

@@ -147,7 +147,8 @@ def pack_documents(documents: DataFrame, layout: Layout = Layout(), tokenizer_pa
     total_bytes, ids_repeat = texts.selectExpr(
         "coalesce(sum(coalesce(octet_length(text), 0) + 128), 1)", "count(*) > count(DISTINCT doc_id)"
     ).first()
-    parts = texts.mapInArrow(partial(_encode_parts, vocabulary, layout), _PARTS_SCHEMA)
+    encode = partial(_encode_parts, vocabulary, layout)
+    parts = texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(encode, _PARTS_SCHEMA)
     parts = numbered_copies(parts) if ids_repeat else parts.selectExpr("*", "0L AS copy_no")
     shard = F.pmod(F.xxhash64("doc_id", "start", "ids", "copy_no"), F.lit(math.ceil(total_bytes / layout.shard_bytes)))
     return (

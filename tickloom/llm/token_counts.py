@@ -18,7 +18,7 @@ from tickloom.llm.tokenizing import Encoder, Vocabulary
 
 
 def token_count(text: Column | str, tokenizer_path: str | None = None) -> Column:
-    """The number of ids of the whole text; 0 for null and empty texts."""
+    """The number of ids of the whole text; 0 for null and empty texts. Bytes that are not UTF-8 count as U+FFFD."""
     vocabulary = Vocabulary(tokenizer_path)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -26,7 +26,7 @@ def token_count(text: Column | str, tokenizer_path: str | None = None) -> Column
         for texts in batches:
             yield pa.array(np.concatenate([np.diff(encoder.encode(part)[1]) for (part,) in text_slices(texts)]))
 
-    return F.arrow_udf(count, "bigint")(text)
+    return F.arrow_udf(count, "bigint")(F.make_valid_utf8(text))
 
 
 def length_histogram(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
