@@ -12,6 +12,7 @@ from tests.support import MINUTE, assert_same_rows, at, day, frame, rows_of, run
 from tickloom.analytics.activity_bars import bars_by_range, range_bars
 from tickloom.analytics.breakouts import breakout_backtest
 from tickloom.analytics.indicators import recursive_indicators, rolling_bands, smoothed_indicators
+from tickloom.analytics.periods import rank_movers
 from tickloom.analytics.risk import approx_return_tails
 from tickloom.analytics.sketches import ActivitySummaries, approx_distinct_activity, approx_trade_size_quantiles
 from tickloom.operators.components import connected_components
@@ -193,3 +194,12 @@ def test_breakout_backtest(spark, any_market):
     expected = list(sequential_backtest(table_rows(any_market, "txn_history")))
     assert len({row["lookback"] for row in expected if row["chosen"]}) > 2
     assert_same_rows(breakout_backtest(spark, any_market), expected, tolerance=1e-10)
+
+
+def test_ties_between_movers_span_the_blocks_of_a_crowded_date(spark, as_at_scale):
+    closes = {f"C{number}": 8.0 if number % 3 == 0 else 1.0 + number % 17 for number in range(400)}
+    bars = [(at("2024-03-11 09:00"), name, *[8.0] * 4, 1) for name in closes]
+    bars += [(at("2024-03-12 09:00"), name, *[close] * 4, 1) for name, close in {**closes, "new": 99.0}.items()]
+    movers = rank_movers(frame(spark, bars, HISTORY_SCHEMA)).where("bar_date = DATE '2024-03-12'")
+    expected = {name: 1 + sum(other > close for other in closes.values()) for name, close in closes.items()}
+    assert dict(movers.select("commodity_id", "mover_rank").collect()) == {**expected, "new": None}

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTES_PER_DAY, MINUTES_PER_WEEK, calendar_date, period_start
 from tickloom.operators.lookback import TRADED
+from tickloom.operators.ordered import OrderedSeries, Running
 from tickloom.schemas import HISTORY_KEY, PRICES
 from tickloom.sources.tables import read_table
+from tickloom.workspace import materialize
 
 GRAIN_MINUTES = {"hour": 60, "day": MINUTES_PER_DAY, "week": MINUTES_PER_WEEK}
 
@@ -41,10 +43,12 @@ def roll_up(history: DataFrame) -> DataFrame:
 
 
 def rank_movers(history: DataFrame, recent_days: int = 5) -> DataFrame:
-    """Each commodity's daily price change, its rank among all commodities, and its volume against its recent days."""
+    """Each commodity's daily price change, its rank among all commodities, and its volume against its recent days.
+
+    A date's commodities are put in order block by block, so no task holds them all. Ties share their first place.
+    """
     by_date = Window.partitionBy("commodity_id").orderBy("bar_date")
-    by_change = Window.partitionBy("bar_date").orderBy(F.desc_nulls_last("price_ratio"))
-    return (
+    days = materialize(
         history.where(TRADED)
         .groupBy("commodity_id", calendar_date("datetime").alias("bar_date"))
         .agg(F.max_by("close_price", "datetime").alias("close_price"), F.sum("volume").alias("volume"))
@@ -54,9 +58,15 @@ def rank_movers(history: DataFrame, recent_days: int = 5) -> DataFrame:
                 "volume_ratio": F.col("volume") / F.avg("volume").over(by_date.rowsBetween(-recent_days, -1)),
             }
         )
-        .withColumn("mover_rank", F.when(F.isnotnull("price_ratio"), F.rank().over(by_change)))
-        .select("commodity_id", "bar_date", "close_price", "volume", "price_ratio", "mover_rank", "volume_ratio")
+        # Ratios are positive, so a commodity without one comes last.
+        .withColumn("descent", F.expr("coalesce(-price_ratio, 1)"))
+    )
+    ranked = OrderedSeries(days, ["bar_date"], ["descent", "commodity_id"]).running(
+        {"place": Running("sum", F.lit(1))},
+        {"first_of_tie": Running("max", F.expr("struct(descent, -place AS minus_place)"))},
     )
+    rank = "IF(price_ratio IS NULL, NULL, int(-first_of_tie.minus_place)) AS mover_rank"
+    return ranked.selectExpr("commodity_id", "bar_date", "close_price", "volume", "price_ratio", rank, "volume_ratio")
 
 
 def history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
