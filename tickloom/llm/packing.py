@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import binaries_of, bytes_of, offsets_of, owners_of, ranges, text_slices
 from tickloom.llm.tables import numbered_copies
-from tickloom.llm.tokenizing import Encoder, Vocabulary
+from tickloom.llm.tokenizing import Vocabulary, worker_encoder
 
 _PARTS_SCHEMA = "doc_id BIGINT, start BIGINT, doc_tokens BIGINT, ids BINARY"
 PIECES_SCHEMA = (
@@ -56,9 +56,9 @@ class Layout:
 def _encode_parts(
     vocabulary: Vocabulary, layout: Layout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, longest = Encoder(vocabulary), layout.tiers[-1]
-    for batch in batches:
-        for texts, doc_ids in text_slices(batch["text"], batch["doc_id"]):
+    longest = layout.tiers[-1]
+    with worker_encoder(vocabulary) as encoder:
+        for texts, doc_ids in (part for batch in batches for part in text_slices(batch["text"], batch["doc_id"])):
             ids, offsets = encoder.encode(texts)
             ids, doc_tokens = np.insert(ids, offsets[1:], layout.end_id), np.diff(offsets) + 1
             n_parts = -(-doc_tokens // longest)
