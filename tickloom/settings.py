@@ -21,3 +21,13 @@ BROADCAST_ROWS = Setting("spark.tickloom.broadcastRows", 500_000)
 TILE_COMMODITIES = Setting("spark.tickloom.tileCommodities", 256)
 # The most input that a stream takes into one micro-batch; a larger backlog is worked off in several.
 TRIGGER_BYTES = Setting("spark.tickloom.triggerBytes", 16 << 30)
+# About the most rows that one task sorts or aggregates, in the steps that know how many rows they have.
+TASK_ROWS = Setting("spark.tickloom.taskRows", 500_000)
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """The partitions for sorting or aggregating `n_rows`, at least one per core.
+
+    Adaptive execution goes by compressed bytes, and ticks and filled bars take ten times those or more in memory.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-n_rows // TASK_ROWS.of(spark)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.filesystem import SharedPath
 from tickloom.functions.clock import calendar_date, dates_in
+from tickloom.operators.hours import first_per_minute, pack_hours, unpack_by_date, without_minutes_of
 from tickloom.operators.keyed import first_per_key
 from tickloom.schemas import HISTORY_KEY, HISTORY_SCHEMA, MEASURES
 from tickloom.stores.lock import Lease, writer_lock
@@ -61,17 +62,27 @@ class History:
             self._table.append(self._stored_form(bars), lease.check)
 
     def append_new(
-        self, bars: DataFrame, precedence: Sequence[str] = MEASURES, dates: Iterable[datetime.date] | None = None
+        self,
+        bars: DataFrame,
+        precedence: Sequence[str] = MEASURES,
+        dates: Iterable[datetime.date] | None = None,
+        sources: DataFrame | None = None,
     ) -> None:
         """Add one bar for each key that is not stored yet, the first in `precedence`: the first write wins.
 
         A caller that knows `dates` which include those of all `bars` saves a pass over them. An append that stops
-        midway leaves only correct rows behind, and running it again adds the rest.
+        midway leaves only correct rows behind, and running it again adds the rest. `sources` may hold further
+        columns of the bars, in one row for each `archive_id`.
         """
-        offers = self._stored_form(first_per_key(bars, HISTORY_KEY, precedence))
+        needed = {*self._table.schema.names, *precedence}
+        offers = pack_hours(bars.select([name for name in bars.columns if name in needed]))
+        if sources is not None:
+            offers = offers.join(sources, "archive_id")
+        offers = first_per_minute(offers, HISTORY_KEY, precedence)
         dates = dates_in(bars, "datetime") if dates is None else dates
         with self._writing() as lease:
-            self._table.append(offers.join(self._to_join(dates), HISTORY_KEY, "left_anti"), lease.check)
+            absent = materialize(without_minutes_of(offers, self._table.read_partitions(dates), HISTORY_KEY))
+            self._table_at(self.path, rebalance=False).append(self._stored_form(unpack_by_date(absent)), lease.check)
 
     def restate(self, bars: DataFrame, precedence: Sequence[str] = MEASURES) -> None:
         """Insert or replace each key's bar by the first in `precedence`, rewriting only the dates that change."""
@@ -132,8 +143,8 @@ class History:
                 self._apply(draft.read(), SharedPath(self.spark, draft.path))
             yield lease
 
-    def _table_at(self, path: str) -> ParquetTable:
-        return ParquetTable(self.spark, path, STORED_SCHEMA, "bar_date", ["commodity_id", "datetime"])
+    def _table_at(self, path: str, rebalance: bool = True) -> ParquetTable:
+        return ParquetTable(self.spark, path, STORED_SCHEMA, "bar_date", ["commodity_id", "datetime"], rebalance)
 
     def _stored_form(self, bars: DataFrame) -> DataFrame:
         return conform(bars.withColumn("bar_date", calendar_date("datetime")), self._table.schema)
