@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.filesystem import SharedPath
 from tickloom.functions.clock import dates_in
 from tickloom.functions.expiries import is_monthly
+from tickloom.operators.hours import by_hour
 from tickloom.operators.keyed import first_per_key, lookup_table
 from tickloom.plans.archives import ArchiveBatch
 from tickloom.plans.runs import assign_archives, resolve_runs
@@ -47,16 +48,17 @@ class _Schedule:
         return archives.join(self._first_reads, "archive_id", "left_semi")
 
     def publish(self, bars: DataFrame, bar_dates: Iterable[datetime.date], run_order: Sequence[str]) -> None:
-        offers = bars.where(is_monthly()).join(self._first_reads, "archive_id").selectExpr("*", _RUN_NAME)
-        self.warehouse.history.append_new(offers, [*run_order, "expired_date"], bar_dates)
+        runs = self._first_reads.selectExpr("*", _RUN_NAME)
+        self.warehouse.history.append_new(bars.where(is_monthly()), [*run_order, "expired_date"], bar_dates, runs)
 
     def report(self, bars: DataFrame, bar_dates: Iterable[datetime.date], failed: DataFrame) -> DataFrame:
         """Write each run's outcome. Added rows are counted in the history, so a repeated attempt reports the same."""
         counts = (
-            bars.groupBy("archive_id", *HISTORY_KEY)
-            .agg(F.count("*").alias("bars"), F.bool_or(is_monthly()).alias("offered"))
+            by_hour(bars)
+            .groupBy("archive_id", *HISTORY_KEY)
+            .agg(F.count("*").alias("bars"), F.bit_or(F.when(is_monthly(), F.col("minutes"))).alias("offered"))
             .groupBy("archive_id")
-            .agg(F.sum("bars").alias("staged_rows"), F.count_if("offered").alias("offered_rows"))
+            .agg(F.sum("bars").alias("staged_rows"), F.sum(F.bit_count("offered")).alias("offered_rows"))
         )
         added = (
             self.warehouse.history.read(bar_dates)
