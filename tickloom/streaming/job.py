@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tickloom.filesystem import SharedPath
 from tickloom.operators.keyed import lookup_table
 from tickloom.settings import TRIGGER_BYTES
 from tickloom.workspace import new_folder
@@ -74,16 +73,14 @@ class StreamJob(ABC):
         position = F.expr(self.arrival_order)
         shares = [number / deliveries for number in range(1, deliveries + 1)]
         ends = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-        delivery = sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
-
-        folder = SharedPath(self.spark, new_folder(self.spark, "replay"))
-        waiting, inbox = folder / "waiting", folder / "inbox"
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.location)
-        inbox.make_folder()
-        for number in range(deliveries):
-            files = waiting / f"delivery={number}"
-            if files.exists():
-                files.move_to(inbox / str(number))
-                # The files of one delivery have no order among themselves.
-                self.start(inbox.location, split_backlog=not self.depends_on_order).awaitTermination()
+        ends = sorted(set(ends))
+
+        inbox = new_folder(self.spark, "replay")
+        for number, end in enumerate(ends):
+            # One write partitioned by delivery would make every task sort all the rows that it reads.
+            waiting = rows.where(position > ends[number - 1]) if number else rows
+            delivery = waiting.where(position <= end) if end < ends[-1] else waiting
+            delivery.write.parquet(f"{inbox}/{number}")
+            # The files of one delivery have no order among themselves.
+            self.start(inbox, split_backlog=not self.depends_on_order).awaitTermination()
         return self.result()
