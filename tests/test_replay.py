@@ -11,6 +11,7 @@ from tickloom.streaming.job import StreamJob
 
 STREAMS = [
     "stream_closed_bars",
+    "stream_price_alerts",
 ]
 
 
