@@ -12,6 +12,7 @@ from tickloom.streaming.job import StreamJob
 STREAMS = [
     "stream_closed_bars",
     "stream_price_alerts",
+    "stream_sliding_volume",
 ]
 
 
