@@ -13,6 +13,7 @@ STREAMS = [
     "stream_closed_bars",
     "stream_price_alerts",
     "stream_sliding_volume",
+    "stream_trading_spells",
 ]
 
 
