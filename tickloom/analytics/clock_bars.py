@@ -12,17 +12,26 @@ from tickloom.operators.bars import merged_measures, tick_measures, traded_minut
 from tickloom.operators.ordered import Running, running
 from tickloom.operators.ticks import usable_ticks
 from tickloom.schemas import BAR_COLUMNS, CONTRACT, MEASURES, SERIES, TRADE_ORDER
+from tickloom.settings import task_count
 from tickloom.sources.tables import read_table, read_ticks
 
 # When the exchange's two sessions open.
 DAY_SESSION_OPENS = "08:45"
 NIGHT_SESSION_OPENS = "15:00"
 
+# To size a shuffle, only one line in this many is parsed and counted.
+_LINES_PER_SAMPLE = 256
+
 
 def bars_of_widths(ticks: DataFrame, widths: Sequence[int] = (1, 5, 15, 60)) -> DataFrame:
-    """Unfilled bars of each width in minutes. Ticks are read once; wider bars are merged from the one-minute bars."""
+    """Unfilled bars of each width in minutes. Ticks are aggregated once, into one-minute bars.
+
+    The task that holds a series' minutes merges all widths from them, and more ticks make more such tasks.
+    """
+    n_ticks = ticks.where(F.xxhash64("seq") % _LINES_PER_SAMPLE == 0).count() * _LINES_PER_SAMPLE
     return (
         traded_minutes(ticks)
+        .repartition(task_count(ticks.sparkSession, n_ticks), *SERIES)
         .withColumn("width_minutes", F.explode(F.lit(list(widths))))
         .groupBy("width_minutes", *SERIES, period_start("datetime", "width_minutes").alias("datetime"))
         .agg(*merged_measures())
