@@ -35,3 +35,10 @@ def test_wider_bars_are_merged_without_a_shuffle_of_their_own(stages_of):
     stages = stages_of("multi_width_bars", task_rows=50)
     assert max(stage.rows_to_shuffle for stage in stages) == N_TICKS
     assert stages[-1].tasks >= 15
+
+
+def test_live_bars_are_written_without_a_shuffle_of_the_filled_minutes(stages_of):
+    stages = stages_of("stream_minute_bars", task_rows=500, statement="minute_bars")
+    bar_writes = [stage for stage in stages if stage.rows_written and stage.rows_from_shuffle]
+    assert len(bar_writes) == 3
+    assert bar_writes[0].rows_from_shuffle < bar_writes[0].rows_written / 2

@@ -60,16 +60,22 @@ class RevisedTable:
         self._schema = StructType.fromDDL(f"{schema}, deleted BOOLEAN, day DATE, revision STRING")
         self._root = SharedPath(spark, path)
 
-    def revise(self, rows: DataFrame, batch_id: int, dates: Iterable[datetime.date]) -> None:
-        """Insert or replace `rows`, which all lie on `dates`, by key, or remove those marked `deleted`."""
+    def revise(self, rows: DataFrame, batch_id: int, dates: Iterable[datetime.date], rebalance: bool = True) -> None:
+        """Insert or replace `rows`, which lie on `dates` and hold each key once, or remove those marked `deleted`.
+
+        Pass `rebalance=False` for rows that already arrive grouped by date.
+        """
         due = [date for date in dates if len(self._revisions(date, batch_id)) >= self.snapshot_every]
         rows = rows.withColumns({"day": F.expr(self.date), "revision": F.lit(f"{batch_id:012}-changes")})
         rows = conform(rows, self._schema)
         if due:
             is_due = F.col("day").isin(due)
-            in_full = self._latest(self._read_revisions(due, batch_id).unionByName(rows.where(is_due)))
+            stored = self._read_revisions(self._revisions(date, batch_id) for date in due)
+            in_full = self._latest(stored.unionByName(rows.where(is_due)))
             rows = rows.where(~is_due).unionByName(in_full.withColumn("revision", F.lit(f"{batch_id:012}-full")))
-        writer = rows.hint("rebalance", "day").sortWithinPartitions("day", "revision", *self.key).write
+        if rebalance or due:
+            rows = rows.hint("rebalance", "day")
+        writer = rows.sortWithinPartitions("day", "revision", *self.key).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["day", "revision"])
         self._marker(batch_id).touch()
 
@@ -80,8 +86,11 @@ class RevisedTable:
         narrow: Callable[[DataFrame], DataFrame] = lambda revisions: revisions,
     ) -> DataFrame:
         """All or some dates, as they are or were `before` a batch. `narrow` drops unwanted keys ahead of the merge."""
-        revisions = self._read_revisions(self.dates() if dates is None else dates, before)
-        return self._latest(narrow(revisions)).drop("deleted", "day", "revision")
+        per_date = [self._revisions(date, before) for date in sorted(set(self.dates() if dates is None else dates))]
+        # A date with a single revision has nothing to merge, so its rows are neither sorted nor shuffled.
+        single = narrow(self._read_revisions(folders for folders in per_date if len(folders) == 1))
+        several = narrow(self._read_revisions(folders for folders in per_date if len(folders) > 1))
+        return single.where("deleted IS NOT TRUE").unionByName(self._latest(several)).drop("deleted", "day", "revision")
 
     def dates(self) -> list[datetime.date]:
         folders = (name.partition("day=")[2] for name in self._root.children())
@@ -98,8 +107,8 @@ class RevisedTable:
                     break
         return needed
 
-    def _read_revisions(self, dates: Iterable[datetime.date], before: int | None) -> DataFrame:
-        if folders := [folder for date in dates for folder in self._revisions(date, before)]:
+    def _read_revisions(self, per_date: Iterable[list[str]]) -> DataFrame:
+        if folders := [folder for of_date in per_date for folder in of_date]:
             return self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)
         return empty_frame(self.spark, self._schema)
 

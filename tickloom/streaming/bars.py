@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.filesystem import SharedPath
-from tickloom.functions.clock import dates_in, minute_start
+from tickloom.functions.clock import dates_in, minute_number, minute_start
 from tickloom.operators.bars import MERGEABLE_SCHEMA, fill_gaps, merged_measures, traded_minutes
 from tickloom.operators.ordered import Running, running
 from tickloom.operators.ticks import usable_ticks
 from tickloom.schemas import BAR_COLUMNS, BAR_KEY, BARS_SCHEMA, RAW_TICKS_SCHEMA, SERIES, TICK_COLUMNS, TICKS_SCHEMA
+from tickloom.settings import task_count
 from tickloom.sources.tables import read_table
 from tickloom.stores.batches import BatchLog, RevisedTable
 from tickloom.streaming.job import StreamJob, touched_by
@@ -42,17 +43,20 @@ class LiveBars(StreamJob):
         stored = self.table.read(dates, batch_id, lambda revisions: touched(revisions.where("NOT inserted")))
         # A stored minute with only unpriced ticks shows carried prices, which must not enter the merge.
         own_extremes = {name: F.expr(f"IF(open_at IS NULL, NULL, {name})") for name in ("high_price", "low_price")}
-        stored = stored.withColumns(own_extremes)
+        stored = stored.withColumns(own_extremes).drop("inserted")
+        minutes = arrived.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        # Filled bars are written by the task that makes them, so the series are dealt out by date beforehand.
+        spans = minutes.groupBy(SERIES).agg(F.min("datetime").alias("first_dt"), F.max("datetime").alias("last_dt"))
+        (n_bars,) = spans.agg(F.sum(minute_number("last_dt") - minute_number("first_dt") + 1)).first()
         merged = (
-            arrived.withColumn("is_new", F.lit(True))
-            .unionByName(stored.drop("inserted").withColumn("is_new", F.lit(False)))
+            minutes.repartitionByRange(task_count(self.spark, n_bars or 0), *SERIES)
             .groupBy(BAR_KEY)
             .agg(*merged_measures(), F.bool_or("is_new").alias("is_new"))
         )
         # Nothing changes before the gap that leads up to a series' first new tick.
         through_next = Window.partitionBy(SERIES).orderBy("datetime").rowsBetween(Window.unboundedPreceding, 1)
         marked = merged.withColumn("is_revised", F.bool_or("is_new").over(through_next))
-        self.table.revise(fill_gaps(marked).where("is_revised"), batch_id, dates)
+        self.table.revise(fill_gaps(marked).where("is_revised"), batch_id, dates, rebalance=False)
 
     def result(self) -> DataFrame:
         return self.table.read().select(BAR_COLUMNS)
