@@ -42,3 +42,14 @@ def test_live_bars_are_written_without_a_shuffle_of_the_filled_minutes(stages_of
     bar_writes = [stage for stage in stages if stage.rows_written and stage.rows_from_shuffle]
     assert len(bar_writes) == 3
     assert bar_writes[0].rows_from_shuffle < bar_writes[0].rows_written / 2
+
+
+def test_the_lines_of_a_bar_file_are_sorted_in_tasks_of_bounded_size(stages_of):
+    sort = max(stages_of("ticks_to_bar_files", task_rows=500), key=lambda stage: stage.rows_from_shuffle)
+    assert sort.rows_from_shuffle > 40 * 246 and sort.rows_from_shuffle / sort.tasks <= 500
+
+
+@pytest.mark.parametrize("block_rows", [24, 400])
+def test_late_ticks_are_found_in_tasks_of_bounded_size_whether_or_not_series_are_cut(stages_of, block_rows):
+    stages = stages_of("late_tick_report", task_rows=100, block_rows=block_rows)
+    assert max(stage.rows_from_shuffle / stage.tasks for stage in stages if stage.rows_from_shuffle >= N_TICKS) < 150
