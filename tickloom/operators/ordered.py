@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.operators.keyed import join_strategy
-from tickloom.settings import BLOCK_ROWS
+from tickloom.settings import BLOCK_ROWS, TASK_ROWS, task_count
 from tickloom.workspace import materialize
 
 BLOCK = "_block"
@@ -52,6 +52,7 @@ class OrderedSeries:
 
     Keys and order must not be null. `row_id`, by default the last order column, should tell a series' rows apart.
     In `self.rows` the column `BLOCK` numbers each series' blocks, and `IS_CUT` marks the series that were cut.
+    `self.tasks` is the number of partitions that the rows need, judging by the sample.
     """
 
     def __init__(
@@ -67,13 +68,15 @@ class OrderedSeries:
         self._columns = rows.columns
         self._block_rows = block_rows or BLOCK_ROWS.of(rows.sparkSession)
         sample = materialize(self._sample(rows, row_id or self.order[-1]))
-        most_samples, all_cuts = (
+        most_samples, all_samples, all_cuts = (
             sample.groupBy(self.keys)
             .count()
-            .selectExpr("max(count)", f"coalesce(sum(count div {SAMPLES_PER_BLOCK}), 0)")
+            .selectExpr("max(count)", "coalesce(sum(count), 0)", f"coalesce(sum(count div {SAMPLES_PER_BLOCK}), 0)")
             .first()
         )
         self.is_cut = all_cuts > 0
+        n_rows = all_samples * self._block_rows // SAMPLES_PER_BLOCK
+        self.tasks = task_count(rows.sparkSession, n_rows)
         # The series that are cut have at most twice as many blocks as cuts.
         self._join_strategy = join_strategy(rows.sparkSession, 2 * all_cuts)
         if self.is_cut:
@@ -82,6 +85,8 @@ class OrderedSeries:
             cuts = self._cuts(sample, most_samples)
             self.rows = self._shuffle_once(self._number_blocks(keyed, cuts, most_samples // SAMPLES_PER_BLOCK))
         else:
+            if n_rows > TASK_ROWS.of(rows.sparkSession):
+                rows = rows.repartition(self.tasks, *self.keys)
             self.rows = rows.selectExpr("*", f"0 AS {BLOCK}", f"false AS {IS_CUT}")
 
     def _sample(self, rows: DataFrame, row_id: str) -> DataFrame:
@@ -144,18 +149,22 @@ class OrderedSeries:
         """
         block = [*self.keys, BLOCK]
         others = ", ".join(name for name in rows.columns if name not in block)
-        return rows.repartition(*block).selectExpr(*block, f"inline(array(struct({others})))")
+        return rows.repartition(self.tasks, *block).selectExpr(*block, f"inline(array(struct({others})))")
 
     def _within_block(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, *([BLOCK] if self.is_cut else [])).orderBy(*self.order)
 
     def running(self, *stages: Mapping[str, Running]) -> DataFrame:
         """Add a column per `Running`. Those of a later stage may use the columns of an earlier one."""
+        return self.running_in_blocks(*stages).drop(BLOCK)
+
+    def running_in_blocks(self, *stages: Mapping[str, Running]) -> DataFrame:
+        """Like `running`, but with the column `BLOCK`. Grouping by the keys and by that needs no further shuffle."""
         rows, window = self.rows, self._within_block()
         for totals in stages:
             local = rows.withColumns({name: _over(total, window) for name, total in totals.items()})
             rows = self._carry_across_cuts(rows, local, totals) if self.is_cut else local
-        return rows.select(*self._columns, *itertools.chain(*stages))
+        return rows.select(*self._columns, *itertools.chain(*stages), BLOCK)
 
     def _carry_across_cuts(self, rows: DataFrame, local: DataFrame, totals: Mapping[str, Running]) -> DataFrame:
         across_blocks = Window.partitionBy(*self.keys).orderBy(BLOCK)

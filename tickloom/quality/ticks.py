@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.expiries import is_spread
-from tickloom.operators.ordered import OrderedSeries, Running, running
+from tickloom.operators.ordered import BLOCK, OrderedSeries, Running
 from tickloom.operators.ticks import is_malformed, parse_lines, tick_or_nulls
 from tickloom.schemas import CONTRACT, SERIES, TRADE_ORDER
 from tickloom.sources.tables import read_table, read_ticks
@@ -42,13 +42,21 @@ def profile_files(lines: DataFrame) -> DataFrame:
 
 def lateness(ticks: DataFrame) -> DataFrame:
     """Per file and commodity, the ticks that stand behind a later trade of their contract, and those that repeat."""
-    # Distinct trades are counted here, where the ticks of a series still lie together.
+    series, trade = OrderedSeries(ticks, SERIES, ["seq"]), [*SERIES, "txn_dt", "price", "volume"]
+    # Copies are counted within their block first, so a trade that repeats very often burdens no single task.
     distinct_trades = (
-        running(ticks, SERIES, ["seq"], latest_dt=Running("max", "txn_dt"))
+        series.running_in_blocks({"latest_dt": Running("max", "txn_dt")})
         .selectExpr("*", "(latest_dt - txn_dt) div INTERVAL 1 SECOND AS lag")
-        .groupBy(*SERIES, "txn_dt", "price", "volume")
+        .groupBy(*trade, BLOCK)
         .agg(F.expr("count(*) AS copies"), F.expr("count_if(lag > 0) AS late"), F.expr("max(lag) AS lag"))
     )
+    if series.is_cut:
+        # Spark groups by a normalized form of the price, so partitions by the price itself would be shuffled again.
+        distinct_trades = (
+            distinct_trades.repartition(series.tasks, *SERIES, "txn_dt", "volume")
+            .groupBy(trade)
+            .agg(F.expr("sum(copies) AS copies"), F.expr("sum(late) AS late"), F.expr("max(lag) AS lag"))
+        )
     return distinct_trades.groupBy("trade_date", "commodity_id").agg(
         F.expr("sum(copies) AS ticks"),
         F.expr("sum(late) AS late_ticks"),
